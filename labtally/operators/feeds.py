@@ -67,6 +67,11 @@ class Check:
     reject: bool = False
 
 
+def keeps(condition: Column) -> Column:
+    """A keep-only-if condition where null (e.g. a missing code) does not keep."""
+    return F.coalesce(condition, F.lit(False))
+
+
 def first_failure(checks: list[Check]) -> Column:
     """``struct(outcome, reason)`` of the first failing check, or kept."""
     chain = None
@@ -203,7 +208,7 @@ def coded_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date | None) -> Da
     df = _classify_by_range_table(df, tables.range_bands, "lab_b")
     checks = [
         Check("blank", X.is_blank("test_order_date") | X.is_blank("patient_dob")),
-        Check("specialty", ~F.col("specialty_code").isin("600", "180")),
+        Check("specialty", ~keeps(F.col("specialty_code").isin("600", "180"))),
         Check("date", F.col("_day").isNull(), reject=True),
         Check("birth", F.col("_birth").isNull(), reject=True),
         Check("under_age", F.col("age") < ADULT_AGE),
@@ -275,7 +280,7 @@ def local_feed_rows(
     df = _classify_by_range_table(df, tables.range_bands, "lab_e")
     checks = [
         Check("blank", X.is_blank("dob") | X.is_blank("date_collected")),
-        Check("category", ~F.col("patient_category").isin("GP", "ZE")),
+        Check("category", ~keeps(F.col("patient_category").isin("GP", "ZE"))),
         Check("unmapped_source", F.col("_linked").isNull() | X.is_blank("target_code")),
         Check("birth", F.col("_birth").isNull(), reject=True),
         Check("date", F.col("_day").isNull(), reject=True),

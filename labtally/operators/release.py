@@ -152,3 +152,37 @@ def estimate_from_labels(cells: DataFrame, count_col: str = "count") -> DataFram
             "error": F.when(suppressed, F.lit(SUPPRESSED_ERROR)).otherwise(F.lit(0)).cast("int"),
         }
     )
+
+
+def release_from_counts(
+    labelled_cells: DataFrame,
+    practice_links: DataFrame,
+    practice_months: DataFrame,
+    local_code_labs: tuple[str, ...] = ("lab_e",),
+) -> DataFrame:
+    """Republish from per-lab tables that are already counted and suppressed.
+
+    ``labelled_cells`` holds ``lab_id, month, test_code, practice_id,
+    result_category`` and a text ``count`` where small counts read
+    ``1-5`` (or the older ``1-6``).  Labs in ``local_code_labs`` carry
+    their local practice code, which is mapped back to the national code
+    (cells with no mapping or an empty one are dropped).  Labels become
+    count 3 with error 2; then thin months are trimmed and practice
+    metadata attached exactly as in :func:`publish`.
+    """
+    local = labelled_cells.filter(F.col("lab_id").isin(*local_code_labs))
+    national = labelled_cells.filter(~F.col("lab_id").isin(*local_code_labs))
+    links = bounded_broadcast(
+        practice_links.filter(F.col("lab_id").isin(*local_code_labs))
+        .groupBy(F.col("lab_id").alias("_lab"), F.col("code").alias("_code"))
+        .agg(F.max("target_code").alias("_target"))
+    )
+    mapped = (
+        local.join(links, (local["lab_id"] == links["_lab"]) & (local["practice_id"] == links["_code"]))
+        .filter(F.coalesce(F.col("_target"), F.lit("")) != "")
+        .withColumn("practice_id", F.col("_target"))
+        .select(*labelled_cells.columns)
+    )
+    cells = estimate_from_labels(national.unionByName(mapped))
+    trimmed = trim_thin_months(cells)
+    return attach_practice_metadata(trimmed, practice_months).select(*RELEASE_COLUMNS)

@@ -234,6 +234,10 @@ def unmapped_test_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Arrival cut-offs used when a query is run without its own.
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1)
 DEFAULT_EARLIER_CUTOFF = dt.datetime(2024, 7, 1)
+# Appending after this cut-off: future-dated results make the latest stored
+# month of an earlier cut-off a month that few results reach, so any real
+# batch would read as a double load there.
+DEFAULT_APPEND_CUTOFF = dt.datetime(2026, 2, 1)
 
 
 def release_changes_between_cutoffs(
@@ -419,7 +423,7 @@ def append_and_republish(
     spark: SparkSession,
     data_dir: str,
     as_of: AsOf = DEFAULT_AS_OF,
-    cutoff=DEFAULT_CUTOFF,
+    cutoff=DEFAULT_APPEND_CUTOFF,
     history_dir: str | None = None,
 ) -> DataFrame:
     """Store files up to ``cutoff`` as history, append later files as one batch, republish.

@@ -179,7 +179,7 @@ CODED_BASE = f"""(
 
 CODED_ROWS = f"""(
   SELECT 'lab_b' AS lab_id, source_file, line_no, file_modified, month, test_code, practice_id,
-    age, sex, value, direction, result_category,
+    age, sex, value, direction, result_category, band_order,
     CASE WHEN {_blank('test_order_date')} OR {_blank('patient_dob')} THEN 'dropped'
          WHEN specialty_code IS NULL OR specialty_code NOT IN ('600', '180') THEN 'dropped'
          WHEN day IS NULL THEN 'date'
@@ -240,7 +240,7 @@ LOCAL_BASE = f"""(
 
 LOCAL_ROWS = f"""(
   SELECT 'lab_e' AS lab_id, source_file, line_no, file_modified, month, test_code, practice_id,
-    age, sex, value, direction, result_category,
+    age, sex, value, direction, result_category, band_order,
     CASE WHEN {_blank('dob')} OR {_blank('date_collected')} THEN 'dropped'
          WHEN patient_category IS NULL OR patient_category NOT IN ('GP', 'ZE') THEN 'dropped'
          WHEN link_code IS NULL OR {_blank('practice_id')} THEN 'dropped'
@@ -683,3 +683,23 @@ def _duplicate_files(lab: str, table: str) -> str:
 
 
 DUPLICATE_DELIVERIES = "\nUNION ALL\n".join(_duplicate_files(lab, t) for lab, t in FEEDS_BY_LAB)
+
+
+CELL_COUNTS = f"""SELECT lab_id, month, test_code, practice_id, result_category, count(*) AS results
+FROM {CANONICAL_FACTS} GROUP BY ALL"""
+
+BAND_USAGE = f"""SELECT lab_id, band_order, CAST(result_category AS INTEGER) AS result_category, count(*) AS results
+FROM {RANGE_LAB_ROWS}
+WHERE status = 'kept' AND value IS NOT NULL AND band_order IS NOT NULL
+GROUP BY ALL"""
+
+CHECK_DOUBLE_LOAD = f"""WITH f AS (SELECT lab_id, month, file_modified FROM {KEPT_ROWS}),
+h AS (SELECT * FROM f WHERE file_modified <= TIMESTAMP '2025-07-01 00:00:00'),
+b AS (SELECT * FROM f WHERE file_modified > TIMESTAMP '2025-07-01 00:00:00'),
+l AS (SELECT lab_id, CAST(max(month) AS DATE) AS latest_month FROM h GROUP BY lab_id)
+SELECT l.lab_id, l.latest_month,
+  (SELECT count(*) FROM h WHERE h.lab_id = l.lab_id AND h.month = l.latest_month) AS old,
+  (SELECT count(*) FROM b WHERE b.lab_id = l.lab_id AND b.month = l.latest_month) AS new,
+  (SELECT count(*) FROM b WHERE b.lab_id = l.lab_id AND b.month = l.latest_month)
+    >= 0.2 * (SELECT count(*) FROM h WHERE h.lab_id = l.lab_id AND h.month = l.latest_month) AS failed
+FROM l"""

@@ -7,6 +7,10 @@ from labtally.plans import jobs
 from labtally.plans import sql
 
 PAIRS = {
+    "band_usage": sql.BAND_USAGE,
+    "check_double_load": sql.CHECK_DOUBLE_LOAD,
+    "append_and_republish": sql.PUBLISH_RELEASE,
+    "reimport_lab": sql.PUBLISH_RELEASE,
     "alias_dimension": sql.ALIAS_DIMENSION,
     "all_lab_facts": sql.ALL_LAB_FACTS,
     "build_practice_months": sql.BUILD_PRACTICE_MONTHS,

@@ -69,11 +69,12 @@ def canonicalise_tests(facts: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def count_cells(facts: DataFrame) -> DataFrame:
-    """Step 2: true count per cell (rows with a null key are not counted)."""
-    keyed = facts
-    for k in CELL_KEY:
-        keyed = keyed.filter(F.col(k).isNotNull())
-    return keyed.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("true_count"))
+    """Step 2: true count per cell.
+
+    Every fact is counted; a lab_a result sent without a test name forms
+    its own cell with a null test code rather than being lost.
+    """
+    return facts.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("true_count"))
 
 
 def suppress(cells: DataFrame, below: int = SUPPRESS_BELOW) -> DataFrame:

@@ -427,9 +427,11 @@ def file_main_months(kept_rows: DataFrame) -> DataFrame:
 
 
 def late_arrival_profile(kept_rows: DataFrame) -> DataFrame:
+    # One row per delivered file: broadcast it rather than shuffle facts by
+    # file, since one file may hold a large share of all rows.
     files = file_main_months(kept_rows).select("lab_id", "source_file", "main_month")
     joined = kept_rows.select("lab_id", "source_file", "month").join(
-        files, ["lab_id", "source_file"]
+        bounded_broadcast(files), ["lab_id", "source_file"]
     )
     lag = (_month_index("main_month") - _month_index("month")).cast("int")
     return joined.groupBy("lab_id", lag.alias("lag")).agg(_count().cast("long").alias("results"))

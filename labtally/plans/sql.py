@@ -330,8 +330,6 @@ SUPPRESSED_CELLS = f"""(
   FROM (
     SELECT lab_id, month, test_code, practice_id, result_category, count(*) AS true_count
     FROM {CANONICAL_FACTS}
-    WHERE lab_id IS NOT NULL AND month IS NOT NULL AND test_code IS NOT NULL
-      AND practice_id IS NOT NULL AND result_category IS NOT NULL
     GROUP BY ALL
   )
 )"""

@@ -195,7 +195,9 @@ def top_tests_per_practice(release: DataFrame, top: int = 5) -> DataFrame:
     totals = release.groupBy("practice_id", "test_code").agg(
         F.sum("count").cast("long").alias("results")
     )
-    order = Window.partitionBy("practice_id").orderBy(F.col("results").desc(), F.col("test_code"))
+    order = Window.partitionBy("practice_id").orderBy(
+        F.col("results").desc(), F.col("test_code").asc_nulls_last()
+    )
     return (
         totals.withColumn("rank", F.row_number().over(order).cast("int"))
         .filter(F.col("rank") <= top)

@@ -514,7 +514,7 @@ ROLLING_12_MONTH_RATES = f"""SELECT a.practice_id, a.month, a.test_code, sum(b.r
   CASE WHEN a.total_list_size IS NULL OR a.total_list_size = 0 THEN NULL
        ELSE sum(b.results) * 1000.0 / a.total_list_size END AS rate_12m
 FROM {RATES_BODY} a JOIN {RATES_BODY} b
-  ON a.practice_id = b.practice_id AND a.test_code = b.test_code
+  ON a.practice_id = b.practice_id AND a.test_code IS NOT DISTINCT FROM b.test_code
  AND b.month BETWEEN a.month - INTERVAL 11 MONTH AND a.month
 GROUP BY a.practice_id, a.month, a.test_code, a.total_list_size"""
 

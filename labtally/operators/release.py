@@ -74,7 +74,11 @@ def count_cells(facts: DataFrame) -> DataFrame:
     Every fact is counted; a lab_a result sent without a test name forms
     its own cell with a null test code rather than being lost.
     """
-    return facts.groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("true_count"))
+    # lab_id, month and practice_id are never null for a kept fact; saying so
+    # keeps the plan of the cells identical wherever they are joined on
+    # those keys, so Spark computes the facts once and reuses the shuffle.
+    known = F.col("lab_id").isNotNull() & F.col("month").isNotNull() & F.col("practice_id").isNotNull()
+    return facts.filter(known).groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("true_count"))
 
 
 def suppress(cells: DataFrame, below: int = SUPPRESS_BELOW) -> DataFrame:

@@ -41,10 +41,12 @@ def release_of(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
 
 
 def alias_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lab's local test codes with the canonical code they stand for."""
     return dims.alias_dimension(tables(spark, data_dir).test_codes)
 
 
 def build_practice_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard general practices by month, with commissioning group, name and list size."""
     t = tables(spark, data_dir)
     return dims.build_practice_months(t.practices, t.list_sizes)
 
@@ -53,30 +55,37 @@ def build_practice_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_flag_feed(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """lab_a facts: worded flags, test names as codes, practice codes read from requester names."""
     return feeds.ingest_feed(tables(spark, data_dir), "lab_a", as_of)
 
 
 def ingest_coded_feed(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """lab_b facts: first archive member, month-of-birth ages, classified against lab_b bands."""
     return feeds.ingest_feed(tables(spark, data_dir), "lab_b", as_of)
 
 
 def ingest_inline_feed(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """lab_c facts: every archive member, classified against the range carried on each row."""
     return feeds.ingest_feed(tables(spark, data_dir), "lab_c", as_of)
 
 
 def ingest_letter_feed(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """lab_d facts: letter flags, branch codes mapped to parent practices, first midnight date."""
     return feeds.ingest_feed(tables(spark, data_dir), "lab_d", as_of)
 
 
 def ingest_local_feed(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """lab_e facts: local practice codes mapped, renamed tests recoded, classified against lab_e bands."""
     return feeds.ingest_feed(tables(spark, data_dir), "lab_e", as_of)
 
 
 def all_lab_facts(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Facts of all five labs, one per kept result, the input of every release."""
     return _facts(tables(spark, data_dir), as_of)
 
 
 def reject_log(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Every feed row a job rejected, with the first reason it failed (no patient fields)."""
     return feeds.reject_log(tables(spark, data_dir), as_of)
 
 
@@ -84,6 +93,7 @@ def reject_log(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF)
 
 
 def publish_release(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """The published monthly counts with small counts suppressed and practice metadata."""
     return release_of(tables(spark, data_dir), as_of)
 
 
@@ -129,66 +139,82 @@ def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def practice_test_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results per 1,000 registered patients per practice, month and test."""
     return _rates(spark, data_dir)
 
 
 def practice_rate_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact deciles of practice rates per test and month, for benchmarking practices."""
     return reports.practice_rate_deciles(_rates(spark, data_dir))
 
 
 def approx_practice_rate_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deciles of practice rates from a bounded-memory quantile sketch."""
     return reports.approx_practice_rate_deciles(_rates(spark, data_dir))
 
 
 def outlier_practices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Practices whose rate is more than three standard deviations from the mean."""
     return reports.outlier_practices(_rates(spark, data_dir))
 
 
 def rolling_12_month_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month rolling volume and rate per practice and test."""
     return reports.rolling_12_month_rates(_rates(spark, data_dir))
 
 
 def practice_rank_within_ccg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense rank of practices by rate within their commissioning group each month."""
     return reports.practice_rank_within_ccg(_rates(spark, data_dir))
 
 
 def ccg_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published cells rolled up to commissioning group, month, test and category."""
     return reports.ccg_monthly_counts(_release(spark, data_dir))
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly volume per commissioning group and test against the previous year."""
     return reports.year_over_year_change(_release(spark, data_dir))
 
 
 def test_coverage_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which canonical tests each lab publishes and over which months."""
     return reports.test_coverage_by_lab(_release(spark, data_dir))
 
 
 def top_tests_per_practice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most requested tests of each practice over the whole release."""
     return reports.top_tests_per_practice(_release(spark, data_dir))
 
 
 def label_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release rows with a readable name for each result category."""
     return reports.label_categories(_release(spark, data_dir))
 
 
 def error_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab and test pairs where error-category cells exceed a tenth of the cells."""
     return reports.error_share_report(_release(spark, data_dir))
 
 
 def pseudonymise_practices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release rows with practice codes and names replaced by stable pseudonyms."""
     return reports.pseudonymise_practices(_release(spark, data_dir))
 
 
 def first_order_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last release month of each practice and test."""
     return reports.first_order_month(_release(spark, data_dir))
 
 
 def seasonal_test_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average published volume of each test by calendar month."""
     return reports.seasonal_test_profile(_release(spark, data_dir))
 
 
 def lab_practice_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Practices sending tests to more than one lab in the same month."""
     return reports.lab_practice_overlap(_release(spark, data_dir))
 
 
@@ -196,37 +222,44 @@ def lab_practice_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def thin_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lab's monthly totals against its busiest month, and which months are trimmed."""
     steps = release_with_steps(tables(spark, data_dir))
     return reports.thin_month_report(release.month_totals(steps["cells"]))
 
 
 def unknown_practices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Practice codes whose cells are dropped for want of a practice-month."""
     steps = release_with_steps(tables(spark, data_dir))
     return reports.unknown_practices(steps["trimmed"], steps["practice_months"])
 
 
 def list_size_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard practices with results in a month that has no list size."""
     t = tables(spark, data_dir)
     steps = release_with_steps(t)
     return reports.list_size_gaps(steps["trimmed"], t.practices, t.list_sizes)
 
 
 def suppression_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How suppression changes each lab's monthly totals, within the stated error."""
     steps = release_with_steps(tables(spark, data_dir))
     return reports.suppression_impact(steps["attached"])
 
 
 def approx_distinct_practices_per_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct practices ordering each test each month."""
     steps = release_with_steps(tables(spark, data_dir))
     return reports.approx_distinct_practices_per_test(steps["canonical"])
 
 
 def category_mix_by_lab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of results in each category per lab and canonical test."""
     steps = release_with_steps(tables(spark, data_dir))
     return reports.category_mix_by_lab_test(steps["canonical"])
 
 
 def unmapped_test_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local test codes the release drops because no canonical code maps them."""
     t = tables(spark, data_dir)
     return reports.unmapped_test_codes(_facts(t, DEFAULT_AS_OF), dims.alias_dimension(t.test_codes))
 
@@ -246,6 +279,7 @@ def release_changes_between_cutoffs(
     cutoff_a=DEFAULT_EARLIER_CUTOFF,
     cutoff_b=DEFAULT_CUTOFF,
 ) -> DataFrame:
+    """Cells whose published values change between two arrival cut-offs."""
     t = tables(spark, data_dir)
     a = release_of(history.feeds_arrived(t, until=cutoff_a))
     b = release_of(history.feeds_arrived(t, until=cutoff_b))
@@ -256,6 +290,7 @@ def release_changes_between_cutoffs(
 
 
 def parse_result_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw result text with its numeric value and censoring direction."""
     feeds_by_table = _feeds(spark, data_dir)
     texts = None
     for lab, table in FEED_OF_LAB.items():
@@ -266,6 +301,7 @@ def parse_result_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_by_range_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories of the distinct lab_b and lab_e results against their range tables."""
     t = tables(spark, data_dir)
     rows = feeds.kept(
         feeds.feed_rows(t, "lab_b").unionByName(feeds.feed_rows(t, "lab_e"))
@@ -276,52 +312,64 @@ def classify_by_range_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def censored_result_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of censored and non-numeric results per lab and local test code."""
     return reports.censored_result_share(_kept_rows(spark, data_dir))
 
 
 def result_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution summary of numeric results per lab and test, to spot unit changes."""
     return reports.result_value_summary(_kept_rows(spark, data_dir))
 
 
 def approx_result_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles of numeric results per lab and test."""
     return reports.approx_result_quantiles(_kept_rows(spark, data_dir))
 
 
 def band_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many results each reference band classified, by category."""
     t = tables(spark, data_dir)
     rows = feeds.kept(feeds.feed_rows(t, "lab_b").unionByName(feeds.feed_rows(t, "lab_e")))
     return reports.band_usage(rows)
 
 
 def dominant_month_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month most of each delivered file's facts belong to."""
     return reports.file_main_months(_kept_rows(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag in months between a result's month and its file's main month."""
     return reports.late_arrival_profile(_kept_rows(spark, data_dir))
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: rows read, kept, rejected and dropped, and its main month."""
     return reports.ingest_audit(feeds.all_feed_rows(tables(spark, data_dir)))
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per lab, file and reason, against the rows read."""
     return reports.rejection_summary(feeds.all_feed_rows(tables(spark, data_dir)))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of files delivered twice under different names with the same content."""
     return reports.duplicate_deliveries(_feeds(spark, data_dir))
 
 
 def repeated_result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines repeating another line of the same file, which still count as results."""
     return reports.repeated_result_lines(_feeds(spark, data_dir))
 
 
 def pending_files(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Delivered files arriving after a cut-off, i.e. not yet merged into the history."""
     return reports.pending_files(_feeds(spark, data_dir), cutoff)
 
 
 def unmapped_local_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """lab_e requester codes without a national practice code."""
     t = tables(spark, data_dir)
     return reports.unmapped_local_sources(t.local_feed, t.practice_links)
 
@@ -330,25 +378,30 @@ def unmapped_local_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required columns missing from any table, read from file footers only."""
     return quality.check_required_columns(spark, data_dir)
 
 
 def check_unique_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated canonical codes or names, and aliases with two canonical codes."""
     return quality.check_unique_codes(tables(spark, data_dir).test_codes)
 
 
 def check_range_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned range groups whose latest versions disagree on a bound."""
     latest = ranges.latest_range_versions(tables(spark, data_dir).range_versions)
     return ranges.range_version_conflicts(latest)
 
 
 def check_month_domain(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Facts whose month is null or outside the retention window, before the window filter."""
     return quality.check_month_domain(tables(spark, data_dir), as_of)
 
 
 def check_double_load(
     spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, cutoff=DEFAULT_CUTOFF
 ) -> DataFrame:
+    """Per lab: would the batch after the cut-off load its latest stored month again."""
     t = tables(spark, data_dir)
     old = _facts(history.feeds_arrived(t, until=cutoff), as_of)
     new = _facts(history.feeds_arrived(t, after=cutoff), as_of)
@@ -359,6 +412,7 @@ def check_double_load(
 
 
 def build_ranges_from_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adult bands from versioned ranges; fails on conflicting latest versions."""
     versions = tables(spark, data_dir).range_versions
     quality.require_empty(
         ranges.range_version_conflicts(ranges.latest_range_versions(versions)),
@@ -368,18 +422,22 @@ def build_ranges_from_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_ranges_from_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adult bands from the two labelled range sheets."""
     return ranges.build_ranges_from_sheets(tables(spark, data_dir).range_sheets)
 
 
 def range_band_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of adult ages that no band of a ranged test covers."""
     return ranges.range_band_gaps(tables(spark, data_dir).range_bands)
 
 
 def overlapping_range_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of bands of one test whose age spans overlap."""
     return ranges.overlapping_range_bands(tables(spark, data_dir).range_bands)
 
 
 def refresh_test_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The displayed code sheet, after checking codes and names are unique."""
     codes = tables(spark, data_dir).test_codes
     quality.require_empty(quality.check_unique_codes(codes), "repeated test codes or names")
     return dims.displayed_codes(codes).select(
@@ -397,10 +455,12 @@ def refresh_test_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_extract(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """Exactly 50 lab_d workbook rows drawn without replacement."""
     return privacy.sample_rows(tables(spark, data_dir).letter_feed, n)
 
 
 def deidentify_extract(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """A shareable copy of lab_d workbook rows with identifiers, dates, ages and practices replaced."""
     t = tables(spark, data_dir)
     from labtally.functions.dates import as_date
 

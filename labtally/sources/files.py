@@ -294,3 +294,10 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def read_typed_csvs(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """Many headered CSVs under one declared schema; no paths gives an empty typed table."""
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(paths)

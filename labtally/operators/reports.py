@@ -75,14 +75,44 @@ def practice_rate_deciles(rates: DataFrame) -> DataFrame:
     return _explode_deciles(g)
 
 
+# Groups up to this size get the element nearest the exact quantile position.
+FINE_GRID = 1000
+
+
+def approx_quantiles(
+    df: DataFrame, keys: list[str], value: str, fractions: list[float], accuracy: int = 10000
+) -> DataFrame:
+    """Per group: ``n`` and ``_values``, one sketch value per fraction, in order.
+
+    Spark's sketch answers fraction ``p`` with the element of 1-based rank
+    ``ceil(p * n)``, up to one rank away from the quantile position
+    ``(n - 1) * p``.  For groups of at most 1,000 values that rank error
+    matters, so the sketch is also asked for a grid of 1,000 fractions and
+    the element at rank ``round((n - 1) * p)`` is read from it; larger
+    groups use the sketch's answer directly, already well within 1% of
+    ``n``.  Memory per group stays bounded by the sketch size.
+    """
+    grid = F.array(*[F.lit(k / FINE_GRID) for k in range(1, FINE_GRID + 1)])
+    direct = F.array(*[F.lit(p) for p in fractions])
+    g = df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(
+        _count().alias("n"),
+        F.percentile_approx(F.col(value), grid, accuracy).alias("_grid"),
+        F.percentile_approx(F.col(value), direct, accuracy).alias("_direct"),
+    )
+    picks = []
+    for i, p in enumerate(fractions):
+        rank = F.round((F.col("n") - 1) * F.lit(p))
+        slot = (F.floor(rank * FINE_GRID / F.col("n")) + 1).cast("int")
+        picks.append(
+            F.when(F.col("n") <= FINE_GRID, F.element_at("_grid", slot)).otherwise(F.col("_direct")[i])
+        )
+    return g.select(*keys, "n", F.array(*picks).alias("_values"))
+
+
 def approx_practice_rate_deciles(rates: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Deciles from a bounded-memory quantile sketch (rank error about n / accuracy)."""
-    fractions = F.array(*[F.lit(p / 100.0) for p in DECILES])
-    g = _rated(rates).groupBy("test_code", "month").agg(
-        F.percentile_approx(F.col("rate_per_1000"), fractions, accuracy).alias("_values"),
-        _count().alias("practices"),
-    )
-    return _explode_deciles(g)
+    """Deciles from a bounded-memory quantile sketch, at most 1% of the group size off in rank."""
+    g = approx_quantiles(_rated(rates), ["test_code", "month"], "rate_per_1000", [p / 100.0 for p in DECILES], accuracy)
+    return _explode_deciles(g.withColumnRenamed("n", "practices"))
 
 
 def _explode_deciles(g: DataFrame) -> DataFrame:
@@ -390,19 +420,14 @@ def result_value_summary(kept_rows: DataFrame) -> DataFrame:
 
 
 def approx_result_quantiles(kept_rows: DataFrame, accuracy: int = 10000) -> DataFrame:
-    q = F.percentile_approx("value", F.array(F.lit(0.05), F.lit(0.5), F.lit(0.95)), accuracy)
-    g = (
-        kept_rows.filter(F.col("value").isNotNull())
-        .groupBy("lab_id", "test_code")
-        .agg(_count().cast("long").alias("n"), q.alias("_q"))
-    )
+    g = approx_quantiles(kept_rows, ["lab_id", "test_code"], "value", [0.05, 0.5, 0.95], accuracy)
     return g.select(
         "lab_id",
         "test_code",
-        "n",
-        F.col("_q")[0].alias("p05"),
-        F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p95"),
+        F.col("n").cast("long").alias("n"),
+        F.col("_values")[0].alias("p05"),
+        F.col("_values")[1].alias("p50"),
+        F.col("_values")[2].alias("p95"),
     )
 
 

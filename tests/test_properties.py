@@ -33,8 +33,8 @@ def test_approx_deciles_stay_within_rank_error(spark, small_dir):
         values = groups[(r.test_code, r.month)]
         n = len(values)
         assert r.practices == n
-        # one rank of slack for the fractional target position
-        assert _rank_ok(values, r.value, (n - 1) * r.decile / 100, 0.01 * n + 1)
+        # 1% of the group in rank, or the nearest rank where no rank is that close
+        assert _rank_ok(values, r.value, (n - 1) * r.decile / 100, max(0.01 * n, 0.5))
 
 
 def test_approx_result_quantiles(spark, small_dir):
@@ -51,7 +51,7 @@ def test_approx_result_quantiles(spark, small_dir):
         n = len(values)
         assert r.n == n
         for q, got in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
-            assert _rank_ok(values, got, q * (n - 1), 0.01 * n + 1)
+            assert _rank_ok(values, got, q * (n - 1), max(0.01 * n, 0.5))
 
 
 def test_approx_distinct_practices_within_five_percent(spark, small_dir):

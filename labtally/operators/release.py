@@ -24,7 +24,7 @@ categories rather than by the number of results.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,9 +95,11 @@ def suppress(cells: DataFrame, below: int = SUPPRESS_BELOW) -> DataFrame:
 def month_totals(cells: DataFrame, share: str = THIN_MONTH_SHARE) -> DataFrame:
     """Per lab and month: published total, ratio to the busiest month, kept flag.
 
-    The comparison is done in exact decimals, so a month at exactly the
-    threshold share is trimmed.
+    The comparison is done exactly in whole numbers (``total * d > busiest * n``
+    for the share ``n / d``), so a month at exactly the threshold share is
+    trimmed and no decimal rounding moves a month across it.
     """
+    ratio = Fraction(share)
     totals = cells.groupBy("lab_id", "month").agg(F.sum("count").alias("total"))
     busiest = F.max("total").over(Window.partitionBy("lab_id"))
     return totals.withColumns(
@@ -110,8 +112,7 @@ def month_totals(cells: DataFrame, share: str = THIN_MONTH_SHARE) -> DataFrame:
         F.col("total").cast("long").alias("total"),
         (F.col("total") / F.col("_busiest")).cast("double").alias("ratio"),
         (
-            F.col("total").cast("decimal(38,0)")
-            > F.lit(Decimal(share)) * F.col("_busiest").cast("decimal(38,0)")
+            F.col("total") * F.lit(ratio.denominator) > F.col("_busiest") * F.lit(ratio.numerator)
         ).alias("kept"),
     )
 

@@ -187,6 +187,16 @@ def test_double_load_threshold(spark):
         assert (row.old, row.new, row.failed) == (100, extra, failed)
 
 
+def test_double_load_threshold_on_a_small_month(spark):
+    # Two stored rows: no batch row in that month passes, one row (a half) fails.
+    m = dt.date(2025, 10, 1)
+    history = _facts(spark, [("lab_c", m, "K", "P1", 0)] * 2 + [("lab_c", dt.date(2025, 9, 1), "K", "P1", 0)])
+    for rows, new, failed in (([("lab_c", dt.date(2025, 9, 1), "K", "P1", 0)], 0, False),
+                              ([("lab_c", m, "K", "P1", 0)], 1, True)):
+        row = quality.double_load_report(history, _facts(spark, rows)).collect()[0]
+        assert (row.old, row.new, row.failed) == (2, new, failed)
+
+
 def test_error_share_is_strictly_above_a_tenth(spark):
     def rel(n_err):
         rows = [("lab_a", dt.date(2024, 1, 1), "K", f"P{i}", 2 if i < n_err else 0, 6, 0) for i in range(10)]

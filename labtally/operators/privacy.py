@@ -53,6 +53,7 @@ def deidentify_letter_rows(
     a neutral name).  Test codes, results, units and flags are kept.
     """
     pool = practices.filter(F.col("setting") == 4).select(F.col("code").alias("_practice"))
+    # The pool is a slice of the practice lookup, so numbering it in one window is bounded.
     pool = pool.withColumn("_slot", F.row_number().over(Window.orderBy("_practice")) - 1)
     size = pool.count()
     draw = row_draw(seed, "source_file", "line_no")

@@ -15,7 +15,8 @@ from __future__ import annotations
 import codecs
 import heapq
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,9 +28,15 @@ from pyspark.sql.pandas.functions import arrow_udf
 
 # How byte-level vocabularies split text before merging.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same split for text without characters from U+0250 on, which the faster engine can take.
+LETTERS, DIGITS, SPACES = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"0-9\xb2\xb3\xb9\xbc-\xbe", r"\t-\r \x85\xa0"
+LATIN_PRE_TOKEN = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^{SPACES}{LETTERS}{DIGITS}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
+
 SLICE_CHARS = 1 << 16
 WINDOW_BYTES = 4096
-CACHED_PIECES = 300_000
+BATCH_CHARS = 1 << 20
+CACHED_PIECES = 600_000
 LONGEST_CACHED = 48
 SHIFT = 20
 NO_RANK = 1 << 62
@@ -69,6 +76,12 @@ class Vocabulary:
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
         self.lookahead = self._lookahead()
         self.pieces = PieceCache(self)
+        order = sorted(self.ranked.items())
+        self.pair_keys = np.array([k for k, _ in order], np.int64)
+        self.pair_ranks = np.array([v >> SHIFT for _, v in order], np.int64)
+        self.result_of = np.array([c for _, _, c in self.merges], np.int64)
+        self.id_of_byte = np.array(self.byte_ids, np.int64)
+        self.byte_pair_ranks = self._ranks(np.repeat(self.id_of_byte, 256), np.tile(self.id_of_byte, 256)).reshape(256, 256)
 
     def _lookahead(self) -> int:
         """Bytes before the end of the input that later input may still merge differently.
@@ -138,6 +151,57 @@ class Vocabulary:
                     heapq.heappush(heap, (r, k))
         return [i for i in ids if i >= 0]
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge rank of each pair, or the number of merges where there is none."""
+        keys = (left << SHIFT) | right
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], len(self.merges))
+
+    def merge_many(self, pieces: list[str]) -> list[bytes]:
+        """Packed ids of many short pre-tokens, each step applying the next merge of every one."""
+        raw = [p.encode() for p in pieces]
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        word = np.repeat(np.arange(len(raw)), [len(r) for r in raw])
+        ids, none = self.id_of_byte[data], len(self.merges)
+        rank = np.full(len(ids), none)
+        rank[:-1] = np.where(word[:-1] == word[1:], self.byte_pair_ranks[data[:-1], data[1:]], none)
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        while len(ids):
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            best = np.minimum.reduceat(rank * len(ids) + np.arange(len(ids)), first)
+            more = best < none * len(ids)
+            live = np.repeat(more, np.diff(first, append=len(ids)))
+            done.append((word[~live], ids[~live]))
+            at = best[more] % len(ids)
+            ids[at] = self.result_of[rank[at]]
+            live[at + 1] = False
+            at = (np.cumsum(live) - 1)[at]
+            ids, word, rank = ids[live], word[live], rank[live]
+            for i in (at, at[at > 0] - 1):
+                j = np.minimum(i + 1, len(ids) - 1)
+                rank[i] = np.where((word[i] == word[j]) & (i != j), self._ranks(ids[i], ids[j]), none)
+        words, tokens = (np.concatenate(x) for x in zip(*done))
+        packed = tokens[np.argsort(words, kind="stable")].astype(np.int32).tobytes()
+        ends = 4 * np.cumsum(np.bincount(words, minlength=len(raw)))
+        return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+    def encode_many(self, texts: list[str]) -> list[bytes]:
+        """``encode`` of each text; the pre-tokens that are new to the cache are merged together."""
+        out: list[bytes] = []
+        start = chars = 0
+        for end, text in enumerate(texts, 1):
+            chars += len(text)
+            if chars >= BATCH_CHARS or end == len(texts):
+                plain = [split(t) for t in texts[start:end] if len(t) <= SLICE_CHARS]
+                self.pieces.learn(set().union(*plain), self.merge_many)
+                rest = iter(plain)
+                for t in texts[start:end]:
+                    found = next(rest) if len(t) <= SLICE_CHARS else None
+                    special = found is None or (self.special_pattern is not None and self.special_pattern.search(t))
+                    out.append(self.encode(t) if special else b"".join(map(self.pieces.__getitem__, found)))
+                start, chars = end, 0
+        return out
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as packed 32-bit integers."""
         if self.special_pattern is None or not self.special_pattern.search(text):
@@ -146,7 +210,7 @@ class Vocabulary:
         return b"".join(np.int32(self.special[p]).tobytes() if k % 2 else self._encode_plain(p) for k, p in enumerate(parts))
 
     def _encode_plain(self, text: str) -> bytes:
-        return b"".join(self.pieces[p] for batch in pre_tokens(text) for p in batch) if len(text) > SLICE_CHARS else b"".join(map(self.pieces.__getitem__, PRE_TOKEN.findall(text)))
+        return b"".join(b"".join(map(self.pieces.__getitem__, batch)) for batch in pre_tokens(text))
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids; bytes that are no UTF-8 become U+FFFD."""
@@ -164,6 +228,15 @@ class PieceCache(dict):
         super().__init__()
         self.merge = vocabulary.merge
 
+    def learn(self, pieces: set[str], merge_many: Callable[[list[str]], list[bytes]]) -> None:
+        """Add those of ``pieces`` that are short and not known yet."""
+        new = [p for p in pieces if p not in self and len(p) <= LONGEST_CACHED]
+        if len(self) + len(new) > CACHED_PIECES:
+            self.clear()
+            new = [p for p in pieces if len(p) <= LONGEST_CACHED]
+        if new:
+            self.update(zip(new, merge_many(new)))
+
     def __missing__(self, piece: str) -> bytes:
         packed = np.array(self.merge(piece.encode()), np.int32).tobytes()
         if len(piece) <= LONGEST_CACHED:
@@ -173,6 +246,11 @@ class PieceCache(dict):
         return packed
 
 
+def split(text: str) -> list[str]:
+    """All pre-tokens of a text."""
+    return (PRE_TOKEN if BEYOND_LATIN.search(text) else LATIN_PRE_TOKEN).findall(text)
+
+
 def pre_tokens(text: str, slice_chars: int = SLICE_CHARS) -> Iterator[list[str]]:
     """Pre-tokens of a text read slice by slice.
 
@@ -181,7 +259,7 @@ def pre_tokens(text: str, slice_chars: int = SLICE_CHARS) -> Iterator[list[str]]
     """
     held = ""
     for start in range(0, len(text), slice_chars):
-        found = PRE_TOKEN.findall(held + text[start : start + slice_chars])
+        found = split(held + text[start : start + slice_chars])
         held = ""
         if start + slice_chars < len(text):
             waiting: list[str] = []
@@ -209,7 +287,7 @@ def token_ids(spark: SparkSession, text: Column, vocabulary_path: str) -> Column
     @arrow_udf("array<int>")
     def encode_texts(texts: pa.Array) -> pa.Array:
         table = vocabulary(shared.value)
-        packed = [table.encode(t) if t else b"" for t in texts.to_pylist()]
+        packed = table.encode_many([t or "" for t in texts.to_pylist()])
         offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 

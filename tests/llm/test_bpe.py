@@ -58,6 +58,13 @@ def test_window_does_not_change_merges(seed):
     assert TABLE.merge(text.encode()) == TABLE._merge_window(text.encode())
 
 
+def test_bulk_merging():
+    texts = ["", *ODD, "aaaa aaaaa aaaaaa", "éé  ñ\x85\xa0x", "x", "\x1c\x1c a"]
+    assert TABLE.encode_many(texts) == [np.array(LIBRARY.encode(t, add_special_tokens=False).ids, np.int32).tobytes() for t in texts]
+    words = ["".join(random.Random(k).choices("ab therinos", k=1 + k % 40)) for k in range(3000)]
+    assert TABLE.merge_many(words) == [np.array(TABLE.merge(w.encode()), np.int32).tobytes() for w in words]
+
+
 def test_columns(spark):
     rows = [(1, "hello world", "x"), (1, "hello world", "x"), (None, None, None), (2, "", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, decoded string")

@@ -16,7 +16,7 @@ import codecs
 import heapq
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -75,7 +75,11 @@ class Vocabulary:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
         self.lookahead = self._lookahead()
-        self.pieces = PieceCache(self)
+        # Packed ids of frequent pre-tokens; emptied when full, so its size is bounded.
+        self.known: dict[str, bytes] = {}
+        self.letters = np.frombuffer(b"".join(self.bytes_of), np.uint8)
+        self.size_of = np.array([len(b) for b in self.bytes_of], np.int32)
+        self.start_of = np.cumsum(self.size_of, dtype=np.int32) - self.size_of
         order = sorted(self.ranked.items())
         self.pair_keys = np.array([k for k, _ in order], np.int64)
         self.pair_ranks = np.array([v >> SHIFT for _, v in order], np.int64)
@@ -185,65 +189,56 @@ class Vocabulary:
         ends = 4 * np.cumsum(np.bincount(words, minlength=len(raw)))
         return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
-    def encode_many(self, texts: list[str]) -> list[bytes]:
-        """``encode`` of each text; the pre-tokens that are new to the cache are merged together."""
-        out: list[bytes] = []
-        start = chars = 0
-        for end, text in enumerate(texts, 1):
-            chars += len(text)
-            if chars >= BATCH_CHARS or end == len(texts):
-                plain = [split(t) for t in texts[start:end] if len(t) <= SLICE_CHARS]
-                self.pieces.learn(set().union(*plain), self.merge_many)
-                rest = iter(plain)
-                for t in texts[start:end]:
-                    found = next(rest) if len(t) <= SLICE_CHARS else None
-                    special = found is None or (self.special_pattern is not None and self.special_pattern.search(t))
-                    out.append(self.encode(t) if special else b"".join(map(self.pieces.__getitem__, found)))
-                start, chars = end, 0
-        return out
+    def pack(self, lists: list[list[str]]) -> list[bytes]:
+        """Ids of lists of pre-tokens as 32-bit integers; new pre-tokens are merged together."""
+        used = set().union(*lists)
+        new = used.difference(self.known)
+        if len(self.known) + len(new) > CACHED_PIECES:
+            self.known, new = {}, used
+        rare = [p for p in new if len(p) > LONGEST_CACHED]
+        if short := list(new.difference(rare)):
+            self.known.update(zip(short, self.merge_many(short)))
+        for piece in rare:
+            self.known[piece] = np.array(self.merge(piece.encode()), np.int32).tobytes()
+        packed = [b"".join(map(self.known.__getitem__, pieces)) for pieces in lists]
+        for piece in rare:
+            del self.known[piece]
+        return packed
 
     def encode(self, text: str) -> bytes:
-        """Ids of a whole text as packed 32-bit integers."""
-        if self.special_pattern is None or not self.special_pattern.search(text):
-            return self._encode_plain(text)
-        parts = self.special_pattern.split(text)
-        return b"".join(np.int32(self.special[p]).tobytes() if k % 2 else self._encode_plain(p) for k, p in enumerate(parts))
+        """Packed ids of one text of any length, read slice by slice."""
+        parts = self.special_pattern.split(text) if self.special_pattern else [text]
+        plain = lambda part: b"".join(self.pack([pieces])[0] for pieces in pre_tokens(part))
+        return b"".join(np.int32(self.special[p]).tobytes() if k % 2 else plain(p) for k, p in enumerate(parts))
 
-    def _encode_plain(self, text: str) -> bytes:
-        return b"".join(b"".join(map(self.pieces.__getitem__, batch)) for batch in pre_tokens(text))
+    def encode_many(self, texts: list[str]) -> list[bytes]:
+        """``encode`` of each text, short ones together."""
+        out: list[bytes] = []
+        waiting: list[list[str]] = []
+        chars = 0
+        for text in texts:
+            alone = len(text) > SLICE_CHARS or (self.special_pattern and self.special_pattern.search(text))
+            if alone or chars > BATCH_CHARS:
+                out += self.pack(waiting)
+                waiting, chars = [], 0
+            if alone:
+                out.append(self.encode(text))
+            else:
+                waiting.append(split(text))
+                chars += len(text)
+        return out + self.pack(waiting)
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids; bytes that are no UTF-8 become U+FFFD."""
         machine = codecs.getincrementaldecoder("utf-8")("replace")
-        known = ids[(ids >= 0) & (ids < len(self.bytes_of))]
-        table = self.bytes_of.__getitem__
-        parts = [machine.decode(b"".join(map(table, known[k : k + SLICE_CHARS].tolist()))) for k in range(0, len(known), SLICE_CHARS)]
-        return "".join(parts) + machine.decode(b"", True)
-
-
-class PieceCache(dict):
-    """Packed ids of frequent pre-tokens; emptied when full, so its size is bounded."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.merge = vocabulary.merge
-
-    def learn(self, pieces: set[str], merge_many: Callable[[list[str]], list[bytes]]) -> None:
-        """Add those of ``pieces`` that are short and not known yet."""
-        new = [p for p in pieces if p not in self and len(p) <= LONGEST_CACHED]
-        if len(self) + len(new) > CACHED_PIECES:
-            self.clear()
-            new = [p for p in pieces if len(p) <= LONGEST_CACHED]
-        if new:
-            self.update(zip(new, merge_many(new)))
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.merge(piece.encode()), np.int32).tobytes()
-        if len(piece) <= LONGEST_CACHED:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
+        if len(ids) and (ids.min() < 0 or ids.max() >= len(self.bytes_of)):
+            ids = ids[(ids >= 0) & (ids < len(self.bytes_of))]
+        return "".join(machine.decode(self._bytes(ids[k : k + SLICE_CHARS])) for k in range(0, len(ids), SLICE_CHARS)) + machine.decode(b"", True)
+
+    def _bytes(self, ids: np.ndarray) -> bytes:
+        size = self.size_of[ids]
+        ends = np.cumsum(size, dtype=np.int32)
+        return self.letters[np.arange(ends[-1], dtype=np.int32) + np.repeat(self.start_of[ids] - ends + size, size)].tobytes()
 
 
 def split(text: str) -> list[str]:

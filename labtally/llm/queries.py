@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.llm import bpe
+from labtally.llm import bpe, line_dedup, line_quality, quality_rules
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +34,24 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality; a fifth of the labels is held out to measure accuracy."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = line_quality.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= line_quality.KEEP_FROM).cast("int"))
+
+
+def frequent_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove lines that five or more documents share, except from the last document."""
+    cleaned = line_dedup.dedup_lines(documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by the threshold table."""
+    judged = quality_rules.score(documents(spark, data_dir).select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

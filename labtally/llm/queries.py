@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.llm import bpe, line_dedup, line_quality, quality_rules
+from labtally.llm import benchmark_leaks, bpe, line_dedup, line_quality, quality_rules
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +55,10 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the threshold table."""
     judged = quality_rules.score(documents(spark, data_dir).select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and its edit distance."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    searched = benchmark_leaks.with_leaks(documents(spark, data_dir).select("doc_id", "text"), items)
+    return searched.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.distance")

@@ -46,7 +46,9 @@ def line_keys(lines: Column) -> Column:
 
     def key(line: Column) -> Column:
         plain = F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
-        return F.when(F.char_length(plain) >= MIN_CHARACTERS, F.xxhash64(F.translate(plain, ascii_uppercase, ascii_lowercase)))
+        ascii_only = F.octet_length(plain) == F.char_length(plain)
+        small = F.when(ascii_only, F.lower(plain)).otherwise(F.translate(plain, ascii_uppercase, ascii_lowercase))
+        return F.when(F.char_length(plain) >= MIN_CHARACTERS, F.xxhash64(small))
 
     return F.transform(lines, key)
 

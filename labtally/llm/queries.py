@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.llm import benchmark_leaks, bpe, line_dedup, line_quality, quality_rules
+from labtally.llm import benchmark_leaks, bpe, line_dedup, line_quality, near_duplicates, quality_rules
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,8 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     searched = benchmark_leaks.with_leaks(documents(spark, data_dir).select("doc_id", "text"), items)
     return searched.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.distance")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose five-word shingles overlap by 85 % or more; the smallest id of a group is kept."""
+    return near_duplicates.near_duplicates(documents(spark, data_dir).select("doc_id", "text"))

@@ -11,9 +11,9 @@ whatever they reach form a group.
 2. Texts with equal sets are one class and count once from here on.
 3. In each bucket all classes are compared with the first one only.  Most of
    a large bucket is joined by that.
-4. Classes that are still apart from their bucket's largest group are compared
-   with the rest of the bucket, so no pair of different groups stays untested,
-   and no group of copies is ever expanded into pairs.
+4. Where a bucket still holds several groups, their sets are compared in blocks
+   of bounded size, so no pair of different groups stays untested, and no group
+   of copies is ever expanded into pairs.
 
 Candidates whose sketches differ in too many bits for any similarity near the
 threshold are dropped; all others are confirmed on the full sets.
@@ -26,6 +26,7 @@ document.  Rows without a doc_id are linked with nothing and kept.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ SIMILAR_PERCENT = 85
 BANDS, ROWS = 20, 5
 SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
+BLOCK = 500  # classes of a bucket compared in one task, twice as many at most
+COLUMNS = 4096
 # Texts at the threshold differ in 15 of 100 samples, which flips about 28 bits;
 # 36 samples (six standard deviations more) flip 63, and 90 leaves room for chance.
 MOST_BITS = 90
@@ -117,6 +120,42 @@ def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFram
     return both.where(100 * common >= SIMILAR_PERCENT * union).select("a", "b")
 
 
+def links_between_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """A link (a, b) for every two components of a bucket that have one.
+
+    The members (band, key, rep, component, blocks) of a large bucket are dealt
+    into blocks, and every two blocks meet in a task of their own.  Pairs are
+    compared there by matrix products and never become rows.
+    """
+    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
+    dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "rep", "component")
+
+    def linked(block: pd.DataFrame) -> pd.DataFrame:
+        sizes = block["shingles"].map(len).to_numpy()
+        _, element, count = np.unique(np.concatenate(block["shingles"].to_numpy()), return_inverse=True, return_counts=True)
+        column = np.cumsum(count > 1) - 1  # elements of a single set can't be in common
+        use = count[element] > 1
+        row, column = np.repeat(np.arange(len(block)), sizes)[use], column[element[use]]
+        common = np.zeros((len(block), len(block)), np.float32)
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+            held = np.zeros((len(block), COLUMNS), np.float32)
+            held[row[part], column[part] - start] = 1
+            common += held @ held.T
+        union = sizes[:, None] + sizes - common
+        component = block["component"].to_numpy()
+        a, b = np.nonzero((100 * common >= SIMILAR_PERCENT * union) & (component[:, None] < component))
+        found = pd.DataFrame({"x": component[a], "y": component[b], "a": block["rep"].to_numpy()[a], "b": block["rep"].to_numpy()[b]})
+        return found.drop_duplicates(["x", "y"])[["a", "b"]]
+
+    full = dealt.join(sets.toDF("rep", "shingles"), "rep")
+    id_type = members.schema["rep"].dataType.simpleString()
+    return full.groupBy("band", "key", "i", "j").applyInPandas(linked, f"a {id_type}, b {id_type}").distinct()
+
+
 def groups(links: DataFrame) -> DataFrame:
     """(rep, component): the smallest node that each node of ``links`` (a, b) reaches.
 
@@ -155,16 +194,12 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     stars = members.where("first < rep").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
     links = confirmed(stars, classes, sets).checkpoint()
 
-    # Classes apart from their bucket's largest group meet everything else in the bucket.
+    # What the first class of a bucket did not join still has to meet the others there.
     component = F.coalesce("component", "rep").alias("component")
-    placed = members.join(groups(links), "rep", "left").select("band", "key", "rep", "n", component)
-    sizes = placed.groupBy("band", "key", "component").count()
-    largest = sizes.groupBy("band", "key").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
-    placed = placed.join(largest.where("parts > 1"), ["band", "key"]).checkpoint()
-    apart = placed.where("component != largest").select("band", "key", F.col("rep").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
-    alike = (100 * F.least("n", "n_a") >= SIMILAR_PERCENT * F.greatest("n", "n_a")) & (F.col("component") != F.col("component_a"))
-    rest = apart.join(placed, ["band", "key"]).where(alike).select(F.least("a", "rep").alias("a"), F.greatest("a", "rep").alias("b")).distinct()
-    joined = groups(links.unionByName(confirmed(rest, classes, sets)))
+    others = members.where("first < rep").join(groups(links), "rep", "left").select("band", "key", "rep", component)
+    apart = others.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+    apart = apart.where("low < high").select("band", "key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    joined = groups(links.unionByName(links_between_groups(others.join(apart, ["band", "key"]), sets)))
 
     by_set = classes.join(joined, "rep", "left").select("set_a", "set_b", "n", component)
     # A document whose rows hold different sets links their groups.

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.llm import benchmark_leaks, bpe, line_dedup, line_quality, near_duplicates, quality_rules
+from labtally.llm import benchmark_leaks, bpe, line_dedup, line_quality, near_duplicates, passage_dedup, quality_rules
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +67,9 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose five-word shingles overlap by 85 % or more; the smallest id of a group is kept."""
     return near_duplicates.near_duplicates(documents(spark, data_dir).select("doc_id", "text"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 50 words or more that a document with a smaller id already holds."""
+    cleaned = passage_dedup.drop_repeated_passages(documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

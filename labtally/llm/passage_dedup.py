@@ -9,7 +9,7 @@ Names are hashes, so all tasks agree on them without exchanging tables.
 
 Every name remembers the words its making depended on.  Wherever two windows
 are equal, they hold the same names at the same places, apart from those that
-depended on words outside.  The first name inside a window is its anchor; a
+depended on words outside.  The smallest name inside a window is its anchor; a
 window whose anchor stands in no other document can't be repeated and is left
 alone.  Neighbouring windows with a common anchor form a stretch.  Stretches
 equal to one of an earlier document are removed whole; where only the anchor
@@ -35,7 +35,7 @@ from labtally.llm.hashing import batches, mixed, multipliers, word_hashes
 from labtally.session import checkpoint_dir
 
 WINDOW_WORDS = 50
-ROUNDS = 8
+ROUNDS = 5
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BASE = int(multipliers(1, 31)[0])
 STRETCH = "array<struct<key:bigint,stretch:bigint,first:int,size:int>>"
@@ -85,6 +85,19 @@ def compressed(words: np.ndarray, text_of: np.ndarray, rounds: int = ROUNDS) ->
     return name, low, high
 
 
+def smallest(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Place of the first smallest value in each range."""
+    out, size, best = np.empty(len(start), int), end - start, np.arange(len(values))
+    first = lambda a, b: np.where(values[a] <= values[b], a, b)
+    width = 1
+    while len(size) and width <= size.max():
+        now = np.flatnonzero((size >= width) & (size < 2 * width))
+        out[now] = first(best[start[now]], best[end[now] - width])
+        best = first(best[:-width], best[width:])
+        width *= 2
+    return out
+
+
 def stretches(words: np.ndarray, n_words: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray, ...]:
     """Anchor, hash, first window and number of windows of each stretch, and the text it is in."""
     text_of = np.repeat(np.arange(len(n_words)), n_words)
@@ -96,16 +109,17 @@ def stretches(words: np.ndarray, n_words: np.ndarray, window: int = WINDOW_WORDS
     name, low, high = compressed(words, text_of)
     inside = (low >= 0) & (high < len(words))
     name, low, high = name[inside], low[inside], high[inside]
-    at = np.searchsorted(low, start)
-    held = np.zeros(len(start), bool)
-    held[at < len(low)] = high[at[at < len(low)]] < start[at < len(low)] + window
+    from_, to = np.searchsorted(low, start), np.searchsorted(high, start + window)
+    held = from_ < to
+    at = np.full(len(start), -1)
+    at[held] = smallest(name, from_[held], to[held])
     first = np.ones(len(start), bool)
     first[1:] = ~held[1:] | ~held[:-1] | (at[1:] != at[:-1]) | (np.diff(start) != 1)
     begin = np.flatnonzero(first)
     size = np.diff(begin, append=len(start))
     anchor, begin_word = at[begin], start[begin]
     whole = Positions(words).part(begin_word, begin_word + size + window - 1)
-    key = np.where(held[begin], np.append(name, np.uint64(0))[np.minimum(anchor, len(name))], whole)
+    key = np.where(held[begin], np.append(name, np.uint64(0))[anchor], whole)
     text = text_of[begin_word]
     return key, mixed(whole + size.astype(np.uint64)), begin_word - (ends - n_words)[text], size, text
 
@@ -182,10 +196,11 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     mixed_keys = owners.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(F.col("anchor").alias("key"), F.lit(True).alias("mixed"))
     judged = candidates.join(owners.select("stretch", "owner"), "stretch").join(mixed_keys, "key", "left").checkpoint()
 
+    # Texts meet both lists below in one plan, so Spark shuffles them once.
     part = F.struct("first", "size")
     unsure = judged.where("doc_id = owner and mixed").groupBy("doc_id", "text_id").agg(F.collect_list(part).alias("parts"))
     looked_at = texts.join(unsure.hint("shuffle_hash"), ["doc_id", "text_id"], "left")
-    windows = looked_at.select("doc_id", "text_id", F.explode(window_column(F.col("text"), F.col("parts"))).alias("w")).select("doc_id", "text_id", "w.*").checkpoint()
+    windows = looked_at.select("doc_id", "text_id", F.explode(window_column(F.col("text"), F.col("parts"))).alias("w")).select("doc_id", "text_id", "w.*")
     earliest = windows.groupBy("name").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
     single = windows.join(earliest, "name").where("doc_id > owner").select("doc_id", "text_id", F.col("at").alias("first"), F.lit(1).alias("size"))
 

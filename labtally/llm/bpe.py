@@ -16,7 +16,7 @@ import codecs
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -189,7 +189,11 @@ class Vocabulary:
         ends = 4 * np.cumsum(np.bincount(words, minlength=len(raw)))
         return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
-    def pack(self, lists: list[list[str]]) -> list[bytes]:
+    def sizes(self, lists: list[list[str]]) -> list[np.ndarray]:
+        """Number of tokens of every pre-token."""
+        return self.pack(lists, lambda parts: np.fromiter(map(len, parts), np.int64) // 4)
+
+    def pack(self, lists: list[list[str]], finish: Callable = b"".join) -> list:
         """Ids of lists of pre-tokens as 32-bit integers; new pre-tokens are merged together."""
         used = set().union(*lists)
         new = used.difference(self.known)
@@ -200,7 +204,7 @@ class Vocabulary:
             self.known.update(zip(short, self.merge_many(short)))
         for piece in rare:
             self.known[piece] = np.array(self.merge(piece.encode()), np.int32).tobytes()
-        packed = [b"".join(map(self.known.__getitem__, pieces)) for pieces in lists]
+        packed = [finish(map(self.known.__getitem__, pieces)) for pieces in lists]
         for piece in rare:
             del self.known[piece]
         return packed

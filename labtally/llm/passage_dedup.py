@@ -9,12 +9,12 @@ Names are hashes, so all tasks agree on them without exchanging tables.
 
 Every name remembers the words its making depended on.  Wherever two windows
 are equal, they hold the same names at the same places, apart from those that
-depended on words outside.  The smallest name inside a window is its anchor; a
-window whose anchor stands in no other document can't be repeated and is left
-alone.  Neighbouring windows with a common anchor form a stretch.  Stretches
-equal to one of an earlier document are removed whole; where only the anchor
-is shared, the windows of the stretch are compared one by one.  Windows without
-an anchor are stretches of their own, so the result is exact.
+depended on words outside.  The smallest names in both halves of a window are
+its anchors; a window whose anchors stand in no other document can't be repeated
+and is left alone.  Neighbouring windows with common anchors form a stretch.
+Stretches equal to one of an earlier document are removed whole; where only the
+anchors are shared, the windows of the stretch are compared one by one.  Windows
+without anchors are stretches of their own, so the result is exact.
 
 Words are runs of characters other than ASCII white space.  Null texts have no
 words.  Rows with the same doc_id never remove each other's words, and rows
@@ -35,7 +35,8 @@ from labtally.llm.hashing import batches, mixed, multipliers, word_hashes
 from labtally.session import checkpoint_dir
 
 WINDOW_WORDS = 50
-ROUNDS = 5
+ROUNDS = 7
+PARTS = 1
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BASE = int(multipliers(1, 31)[0])
 STRETCH = "array<struct<key:bigint,stretch:bigint,first:int,size:int>>"
@@ -98,8 +99,31 @@ def smallest(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return out
 
 
+def anchored(name: np.ndarray, low: np.ndarray, high: np.ndarray, start: np.ndarray, window: int, parts: int = PARTS) -> tuple[np.ndarray, np.ndarray]:
+    """Key of the anchors of each window, and whether a new stretch begins there.
+
+    Every one of ``parts`` equal parts of a window has an anchor of its own.  With
+    more parts, short common lines make fewer windows look alike, but there are
+    more stretches.  Without any anchor the key is 0 and the window is a stretch
+    of its own.
+    """
+    key, new = np.zeros(len(start), np.uint64), np.ones(len(start), bool)
+    new[1:] = np.diff(start) != 1
+    some = np.zeros(len(start), bool)
+    for part, m in enumerate(multipliers(parts, 36)):
+        begin, end = window * part // parts, window * (part + 1) // parts
+        from_, to = np.searchsorted(low, start + begin), np.searchsorted(high, start + end)
+        held = from_ < to
+        at = np.full(len(start), -1)
+        at[held] = smallest(name, from_[held], to[held])
+        key[held] += mixed(name[at[held]] * m)
+        new[1:] |= at[1:] != at[:-1]
+        some |= held
+    return key, new | ~some
+
+
 def stretches(words: np.ndarray, n_words: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray, ...]:
-    """Anchor, hash, first window and number of windows of each stretch, and the text it is in."""
+    """Anchor key, hash, first window and number of windows of each stretch, and the text it is in."""
     text_of = np.repeat(np.arange(len(n_words)), n_words)
     ends = np.cumsum(n_words)
     start = np.arange(len(words))
@@ -108,20 +132,17 @@ def stretches(words: np.ndarray, n_words: np.ndarray, window: int = WINDOW_WORDS
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, int, int, int))
     name, low, high = compressed(words, text_of)
     inside = (low >= 0) & (high < len(words))
-    name, low, high = name[inside], low[inside], high[inside]
-    from_, to = np.searchsorted(low, start), np.searchsorted(high, start + window)
-    held = from_ < to
-    at = np.full(len(start), -1)
-    at[held] = smallest(name, from_[held], to[held])
-    first = np.ones(len(start), bool)
-    first[1:] = ~held[1:] | ~held[:-1] | (at[1:] != at[:-1]) | (np.diff(start) != 1)
-    begin = np.flatnonzero(first)
-    size = np.diff(begin, append=len(start))
-    anchor, begin_word = at[begin], start[begin]
-    whole = Positions(words).part(begin_word, begin_word + size + window - 1)
-    key = np.where(held[begin], np.append(name, np.uint64(0))[anchor], whole)
-    text = text_of[begin_word]
-    return key, mixed(whole + size.astype(np.uint64)), begin_word - (ends - n_words)[text], size, text
+    key, new = anchored(name[inside], low[inside], high[inside], start, window)
+    return described(key, new, start, Positions(words), window, text_of, ends - n_words)
+
+
+def described(key: np.ndarray, new: np.ndarray, start: np.ndarray, places: Positions, window: int, text_of: np.ndarray, text_start: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What ``stretches`` returns, from the windows that begin one."""
+    begin = np.flatnonzero(new)
+    size, first, key = np.diff(begin, append=len(start)), start[begin], key[begin]
+    whole = places.part(first, first + size + window - 1)
+    text = text_of[first]
+    return np.where(key == 0, whole, key), mixed(whole + size.astype(np.uint64)), first - text_start[text], size, text
 
 
 def _grouped(text: np.ndarray, n_texts: int) -> np.ndarray:
@@ -141,7 +162,10 @@ def stretch_column(text: Column) -> Column:
     return find(text)
 
 
-WINDOWS = pa.list_(pa.struct([("at", pa.int32()), ("name", pa.int64())]))
+def window_lists(offsets: list[int], found: np.ndarray) -> pa.Array:
+    """Lists of (at, name) from the two columns of ``found``."""
+    at, name = (np.ascontiguousarray(c) for c in found.T)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([pa.array(at.astype(np.int32)), pa.array(name)], ["at", "name"]))
 
 
 def window_column(text: Column, ranges: Column) -> Column:
@@ -149,16 +173,13 @@ def window_column(text: Column, ranges: Column) -> Column:
 
     @arrow_udf("array<struct<at:int,name:bigint>>")
     def windows(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        out = []
+        found, offsets = [np.zeros((0, 2), np.int64)], [0]
         for text, parts in zip(texts.to_pylist(), wanted.to_pylist()):
-            if not parts:
-                out.append(None)
-                continue
-            words, _ = word_hashes([text])
-            at = np.unique(np.concatenate([np.arange(p["first"], p["first"] + p["size"]) for p in parts]))
-            names = Positions(words).part(at, at + WINDOW_WORDS).view(np.int64)
-            out.append([{"at": a, "name": n} for a, n in zip(at.tolist(), names.tolist())])
-        return pa.array(out, WINDOWS)
+            if parts:
+                at = np.unique(np.concatenate([np.arange(p["first"], p["first"] + p["size"]) for p in parts]))
+                found.append(np.stack([at, Positions(word_hashes([text])[0]).part(at, at + WINDOW_WORDS).view(np.int64)], 1))
+            offsets.append(offsets[-1] + (len(found[-1]) if parts else 0))
+        return window_lists(offsets, np.concatenate(found))
 
     return windows(text, ranges)
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.llm import benchmark_leaks, bpe, line_dedup, line_quality, near_duplicates, passage_dedup, quality_rules
+from labtally.llm import benchmark_leaks, bpe, line_dedup, line_quality, near_duplicates, passage_dedup, quality_rules, substring_dedup
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +73,9 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 50 words or more that a document with a smaller id already holds."""
     cleaned = passage_dedup.drop_repeated_passages(documents(spark, data_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every byte inside a string of 400 bytes that also starts elsewhere."""
+    cleaned = substring_dedup.drop_repeated_strings(documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

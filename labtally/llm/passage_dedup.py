@@ -223,7 +223,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     looked_at = texts.join(unsure.hint("shuffle_hash"), ["doc_id", "text_id"], "left")
     windows = looked_at.select("doc_id", "text_id", F.explode(window_column(F.col("text"), F.col("parts"))).alias("w")).select("doc_id", "text_id", "w.*")
     earliest = windows.groupBy("name").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
-    single = windows.join(earliest, "name").where("doc_id > owner").select("doc_id", "text_id", F.col("at").alias("first"), F.lit(1).alias("size"))
+    later = F.coalesce(F.col("doc_id") > F.col("owner"), F.lit(False))  # a plain comparison would filter the texts here only
+    single = windows.join(earliest, "name").where(later).select("doc_id", "text_id", F.col("at").alias("first"), F.lit(1).alias("size"))
 
     removed = judged.where("doc_id > owner").select("doc_id", "text_id", "first", "size").unionByName(single)
     removed = removed.groupBy("doc_id", "text_id").agg(F.collect_list(part).alias("parts"))

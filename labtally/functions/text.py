@@ -26,7 +26,7 @@ from labtally.settings import CENSOR_SHIFT
 NUMBER = r"[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
 NUMBER_PATTERN = rf"^{NUMBER}$"
 # A number followed by a percentage, e.g. "0.03 0.5%"; group 1 is the number.
-PERCENT_SUFFIX_PATTERN = r"^([0-9.]+) +[0-9. ]+%$"
+PERCENT_SUFFIX_PATTERN = rf"^({NUMBER}) +[0-9. ]+%$"
 # Leading and trailing white space.
 EDGE_SPACE_PATTERN = r"^\s+|\s+$"
 # Optional one-character censoring mark, then the number (group 1).

@@ -1,11 +1,8 @@
-"""Lookup dimensions and the size-checked broadcast used to join them.
-
-All lookups here are small and fixed in size (hundreds to tens of
-thousands of rows) while facts grow with the data, so facts are never
-shuffled to meet a lookup: the lookup is broadcast to every task.  The
-broadcast is only requested after the lookup's row count is checked
-against a bound; a lookup that grows past it is joined with an ordinary
-shuffle join instead.
+"""Lookup dimensions.
+
+All lookups here are small (hundreds to tens of thousands of rows) while facts
+grow with the data.  Spark broadcasts a lookup as long as its files are under
+its size threshold, and joins by shuffle beyond it.
 """
 
 from __future__ import annotations
@@ -16,23 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.functions.text import is_blank, strip
-from labtally.settings import BROADCAST_MAX_ROWS
-
-
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df``.
-
-    The count reads at most ``max_rows + 1`` rows, so the check itself is
-    bounded, and its answer is remembered per lookup plan so a lookup used
-    by many queries is counted once.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SIZE_CHECKS[key] else df
 
 
 # Alias columns of the code sheet per lab; lab_a sends canonical codes.
@@ -117,7 +97,7 @@ def build_practice_months(practices: DataFrame, list_sizes: DataFrame) -> DataFr
     """
     standard = practices.filter(F.col("setting") == 4)
     joined = standard.join(
-        bounded_broadcast(list_sizes), standard["code"] == list_sizes["row_id"], "left"
+        list_sizes, standard["code"] == list_sizes["row_id"], "left"
     )
     return joined.select(
         F.col("ccg").alias("ccg_id"),

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from labtally.functions import classify as C
 from labtally.functions import dates as D
 from labtally.functions import text as X
-from labtally.operators.dims import bands_by_test, bounded_broadcast, practice_link_map
+from labtally.operators.dims import bands_by_test, practice_link_map
 from labtally.settings import ADULT_AGE, DEFAULT_AS_OF, LAB_IDS, LOCAL_TEST_RECODES
 from labtally.sources.tables import FEED_OF_LAB, Tables
 
@@ -119,13 +119,13 @@ def _with_result(df: DataFrame, raw_result: str) -> DataFrame:
 
 def _classify_by_range_table(df: DataFrame, range_bands: DataFrame, lab_id: str) -> DataFrame:
     """Attach the test's band array (broadcast left join) and classify."""
-    bands = bounded_broadcast(bands_by_test(range_bands, lab_id))
+    bands = bands_by_test(range_bands, lab_id)
     joined = df.join(bands, df["test_code"] == bands["test"], "left").drop("test")
     return C.with_band_category(joined).drop("bands")
 
 
 def _link_lookup(df: DataFrame, practice_links: DataFrame, lab_id: str, code_col: str) -> DataFrame:
-    links = bounded_broadcast(
+    links = (
         practice_link_map(practice_links, lab_id).withColumn("_linked", F.lit(True))
     )
     return df.join(links, df[code_col] == links["code"], "left").drop("code")

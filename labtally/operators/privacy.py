@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labtally.operators.dims import bounded_broadcast
 
 # Replacement values for de-identified workbook rows.
 PLACEHOLDER_SPECIMEN = "X000000"
@@ -56,7 +55,7 @@ def deidentify_letter_rows(
     # The pool is a slice of the practice lookup, so numbering it in one window is bounded.
     pool = pool.withColumn("_slot", F.row_number().over(Window.orderBy("_practice")) - 1)
     size = pool.count()
-    draw = row_draw(seed, "source_file", "line_no")
+    draw, age_draw = row_draw(seed, "source_file", "line_no"), row_draw(seed + 2, "source_file", "line_no")
     day = F.date_sub(F.lit(reference_day), (draw % DATE_SPREAD_DAYS).cast("int"))
     day_text = F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" 00:00:00"))
     ages = F.array(*[F.lit(a) for a in SAMPLE_AGES])
@@ -66,12 +65,12 @@ def deidentify_letter_rows(
             "date_request_made": day_text,
             "date_specimen_collected": day_text,
             "date_specimen_received": day_text,
-            "age_on_request": F.element_at(ages, (draw % len(SAMPLE_AGES) + 1).cast("int")),
+            "age_on_request": F.element_at(ages, (age_draw % len(SAMPLE_AGES) + 1).cast("int")),
             "sex": F.lit(PLACEHOLDER_SEX),
             "_slot": (F.xxhash64(F.lit(seed + 1), F.col("source_file"), F.col("line_no")) % max(size, 1) + max(size, 1)) % max(size, 1),
         }
     )
-    joined = rows.join(bounded_broadcast(pool), "_slot", "left")
+    joined = rows.join(pool, "_slot", "left")
     return joined.withColumns(
         {
             "requesting_organisation_code": F.col("_practice"),

@@ -29,7 +29,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labtally.operators.dims import bounded_broadcast
 from labtally.settings import (
     SUPPRESS_BELOW,
     SUPPRESSED_COUNT,
@@ -54,7 +53,7 @@ def canonicalise_tests(facts: DataFrame, aliases: DataFrame) -> DataFrame:
     """Step 1: replace local test codes by canonical codes, dropping unmapped ones."""
     passthrough = facts.filter(F.col("lab_id").isin(*CANONICAL_LABS))
     local = facts.filter(~F.col("lab_id").isin(*CANONICAL_LABS))
-    dim = bounded_broadcast(
+    dim = (
         aliases.select(
             F.col("lab_id").alias("_lab"),
             F.col("alias").alias("_alias"),
@@ -127,7 +126,7 @@ def trim_thin_months(cells: DataFrame, share: str = THIN_MONTH_SHARE) -> DataFra
 
 def attach_practice_metadata(cells: DataFrame, practice_months: DataFrame) -> DataFrame:
     """Step 5: add commissioning group, name and list size; unmatched cells go."""
-    dim = bounded_broadcast(
+    dim = (
         practice_months.filter(F.col("month").isNotNull()).select(
             "practice_id", "month", "ccg_id", "practice_name", "total_list_size"
         )
@@ -178,7 +177,7 @@ def release_from_counts(
     """
     local = labelled_cells.filter(F.col("lab_id").isin(*local_code_labs))
     national = labelled_cells.filter(~F.col("lab_id").isin(*local_code_labs))
-    links = bounded_broadcast(
+    links = (
         practice_links.filter(F.col("lab_id").isin(*local_code_labs))
         .groupBy(F.col("lab_id").alias("_lab"), F.col("code").alias("_code"))
         .agg(F.max("target_code").alias("_target"))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labtally.functions.classify import category_name
-from labtally.operators.dims import bounded_broadcast
 from labtally.operators.release import CELL_KEY
 from labtally.sources.tables import LAB_OF_FEED
 
@@ -75,7 +74,7 @@ def practice_rate_deciles(rates: DataFrame) -> DataFrame:
     return _explode_deciles(g)
 
 
-# Groups up to this size get the element nearest the exact quantile position.
+# Fractions asked of the sketch: the answer is at most 0.1 % of a group off in rank.
 FINE_GRID = 1000
 
 
@@ -86,26 +85,21 @@ def approx_quantiles(
 
     Spark's sketch answers fraction ``p`` with the element of 1-based rank
     ``ceil(p * n)``, up to one rank away from the quantile position
-    ``(n - 1) * p``.  For groups of at most 1,000 values that rank error
-    matters, so the sketch is also asked for a grid of 1,000 fractions and
-    the element at rank ``round((n - 1) * p)`` is read from it; larger
-    groups use the sketch's answer directly, already well within 1% of
-    ``n``.  Memory per group stays bounded by the sketch size.
+    ``(n - 1) * p``.  In small groups one rank matters, so the sketch is
+    asked for a grid of 1,000 fractions and the element at rank
+    ``round((n - 1) * p)`` is read from it.  Memory per group stays bounded
+    by the sketch size.
     """
     grid = F.array(*[F.lit(k / FINE_GRID) for k in range(1, FINE_GRID + 1)])
-    direct = F.array(*[F.lit(p) for p in fractions])
     g = df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(
         _count().alias("n"),
         F.percentile_approx(F.col(value), grid, accuracy).alias("_grid"),
-        F.percentile_approx(F.col(value), direct, accuracy).alias("_direct"),
     )
     picks = []
-    for i, p in enumerate(fractions):
+    for p in fractions:
         rank = F.round((F.col("n") - 1) * F.lit(p))
         slot = (F.floor(rank * FINE_GRID / F.col("n")) + 1).cast("int")
-        picks.append(
-            F.when(F.col("n") <= FINE_GRID, F.element_at("_grid", slot)).otherwise(F.col("_direct")[i])
-        )
+        picks.append(F.element_at("_grid", slot))
     return g.select(*keys, "n", F.array(*picks).alias("_values"))
 
 
@@ -193,12 +187,13 @@ def year_over_year_change(release: DataFrame) -> DataFrame:
         F.sum("count").cast("long").alias("results")
     )
     previous = yearly.select(
-        "ccg_id",
-        "test_code",
-        (F.col("year") + 1).alias("year"),
+        F.col("ccg_id").alias("_ccg"),
+        F.col("test_code").alias("_test"),
+        (F.col("year") + 1).alias("_year"),
         F.col("results").alias("prev_results"),
     )
-    joined = yearly.join(previous, ["ccg_id", "test_code", "year"], "left")
+    same = F.col("ccg_id").eqNullSafe(F.col("_ccg")) & F.col("test_code").eqNullSafe(F.col("_test"))
+    joined = yearly.join(previous, same & (F.col("year") == F.col("_year")), "left")
     prev = F.col("prev_results")
     return joined.select(
         "ccg_id",
@@ -263,7 +258,7 @@ def pseudonymise_practices(release: DataFrame) -> DataFrame:
     mapping = codes.withColumn(
         "_n", (F.row_number().over(Window.orderBy(F.col("practice_id").cast("binary"))) - 1).cast("string")
     )
-    joined = release.join(bounded_broadcast(mapping), "practice_id")
+    joined = release.join(mapping, "practice_id")
     return joined.select(
         "lab_id",
         "month",
@@ -328,8 +323,8 @@ def unknown_practices(trimmed_cells: DataFrame, practice_months: DataFrame) -> D
     """Cells dropped at the practice join, with why: no such practice, or no such month."""
     months = practice_months.filter(F.col("month").isNotNull()).select("practice_id", "month")
     known = practice_months.select("practice_id").distinct().withColumn("_known", F.lit(True))
-    lost = trimmed_cells.join(bounded_broadcast(months), ["practice_id", "month"], "left_anti")
-    lost = lost.join(bounded_broadcast(known), "practice_id", "left")
+    lost = trimmed_cells.join(months, ["practice_id", "month"], "left_anti")
+    lost = lost.join(known, "practice_id", "left")
     return lost.groupBy("lab_id", "practice_id").agg(
         _count().cast("long").alias("cells"),
         F.sum("count").cast("long").alias("results"),
@@ -340,8 +335,8 @@ def unknown_practices(trimmed_cells: DataFrame, practice_months: DataFrame) -> D
 def list_size_gaps(trimmed_cells: DataFrame, practices: DataFrame, list_sizes: DataFrame) -> DataFrame:
     standard = practices.filter(F.col("setting") == 4).select(F.col("code").alias("practice_id"))
     sized = list_sizes.select(F.col("row_id").alias("practice_id"), F.col("date").alias("month"))
-    cells = trimmed_cells.join(bounded_broadcast(standard), "practice_id", "left_semi")
-    cells = cells.join(bounded_broadcast(sized), ["practice_id", "month"], "left_anti")
+    cells = trimmed_cells.join(standard, "practice_id", "left_semi")
+    cells = cells.join(sized, ["practice_id", "month"], "left_anti")
     return cells.groupBy("practice_id", "month").agg(
         _count().cast("long").alias("cells"), F.sum("count").cast("long").alias("results")
     )
@@ -362,7 +357,9 @@ def release_changes(release_a: DataFrame, release_b: DataFrame) -> DataFrame:
     """Cells whose published count or error differs between two releases."""
     a = release_a.select(*CELL_KEY, F.col("count").alias("count_a"), F.col("error").alias("error_a"))
     b = release_b.select(*CELL_KEY, F.col("count").alias("count_b"), F.col("error").alias("error_b"))
-    both = a.join(b, CELL_KEY, "full_outer")
+    # Grouping keeps cells without a test code together, which a join would not.
+    values = ["count_a", "error_a", "count_b", "error_b"]
+    both = a.unionByName(b, allowMissingColumns=True).groupBy(*CELL_KEY).agg(*(F.max(v).alias(v) for v in values))
     differs = ~F.col("count_a").eqNullSafe(F.col("count_b")) | ~F.col("error_a").eqNullSafe(
         F.col("error_b")
     )
@@ -388,7 +385,7 @@ def category_mix_by_lab_test(canonical_facts: DataFrame) -> DataFrame:
 
 def unmapped_test_codes(facts: DataFrame, aliases: DataFrame) -> DataFrame:
     local = facts.filter(F.col("lab_id") != "lab_a")
-    dim = bounded_broadcast(aliases.select("lab_id", F.col("alias").alias("test_code")).distinct())
+    dim = aliases.select("lab_id", F.col("alias").alias("test_code")).distinct()
     lost = local.join(dim, ["lab_id", "test_code"], "left_anti")
     return lost.groupBy("lab_id", "test_code").agg(
         _count().cast("long").alias("results"),
@@ -458,7 +455,7 @@ def late_arrival_profile(kept_rows: DataFrame) -> DataFrame:
     # file, since one file may hold a large share of all rows.
     files = file_main_months(kept_rows).select("lab_id", "source_file", "main_month")
     joined = kept_rows.select("lab_id", "source_file", "month").join(
-        bounded_broadcast(files), ["lab_id", "source_file"]
+        files, ["lab_id", "source_file"]
     )
     lag = (_month_index("main_month") - _month_index("month")).cast("int")
     return joined.groupBy("lab_id", lag.alias("lag")).agg(_count().cast("long").alias("results"))
@@ -617,7 +614,7 @@ def unmapped_local_sources(local_feed: DataFrame, practice_links: DataFrame) ->
         .groupBy(F.col("code").alias("source"))
         .agg(F.max(F.coalesce(F.col("target_code"), F.lit("")) != "").alias("_has_target"))
     )
-    joined = rows.select("source").join(bounded_broadcast(links), "source", "left")
+    joined = rows.select("source").join(links, "source", "left")
     lost = joined.filter(~F.coalesce(F.col("_has_target"), F.lit(False)))
     return lost.groupBy("source").agg(
         _count().cast("long").alias("rows"),

@@ -28,9 +28,6 @@ DOUBLE_LOAD_SHARE = "0.2"
 ERROR_SHARE = 0.1
 # Shift applied to censored results (`<x` and `>x`).
 CENSOR_SHIFT = 1e-7
-# Lookups broadcast to every task must stay below this many rows; beyond it
-# the join falls back to a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
 
 LAB_IDS = ("lab_a", "lab_b", "lab_c", "lab_d", "lab_e")
 

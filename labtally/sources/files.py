@@ -25,6 +25,8 @@ from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -259,7 +261,12 @@ def read_workbook_feed(spark: SparkSession, path: str, table: str, header: bool
 
 def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A lookup CSV read with its declared schema; text such as ``NA`` stays text."""
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    return by_name(spark.read.option("header", True).option("escape", '"').csv(path), schema)
+
+
+def by_name(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` wherever they stand in a file of texts, in their declared types."""
+    return rows.select(*(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema))
 
 
 def read_range_table_csv(spark: SparkSession, path: str, lab_id: str) -> DataFrame:
@@ -273,7 +280,7 @@ def read_range_table_csv(spark: SparkSession, path: str, lab_id: str) -> DataFra
         + [T.StructField(c, T.DoubleType()) for c in ("min_adult_age", "max_adult_age", "low_f", "low_m", "high_f", "high_m")]
     )
     rows = (
-        spark.read.schema(schema).option("header", True).option("encoding", "ISO-8859-1").csv(path)
+        by_name(spark.read.option("header", True).option("encoding", "ISO-8859-1").csv(path), schema)
         .coalesce(1)
         .withColumn("band_order", F.monotonically_increasing_id().cast("int"))
     )
@@ -300,4 +307,5 @@ def read_typed_csvs(spark: SparkSession, paths: list[str], schema: T.StructType)
     """Many headered CSVs under one declared schema; no paths gives an empty typed table."""
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(paths)
+    parts = [read_lookup_csv(spark, path, schema) for path in paths]
+    return reduce(DataFrame.unionByName, parts)

@@ -226,23 +226,6 @@ FEED_OF_LAB = {
 LAB_OF_FEED = {feed: lab for lab, feed in FEED_OF_LAB.items()}
 
 
-def spread_rows(feed: DataFrame) -> DataFrame:
-    """Give a feed at least one partition per core.
-
-    Feed rows are expensive to normalise (several regular expressions per
-    row), but a small delivery can arrive as a file with one or two row
-    groups, i.e. one or two read tasks.  When the scan yields fewer
-    partitions than the session's parallelism, rows are hash-partitioned
-    by their identity ``(source_file, line_no)``, which is deterministic
-    when a task is retried.  Large inputs already have enough splits and
-    are left as read.
-    """
-    target = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() >= target:
-        return feed
-    return feed.repartition(target, "source_file", "line_no")
-
-
 def table_path(data_dir: str, name: str) -> str:
     return str(Path(data_dir) / f"{name}.parquet")
 
@@ -278,8 +261,6 @@ class Tables:
             if self.data_dir is None:
                 raise KeyError(f"table {name!r} was not supplied")
             df = read_table(self.spark, self.data_dir, name)
-            if name in LAB_OF_FEED:
-                df = spread_rows(df)
             self.overrides[name] = df
         return self.overrides[name]
 

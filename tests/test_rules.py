@@ -133,7 +133,7 @@ def test_word_and_letter_flags(spark):
 def test_ages_dates_and_codes(spark):
     df = spark.createDataFrame(
         [(" 45", "52y", "GP - Elm Surgery (A12345)", "01/02/55"),
-         ("45.5", "11y 10m", "Elm (A12345001)", "17/10/19"),
+         ("45.5", "11y 10m", "Elm (A12345001)", "05/08/21"),
          ("9", "7m", "No code here", "1 Feb 1955"),
          ("100", "unknown", "(A1234) then (B54321)", "xx/xx/xx")],
         "whole string, lead string, name string, day string",

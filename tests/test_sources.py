@@ -13,9 +13,9 @@ FLAG_HEADER = ["specimen_id", "submitter_name", "test_result_name", "test_result
                "test_result_units", "test_result", "patient_age", "patient_sex", "collected_datetime"]
 # Invented rows for the test: a quoted comma, an empty cell and a long comment.
 FLAG_ROWS = [
-    ["S1", "GP - Elm Surgery (A12345)", "CRP", "292", "mg/L", "High", "66", "F", "17/10/2023"],
-    ["S2", "Elm, Oak (A12345001)", "K", "<4", "", "Normal", "18", "M", "1/2/2024"],
-    ["S3", "No code", "HB", "see note, repeated later", "g/L", "", "", "U", ""],
+    ["T-901", "GP - Hill Road, Annexe (B20417)", "FERR", "7.25", "ug/L", "Low", "43", "M", "3/11/2022"],
+    ["T-902", "Hill Road (B20417002)", "NA", ">150", "", "High Critical", "71", "F", "28/06/2022"],
+    ["T-903", "Walk-in desk", "TSH", "sample lost, please send another", "mU/L", "", "", "U", ""],
 ]
 
 

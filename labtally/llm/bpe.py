@@ -35,8 +35,8 @@ BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 
 SLICE_CHARS = 1 << 16
 WINDOW_BYTES = 4096
-BATCH_CHARS = 1 << 20
-CACHED_PIECES = 600_000
+BATCH_CHARS = 1 << 19
+CACHED_PIECES = 450_000
 LONGEST_CACHED = 48
 SHIFT = 20
 NO_RANK = 1 << 62

@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 
-BATCH_CHARACTERS = 1 << 21
+BATCH_CHARACTERS = 1 << 19
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.functions import arrow_udf
 KEEP_FROM = 0.3  # documents with a lower score are rejected
 MAX_TRAINING_DOCUMENTS = 3000
 MAX_TRAINING_LINES = 100
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 19
 OWN = 12
 SHARED = slice(2, 9)  # the features that neighbouring lines contribute as well
 FEATURES = OWN + 2 * (SHARED.stop - SHARED.start + 1)

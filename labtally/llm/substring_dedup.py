@@ -27,7 +27,7 @@ from labtally.session import checkpoint_dir
 
 WINDOW_BYTES = 400
 LETTERS = mixed(multipliers(256, 41))
-BATCH = 1 << 19
+BATCH = 1 << 18
 STRETCHES = pa.list_(pa.struct([("key", pa.int64()), ("stretch", pa.int64()), ("first", pa.int32()), ("size", pa.int32())]))
 
 

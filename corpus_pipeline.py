@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.llm import benchmark_leaks, bpe, line_dedup, line_quality, near_duplicates
+from labtally.llm.hashing import limit_rows_at_once
 from labtally.llm.queries import vocabulary_path
 from labtally.session import checkpoint_dir
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the line model scores under its threshold."""
+    limit_rows_at_once(spark)  # holds for the session, so for the later stages too
     model = line_quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(model.score(F.col("text")) >= line_quality.KEEP_FROM)
 

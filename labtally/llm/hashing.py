@@ -11,12 +11,19 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 BATCH_CHARACTERS = 1 << 19
+ROWS_AT_ONCE = 1000
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+def limit_rows_at_once(spark: SparkSession) -> None:
+    """Hand Python workers fewer texts at once than Spark's default of 10,000 rows, as texts may be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
+
 @lru_cache(maxsize=8)
 def multipliers(n: int, seed: int) -> np.ndarray:
     """The first ``n`` odd numbers of a fixed random series."""

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.llm import benchmark_leaks, bpe, line_dedup, line_quality, near_duplicates, passage_dedup, quality_rules, substring_dedup
+from labtally.llm.hashing import limit_rows_at_once
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_rows_at_once(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 

@@ -9,12 +9,12 @@ Names are hashes, so all tasks agree on them without exchanging tables.
 
 Every name remembers the words its making depended on.  Wherever two windows
 are equal, they hold the same names at the same places, apart from those that
-depended on words outside.  The smallest names in both halves of a window are
-its anchors; a window whose anchors stand in no other document can't be repeated
-and is left alone.  Neighbouring windows with common anchors form a stretch.
-Stretches equal to one of an earlier document are removed whole; where only the
-anchors are shared, the windows of the stretch are compared one by one.  Windows
-without anchors are stretches of their own, so the result is exact.
+depended on words outside.  The smallest name inside a window is its anchor; a
+window whose anchor stands in no other document can't be repeated and is left
+alone.  Neighbouring windows with a common anchor form a stretch.  Stretches
+equal to one of an earlier document are removed whole; where only the anchor is
+shared, the windows of the stretch are compared one by one.  Windows without an
+anchor are stretches of their own, so the result is exact.
 
 Words are runs of characters other than ASCII white space.  Null texts have no
 words.  Rows with the same doc_id never remove each other's words, and rows

@@ -35,8 +35,8 @@ from labtally.llm.hashing import batches, mixed, multipliers, word_hashes
 from labtally.session import checkpoint_dir
 
 WINDOW_WORDS = 50
-ROUNDS = 7
-PARTS = 1
+ROUNDS = 3
+CELLS = 4
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BASE = int(multipliers(1, 31)[0])
 STRETCH = "array<struct<key:bigint,stretch:bigint,first:int,size:int>>"
@@ -86,63 +86,76 @@ def compressed(words: np.ndarray, text_of: np.ndarray, rounds: int = ROUNDS) ->
     return name, low, high
 
 
-def smallest(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Place of the first smallest value in each range."""
-    out, size, best = np.empty(len(start), int), end - start, np.arange(len(values))
-    first = lambda a, b: np.where(values[a] <= values[b], a, b)
-    width = 1
-    while len(size) and width <= size.max():
-        now = np.flatnonzero((size >= width) & (size < 2 * width))
-        out[now] = first(best[start[now]], best[end[now] - width])
-        best = first(best[:-width], best[width:])
-        width *= 2
-    return out
+def owned(name: np.ndarray, low: np.ndarray, high: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last start of the windows in which each name is the first smallest one.
 
-
-def anchored(name: np.ndarray, low: np.ndarray, high: np.ndarray, start: np.ndarray, window: int, parts: int = PARTS) -> tuple[np.ndarray, np.ndarray]:
-    """Key of the anchors of each window, and whether a new stretch begins there.
-
-    Every one of ``parts`` equal parts of a window has an anchor of its own.  With
-    more parts, short common lines make fewer windows look alike, but there are
-    more stretches.  Without any anchor the key is 0 and the window is a stretch
-    of its own.
+    Pointers to the previous name that is no larger, and to the next smaller one,
+    bound them.  Names are random numbers, so few steps find most pointers.
+    """
+    first, last = high - window + 1, low.copy()
+    left = right = np.arange(len(name))
+    for step in range(1, len(name)):
+        left = left[left >= step]
+        left = left[low[left - step] >= first[left]]
+        found = name[left - step] <= name[left]
+        first[left[found]] = low[left[found] - step] + 1
+        left = left[~found]
+        right = right[right + step < len(name)]
+        right = right[high[right + step] - window < last[right]]
+        found = name[right + step] < name[right]
+        last[right[found]] = high[right[found] + step] - window
+        right = right[~found]
+        if not len(left) and not len(right):
+            break
+    return first, last
+
+
+def stretches(name: np.ndarray, low: np.ndarray, high: np.ndarray, places: Positions, sizes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Key, hash, first window and number of windows of each stretch, and the text it is in.
+
+    ``low`` and ``high`` are the first and last place that each name depended on,
+    and ``sizes`` the lengths of the texts.
     """
-    key, new = np.zeros(len(start), np.uint64), np.ones(len(start), bool)
-    new[1:] = np.diff(start) != 1
-    some = np.zeros(len(start), bool)
-    for part, m in enumerate(multipliers(parts, 36)):
-        begin, end = window * part // parts, window * (part + 1) // parts
-        from_, to = np.searchsorted(low, start + begin), np.searchsorted(high, start + end)
-        held = from_ < to
-        at = np.full(len(start), -1)
-        at[held] = smallest(name, from_[held], to[held])
-        key[held] += mixed(name[at[held]] * m)
-        new[1:] |= at[1:] != at[:-1]
-        some |= held
-    return key, new | ~some
-
-
-def stretches(words: np.ndarray, n_words: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray, ...]:
-    """Anchor key, hash, first window and number of windows of each stretch, and the text it is in."""
-    text_of = np.repeat(np.arange(len(n_words)), n_words)
-    ends = np.cumsum(n_words)
-    start = np.arange(len(words))
-    start = start[start + window <= ends[text_of]]
-    if not len(start):
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, int, int, int))
-    name, low, high = compressed(words, text_of)
-    inside = (low >= 0) & (high < len(words))
-    key, new = anchored(name[inside], low[inside], high[inside], start, window)
-    return described(key, new, start, Positions(words), window, text_of, ends - n_words)
-
-
-def described(key: np.ndarray, new: np.ndarray, start: np.ndarray, places: Positions, window: int, text_of: np.ndarray, text_start: np.ndarray) -> tuple[np.ndarray, ...]:
-    """What ``stretches`` returns, from the windows that begin one."""
-    begin = np.flatnonzero(new)
-    size, first, key = np.diff(begin, append=len(start)), start[begin], key[begin]
-    whole = places.part(first, first + size + window - 1)
-    text = text_of[first]
-    return np.where(key == 0, whole, key), mixed(whole + size.astype(np.uint64)), first - text_start[text], size, text
+    cell = window // CELLS
+    ends = np.cumsum(sizes)
+    usable = (low >= 0) & (high - low < window)
+    name, low, high = name[usable], low[usable], high[usable]
+    text = np.searchsorted(ends, low, "right")
+    first, last = owned(name, low, high, window)
+    first, last = np.maximum(first, (ends - sizes)[text]), np.minimum(last, ends[text] - window)
+    some = first <= last
+    low, first, last = low[some], first[some], last[some]
+
+    # Windows whose anchor lies about as far from their start have this core in common.
+    nearest = (low - last) // cell
+    n_cells = (low - first) // cell - nearest + 1
+    of = np.repeat(np.arange(len(low)), n_cells)
+    away = cell * (nearest[of] + np.arange(len(of)) - np.repeat(np.cumsum(n_cells) - n_cells, n_cells))
+    core = low[of] - away
+    begin, end = np.maximum(first[of], core - cell + 1), np.minimum(last[of], core) + 1
+    key = places.part(core, core - cell + 1 + window)
+
+    change = np.zeros((2, int(ends[-1]) + 1 if len(ends) else 1), np.int8)
+    change[0, first] += 1
+    change[0, last + 1] -= 1
+    long = sizes >= window
+    change[1, (ends - sizes)[long]] += 1
+    change[1, (ends - window + 1)[long]] -= 1
+    held, valid = np.cumsum(change, 1, dtype=np.int8)
+    alone = np.flatnonzero(valid > held)
+    begin, end = np.concatenate([begin, alone]), np.concatenate([end, alone + 1])
+    key = np.concatenate([key, places.part(alone, alone + window)])
+    order = np.argsort(begin)
+    begin, end, key = begin[order], end[order], key[order]
+    whole = mixed(places.part(begin, end + window - 1) + (end - begin).astype(np.uint64))
+    text = np.searchsorted(ends, begin, "right")
+    return key, whole, begin - (ends - sizes)[text], end - begin, text
+
+
+def word_stretches(words: np.ndarray, n_words: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray, ...]:
+    """``stretches`` of texts given as word hashes, by their compressed names."""
+    name, low, high = compressed(words, np.repeat(np.arange(len(n_words)), n_words))
+    return stretches(name, low, high, Positions(words), n_words, window)
 
 
 def _grouped(text: np.ndarray, n_texts: int) -> np.ndarray:
@@ -154,7 +167,7 @@ def stretch_column(text: Column) -> Column:
     def find(texts: pa.Array) -> pa.Array:
         out = []
         for batch in batches(texts.to_pylist()):
-            key, whole, first, size, text_of = stretches(*word_hashes(batch))
+            key, whole, first, size, text_of = word_stretches(*word_hashes(batch))
             columns = [pa.array(key.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(first, pa.int32()), pa.array(size, pa.int32())]
             out.append(pa.ListArray.from_arrays(pa.array(_grouped(text_of, len(batch))), pa.StructArray.from_arrays(columns, ["key", "stretch", "first", "size"])))
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.struct([("key", pa.int64()), ("stretch", pa.int64()), ("first", pa.int32()), ("size", pa.int32())])))

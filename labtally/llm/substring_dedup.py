@@ -21,39 +21,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
-from labtally.llm.hashing import IS_SPACE, batches, mixed, multipliers
-from labtally.llm.passage_dedup import Positions, anchored, compressed, described, window_lists
+from labtally.llm.hashing import batches, mixed, multipliers
+from labtally.llm.passage_dedup import Positions, stretches, window_lists
 from labtally.session import checkpoint_dir
 
 WINDOW_BYTES = 400
 LETTERS = mixed(multipliers(256, 41))
+NAME_BYTES = 16
+CHOICE = np.uint32(2654435761)  # an odd number near 2^32 over the golden ratio, which spreads the bytes over the high bits
 BATCH = 1 << 18
 STRETCHES = pa.list_(pa.struct([("key", pa.int64()), ("stretch", pa.int64()), ("first", pa.int32()), ("size", pa.int32())]))
 
 
-def stretches(raw: list[bytes], window: int = WINDOW_BYTES) -> tuple[np.ndarray, ...]:
-    """Anchor, hash, first window and number of windows of each stretch, and the text it is in."""
+def byte_stretches(raw: list[bytes], window: int = WINDOW_BYTES) -> tuple[np.ndarray, ...]:
+    """``stretches`` of texts given as bytes; about every 16th place has a name, chosen by the bytes there."""
     data = np.frombuffer(b"".join(raw), np.uint8)
     sizes = np.array([len(r) for r in raw], int)
-    ends = np.cumsum(sizes)
-    text_of = np.repeat(np.arange(len(raw)), sizes)
-    start = np.arange(len(data))
-    start = start[start + window <= ends[text_of]]
-    if not len(start):
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, int, int, int))
     places = Positions(LETTERS[data])
-    space = IS_SPACE[data]
-    change = np.ones(len(data), bool)
-    change[1:] = (space[:-1] & ~space[1:]) | (text_of[1:] != text_of[:-1])
-    word = np.flatnonzero(change)
-    word_end = np.append(word[1:], len(data))
-    name, low, high = compressed(places.part(word, word_end), text_of[word])
-    inside = (low >= 0) & (high < len(word))
-    name, low, high = name[inside], low[inside], high[inside]
-    # The bytes on both sides of a word make it one, so they belong to what its name depends on.
-    low, high = word[low] - 1, word_end[high]
-    key, new = anchored(name, low, high, start, window)
-    return described(key, new, start, places, window, text_of, ends - sizes)
+    four = np.zeros(max(0, len(data) - NAME_BYTES + 1), np.uint32)
+    for k in range(4):
+        four += data[k : k + len(four)].astype(np.uint32) << np.uint32(8 * k)
+    at = np.flatnonzero((four * CHOICE) >> np.uint32(28) == 0)
+    ends = np.cumsum(sizes)
+    at = at[at + NAME_BYTES <= ends[np.searchsorted(ends, at, "right")]]
+    return stretches(places.part(at, at + NAME_BYTES), at, at + NAME_BYTES - 1, places, sizes, window)
 
 
 def stretch_column(text: Column) -> Column:
@@ -61,7 +52,7 @@ def stretch_column(text: Column) -> Column:
     def find(texts: pa.Array) -> pa.Array:
         out = [pa.array([], STRETCHES)]
         for batch in batches(texts.to_pylist(), BATCH):
-            key, whole, first, size, text_of = stretches([(t or "").encode() for t in batch])
+            key, whole, first, size, text_of = byte_stretches([(t or "").encode() for t in batch])
             offsets = np.concatenate([[0], np.cumsum(np.bincount(text_of, minlength=len(batch)))]).astype(np.int32)
             columns = [pa.array(key.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(first, pa.int32()), pa.array(size, pa.int32())]
             out.append(pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(columns, ["key", "stretch", "first", "size"])))

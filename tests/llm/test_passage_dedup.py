@@ -60,7 +60,7 @@ def test_equal_windows_share_an_anchor():
     texts = [np.concatenate([rng.integers(0, 1 << 60, n).astype(np.uint64), shared, rng.integers(0, 1 << 60, 40).astype(np.uint64)]) for n in (0, 33, 70)]
     keys = []
     for words in texts:
-        key, _, first, size, _ = passage_dedup.stretches(words, np.array([len(words)]))
+        key, _, first, size, _ = passage_dedup.word_stretches(words, np.array([len(words)]))
         assert size.sum() == len(words) - 49
         keys.append(dict(zip((first[0] + np.arange(size.sum())).tolist(), np.repeat(key, size).tolist())))
     for k in range(41):

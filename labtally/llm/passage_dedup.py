@@ -9,10 +9,11 @@ Names are hashes, so all tasks agree on them without exchanging tables.
 
 Every name remembers the words its making depended on.  Wherever two windows
 are equal, they hold the same names at the same places, apart from those that
-depended on words outside.  The smallest name inside a window is its anchor; a
-window whose anchor stands in no other document can't be repeated and is left
-alone.  Neighbouring windows with a common anchor form a stretch.  Stretches
-equal to one of an earlier document are removed whole; where only the anchor is
+depended on words outside.  The smallest name inside a window is its anchor.
+Neighbouring windows with the same anchor, about as far from their start, form a
+stretch, and its key is the core that all of them contain.  Windows whose core
+stands in no other document can't be repeated and are left alone.  Stretches
+equal to one of an earlier document are removed whole; where only the core is
 shared, the windows of the stretch are compared one by one.  Windows without an
 anchor are stretches of their own, so the result is exact.
 
@@ -24,6 +25,7 @@ without a doc_id take no part.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +33,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
-from labtally.llm.hashing import batches, mixed, multipliers, word_hashes
+from labtally.llm.hashing import BATCH_CHARACTERS, batches, mixed, multipliers, word_hashes
 from labtally.session import checkpoint_dir
 
 WINDOW_WORDS = 50
+CELL_WORDS = 25
 ROUNDS = 3
-CELLS = 4
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BASE = int(multipliers(1, 31)[0])
-STRETCH = "array<struct<key:bigint,stretch:bigint,first:int,size:int>>"
+STRETCH = "array<struct<key:bigint,stretch:bigint,size:int,first:array<int>>>"
+STRETCHES = pa.list_(pa.struct([("key", pa.int64()), ("stretch", pa.int64()), ("size", pa.int32()), ("first", pa.list_(pa.int32()))]))
 
 
 class Positions:
@@ -110,13 +113,12 @@ def owned(name: np.ndarray, low: np.ndarray, high: np.ndarray, window: int) -> t
     return first, last
 
 
-def stretches(name: np.ndarray, low: np.ndarray, high: np.ndarray, places: Positions, sizes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def stretches(name: np.ndarray, low: np.ndarray, high: np.ndarray, places: Positions, sizes: np.ndarray, window: int, cell: int) -> tuple[np.ndarray, ...]:
     """Key, hash, first window and number of windows of each stretch, and the text it is in.
 
     ``low`` and ``high`` are the first and last place that each name depended on,
-    and ``sizes`` the lengths of the texts.
+    and ``sizes`` the lengths of the texts.  A stretch has at most ``cell`` windows.
     """
-    cell = window // CELLS
     ends = np.cumsum(sizes)
     usable = (low >= 0) & (high - low < window)
     name, low, high = name[usable], low[usable], high[usable]
@@ -152,27 +154,36 @@ def stretches(name: np.ndarray, low: np.ndarray, high: np.ndarray, places: Posit
     return key, whole, begin - (ends - sizes)[text], end - begin, text
 
 
+def text_stretches(texts: list[str | None]) -> tuple[np.ndarray, ...]:
+    return word_stretches(*word_hashes(texts))
+
+
 def word_stretches(words: np.ndarray, n_words: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray, ...]:
     """``stretches`` of texts given as word hashes, by their compressed names."""
     name, low, high = compressed(words, np.repeat(np.arange(len(n_words)), n_words))
-    return stretches(name, low, high, Positions(words), n_words, window)
+    return stretches(name, low, high, Positions(words), n_words, window, CELL_WORDS)
 
 
-def _grouped(text: np.ndarray, n_texts: int) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(np.bincount(text, minlength=n_texts))]).astype(np.int32)
+def stretch_column(text: Column, find: Callable[[list[str | None]], tuple[np.ndarray, ...]], batch_characters: int = BATCH_CHARACTERS) -> Column:
+    """What ``find`` returns for each text; a stretch that a text holds several times is listed once, with all its places."""
 
-
-def stretch_column(text: Column) -> Column:
     @arrow_udf(STRETCH)
-    def find(texts: pa.Array) -> pa.Array:
-        out = []
-        for batch in batches(texts.to_pylist()):
-            key, whole, first, size, text_of = word_stretches(*word_hashes(batch))
-            columns = [pa.array(key.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(first, pa.int32()), pa.array(size, pa.int32())]
-            out.append(pa.ListArray.from_arrays(pa.array(_grouped(text_of, len(batch))), pa.StructArray.from_arrays(columns, ["key", "stretch", "first", "size"])))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.struct([("key", pa.int64()), ("stretch", pa.int64()), ("first", pa.int32()), ("size", pa.int32())])))
-
-    return find(text)
+    def listed(texts: pa.Array) -> pa.Array:
+        out = [pa.array([], STRETCHES)]
+        for batch in batches(texts.to_pylist(), batch_characters):
+            key, whole, first, size, text_of = find(batch)
+            order = np.lexsort((first, whole, text_of))
+            whole, text_of = whole[order], text_of[order]
+            new = np.ones(len(order), bool)
+            new[1:] = (whole[1:] != whole[:-1]) | (text_of[1:] != text_of[:-1])
+            at = np.flatnonzero(new)
+            places = pa.ListArray.from_arrays(pa.array(np.append(at, len(order)), pa.int32()), pa.array(first[order], pa.int32()))
+            columns = [pa.array(key[order][at].view(np.int64)), pa.array(whole[at].view(np.int64)), pa.array(size[order][at], pa.int32()), places]
+            offsets = np.concatenate([[0], np.cumsum(np.bincount(text_of[at], minlength=len(batch)))])
+            out.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, ["key", "stretch", "size", "first"])))
+        return pa.concat_arrays(out)
+
+    return listed(text)
 
 
 def window_lists(offsets: list[int], found: np.ndarray) -> pa.Array:
@@ -207,7 +218,7 @@ def without_column(text: Column, ranges: Column) -> Column:
             words = WORD.findall(text or "")
             n_words.append(len(words))
             left, position = [], 0
-            for first, size in sorted((p["first"], p["size"]) for p in parts or []):
+            for first, size in sorted((first, p["size"]) for p in parts or [] for first in p["first"]):
                 left += words[position:first]
                 position = max(position, first + size + WINDOW_WORDS - 1)
             left += words[position:]
@@ -222,7 +233,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, text, n_words, n_removed) of every row, ``text`` being what is left."""
     checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.hash("text").alias("text_id"))
-    found = texts.where("doc_id is not null").select("doc_id", "text_id", F.explode(stretch_column(F.col("text"))).alias("s")).select("doc_id", "text_id", "s.*")
+    found = texts.where("doc_id is not null").select("doc_id", "text_id", F.explode(stretch_column(F.col("text"), text_stretches)).alias("s")).select("doc_id", "text_id", "s.*")
 
     shared = found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
     candidates = found.join(shared, "key").checkpoint()
@@ -231,13 +242,14 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     judged = candidates.join(owners.select("stretch", "owner"), "stretch").join(mixed_keys, "key", "left").checkpoint()
 
     # Texts meet both lists below in one plan, so Spark shuffles them once.
+    unsure = judged.where("doc_id = owner and mixed").select("doc_id", "text_id", F.get("first", F.lit(0)).alias("first"), "size")
     part = F.struct("first", "size")
-    unsure = judged.where("doc_id = owner and mixed").groupBy("doc_id", "text_id").agg(F.collect_list(part).alias("parts"))
+    unsure = unsure.groupBy("doc_id", "text_id").agg(F.collect_list(part).alias("parts"))
     looked_at = texts.join(unsure.hint("shuffle_hash"), ["doc_id", "text_id"], "left")
     windows = looked_at.select("doc_id", "text_id", F.explode(window_column(F.col("text"), F.col("parts"))).alias("w")).select("doc_id", "text_id", "w.*")
     earliest = windows.groupBy("name").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
     later = F.coalesce(F.col("doc_id") > F.col("owner"), F.lit(False))  # a plain comparison would filter the texts here only
-    single = windows.join(earliest, "name").where(later).select("doc_id", "text_id", F.col("at").alias("first"), F.lit(1).alias("size"))
+    single = windows.join(earliest, "name").where(later).select("doc_id", "text_id", F.array("at").alias("first"), F.lit(1).alias("size"))
 
     removed = judged.where("doc_id > owner").select("doc_id", "text_id", "first", "size").unionByName(single)
     removed = removed.groupBy("doc_id", "text_id").agg(F.collect_list(part).alias("parts"))

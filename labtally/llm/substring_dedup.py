@@ -3,13 +3,13 @@
 Texts are UTF-8 bytes, and a string counts as repeated if it also starts
 anywhere else, in the same text or another.  As in ``passage_dedup``, windows
 are not named one by one at first: each takes an anchor, the smallest of the
-compressed names that depend on nothing outside the window, and neighbouring
-windows with a common anchor form a stretch.  An anchor that occurs once rules
-out all its windows; stretches that occur twice are repeated whole; only where
-different stretches share an anchor are their windows compared one by one.
+names that some places get from the bytes there, and neighbouring windows with
+the same anchor, about as far from their start, form a stretch.  A stretch whose
+common core occurs once rules out all its windows; stretches that occur twice are
+repeated whole; only where different stretches share a core are their windows
+compared one by one.
 
-Words with the white space after them are the letters of this compression, so
-it stays cheap on long texts.  Null texts are empty.  Rows without a doc_id, and
+Null texts are empty.  Rows without a doc_id, and
 rows that share one, are texts like any others.
 """
 
@@ -21,16 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
-from labtally.llm.hashing import batches, mixed, multipliers
-from labtally.llm.passage_dedup import Positions, stretches, window_lists
+from labtally.llm.hashing import mixed, multipliers
+from labtally.llm.passage_dedup import Positions, stretch_column, stretches, window_lists
 from labtally.session import checkpoint_dir
 
 WINDOW_BYTES = 400
+CELL_BYTES = 100
 LETTERS = mixed(multipliers(256, 41))
 NAME_BYTES = 16
 CHOICE = np.uint32(2654435761)  # an odd number near 2^32 over the golden ratio, which spreads the bytes over the high bits
 BATCH = 1 << 18
-STRETCHES = pa.list_(pa.struct([("key", pa.int64()), ("stretch", pa.int64()), ("first", pa.int32()), ("size", pa.int32())]))
+
+
+def text_stretches(texts: list[str | None]) -> tuple[np.ndarray, ...]:
+    return byte_stretches([(t or "").encode() for t in texts])
 
 
 def byte_stretches(raw: list[bytes], window: int = WINDOW_BYTES) -> tuple[np.ndarray, ...]:
@@ -44,21 +48,7 @@ def byte_stretches(raw: list[bytes], window: int = WINDOW_BYTES) -> tuple[np.nda
     at = np.flatnonzero((four * CHOICE) >> np.uint32(28) == 0)
     ends = np.cumsum(sizes)
     at = at[at + NAME_BYTES <= ends[np.searchsorted(ends, at, "right")]]
-    return stretches(places.part(at, at + NAME_BYTES), at, at + NAME_BYTES - 1, places, sizes, window)
-
-
-def stretch_column(text: Column) -> Column:
-    @arrow_udf("array<struct<key:bigint,stretch:bigint,first:int,size:int>>")
-    def find(texts: pa.Array) -> pa.Array:
-        out = [pa.array([], STRETCHES)]
-        for batch in batches(texts.to_pylist(), BATCH):
-            key, whole, first, size, text_of = byte_stretches([(t or "").encode() for t in batch])
-            offsets = np.concatenate([[0], np.cumsum(np.bincount(text_of, minlength=len(batch)))]).astype(np.int32)
-            columns = [pa.array(key.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(first, pa.int32()), pa.array(size, pa.int32())]
-            out.append(pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(columns, ["key", "stretch", "first", "size"])))
-        return pa.concat_arrays(out)
-
-    return find(text)
+    return stretches(places.part(at, at + NAME_BYTES), at, at + NAME_BYTES - 1, places, sizes, window, CELL_BYTES)
 
 
 def window_column(text: Column, ranges: Column) -> Column:
@@ -87,7 +77,7 @@ def kept_column(text: Column, ranges: Column) -> Column:
         for text, parts in zip(texts.to_pylist(), removed.to_pylist()):
             raw = (text or "").encode()
             left, position, spans = [], 0, 0
-            for first, size in sorted((p["first"], p["size"]) for p in parts or []):
+            for first, size in sorted((first, p["size"]) for p in parts or [] for first in p["first"]):
                 spans += first > position or not spans
                 left.append(raw[position:first])
                 position = max(position, first + size + WINDOW_BYTES - 1)
@@ -104,22 +94,25 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans) of every row."""
     checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    found = texts.select("row", F.explode(stretch_column(F.col("text"))).alias("s")).select("row", "s.*")
+    found = texts.select("row", F.explode(stretch_column(F.col("text"), text_stretches, BATCH)).alias("s")).select("row", "s.*")
 
-    shared = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    n_places = F.sum(F.size("first")).alias("n")
+    shared = found.groupBy("key").agg(n_places).where("n > 1").select("key")
     candidates = found.join(shared, "key").checkpoint()
-    classes = candidates.groupBy("stretch").agg(F.count("*").alias("n"), F.min("key").alias("anchor"))
-    mixed_keys = classes.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select(F.col("anchor").alias("key"), F.lit(True).alias("mixed"))
+    classes = candidates.groupBy("stretch").agg(n_places, F.min("key").alias("core"))
+    mixed_keys = classes.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select(F.col("core").alias("key"), F.lit(True).alias("mixed"))
     judged = candidates.join(classes.select("stretch", "n"), "stretch").join(mixed_keys, "key", "left").checkpoint()
 
     # One text of every kind of stretch shows its windows to the other kinds.
-    shown = judged.where("mixed").groupBy("stretch").agg(F.min(F.struct("row", "first", "size")).alias("s")).select("s.*")
     part = F.struct("first", "size")
+    shown = judged.where("mixed").groupBy("stretch").agg(F.min(F.struct("row", F.get("first", F.lit(0)).alias("first"), "size")).alias("s")).select("s.*")
     unsure = shown.groupBy("row").agg(F.collect_list(part).alias("parts"))
     looked_at = texts.join(unsure.hint("shuffle_hash"), "row", "left")
-    windows = looked_at.select("row", F.explode(window_column(F.col("text"), F.col("parts"))).alias("w")).select("row", "w.*").distinct()
-    again = windows.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    single = windows.join(again, "name").select("row", F.col("at").alias("first"), F.lit(1).alias("size"))
+    windows = looked_at.select("row", F.explode(window_column(F.col("text"), F.col("parts"))).alias("w")).select("row", "w.*")
+    # Rows that are equal in full show the same place twice, which is no repetition.
+    place = F.struct("row", "at")
+    again = windows.groupBy("name").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("name")
+    single = windows.join(again, "name").select("row", F.array("at").alias("first"), F.lit(1).alias("size"))
 
     whole = judged.where("n > 1").select("row", "first", "size")
     removed = whole.unionByName(single).groupBy("row").agg(F.collect_list(part).alias("parts"))

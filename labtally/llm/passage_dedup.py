@@ -237,9 +237,9 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     shared = found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
     candidates = found.join(shared, "key").checkpoint()
-    owners = candidates.groupBy("stretch").agg(F.min("doc_id").alias("owner"), F.min("key").alias("anchor"))
-    mixed_keys = owners.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(F.col("anchor").alias("key"), F.lit(True).alias("mixed"))
-    judged = candidates.join(owners.select("stretch", "owner"), "stretch").join(mixed_keys, "key", "left").checkpoint()
+    owners = candidates.groupBy("stretch").agg(F.min("doc_id").alias("owner"), F.min("key").alias("core"))
+    kinds = owners.groupBy("core").agg((F.count("*") > 1).alias("mixed"))
+    judged = candidates.join(owners.join(kinds, "core").select("stretch", "owner", "mixed").checkpoint(), "stretch")
 
     # Texts meet both lists below in one plan, so Spark shuffles them once.
     unsure = judged.where("doc_id = owner and mixed").select("doc_id", "text_id", F.get("first", F.lit(0)).alias("first"), "size")

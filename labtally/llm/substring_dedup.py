@@ -9,8 +9,8 @@ common core occurs once rules out all its windows; stretches that occur twice ar
 repeated whole; only where different stretches share a core are their windows
 compared one by one.
 
-Null texts are empty.  Rows without a doc_id, and
-rows that share one, are texts like any others.
+Null texts are empty.  Rows without a doc_id, and rows that share one, are texts
+like any others.
 """
 
 from __future__ import annotations
@@ -100,8 +100,8 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     shared = found.groupBy("key").agg(n_places).where("n > 1").select("key")
     candidates = found.join(shared, "key").checkpoint()
     classes = candidates.groupBy("stretch").agg(n_places, F.min("key").alias("core"))
-    mixed_keys = classes.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select(F.col("core").alias("key"), F.lit(True).alias("mixed"))
-    judged = candidates.join(classes.select("stretch", "n"), "stretch").join(mixed_keys, "key", "left").checkpoint()
+    kinds = classes.groupBy("core").agg((F.count("*") > 1).alias("mixed"))
+    judged = candidates.join(classes.join(kinds, "core").select("stretch", "n", "mixed").checkpoint(), "stretch")
 
     # One text of every kind of stretch shows its windows to the other kinds.
     part = F.struct("first", "size")

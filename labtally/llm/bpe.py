@@ -38,6 +38,7 @@ WINDOW_BYTES = 4096
 BATCH_CHARS = 1 << 19
 CACHED_PIECES = 450_000
 LONGEST_CACHED = 48
+FEW_PIECES = 64  # up to so many new pre-tokens are merged one by one, which costs less than starting the bulk steps
 SHIFT = 20
 NO_RANK = 1 << 62
 
@@ -189,6 +190,10 @@ class Vocabulary:
         ends = 4 * np.cumsum(np.bincount(words, minlength=len(raw)))
         return [packed[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
+    def merge_one(self, piece: str) -> bytes:
+        """Packed ids of one pre-token."""
+        return np.array(self.merge(piece.encode()), np.int32).tobytes()
+
     def sizes(self, lists: list[list[str]]) -> list[np.ndarray]:
         """Number of tokens of every pre-token."""
         return self.pack(lists, lambda parts: np.fromiter(map(len, parts), np.int64) // 4)
@@ -201,9 +206,9 @@ class Vocabulary:
             self.known, new = {}, used
         rare = [p for p in new if len(p) > LONGEST_CACHED]
         if short := list(new.difference(rare)):
-            self.known.update(zip(short, self.merge_many(short)))
+            self.known.update(zip(short, self.merge_many(short) if len(short) > FEW_PIECES else map(self.merge_one, short)))
         for piece in rare:
-            self.known[piece] = np.array(self.merge(piece.encode()), np.int32).tobytes()
+            self.known[piece] = self.merge_one(piece)
         packed = [finish(map(self.known.__getitem__, pieces)) for pieces in lists]
         for piece in rare:
             del self.known[piece]

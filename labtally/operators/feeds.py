@@ -86,8 +86,8 @@ def first_failure(checks: list[Check]) -> Column:
     return chain.otherwise(kept) if chain is not None else kept
 
 
-def _window_check(month: Column, as_of: dt.date | None) -> list[Check]:
-    if as_of is None:
+def _window_check(month: Column, as_of: dt.date, windowed: bool) -> list[Check]:
+    if not windowed:
         return []
     return [Check("window", ~D.in_window(month, as_of))]
 
@@ -117,7 +117,7 @@ def _with_result(df: DataFrame, raw_result: str) -> DataFrame:
     return X.with_parsed_result(df, raw_result)
 
 
-def _classify_by_range_table(df: DataFrame, range_bands: DataFrame, lab_id: str) -> DataFrame:
+def classify_by_range_table(df: DataFrame, range_bands: DataFrame, lab_id: str) -> DataFrame:
     """Attach the test's band array (broadcast left join) and classify."""
     bands = bands_by_test(range_bands, lab_id)
     joined = df.join(bands, df["test_code"] == bands["test"], "left").drop("test")
@@ -131,7 +131,7 @@ def _link_lookup(df: DataFrame, practice_links: DataFrame, lab_id: str, code_col
     return df.join(links, df[code_col] == links["code"], "left").drop("code")
 
 
-def letter_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date | None) -> DataFrame:
+def letter_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date, windowed: bool = True) -> DataFrame:
     """lab_d workbook rows: letter flags, branch practice codes, three dates."""
     df = _link_lookup(raw, tables.practice_links, "lab_d", "requesting_organisation_code")
     df = _with_result(df, "test_result")
@@ -156,14 +156,14 @@ def letter_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date | None) -> D
         Check("age", F.col("age").isNull(), reject=True),
         Check("under_age", F.col("age") < ADULT_AGE),
         Check("date", F.col("month").isNull(), reject=True),
-        *_window_check(F.col("month"), as_of),
+        *_window_check(F.col("month"), as_of, windowed),
         Check("practice", X.is_blank("practice_id"), reject=True),
         Check("no_test", X.is_blank("test_code")),
     ]
     return _finish(df, "lab_d", checks)
 
 
-def flag_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date | None) -> DataFrame:
+def flag_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date, windowed: bool = True) -> DataFrame:
     """lab_a CSV rows: worded flags; the test name is the test code."""
     df = _with_result(raw, "test_result_value").withColumns(
         {
@@ -183,14 +183,14 @@ def flag_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date | None) -> Dat
         Check("age", F.col("age").isNull(), reject=True),
         Check("under_age", F.col("age") < ADULT_AGE),
         Check("date", F.col("month").isNull(), reject=True),
-        *_window_check(F.col("month"), as_of),
+        *_window_check(F.col("month"), as_of, windowed),
         Check("practice", X.is_blank("practice_id"), reject=True),
         Check("flag", F.col("result_category").isNull()),
     ]
     return _finish(df, "lab_a", checks)
 
 
-def coded_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date | None) -> DataFrame:
+def coded_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date, windowed: bool = True) -> DataFrame:
     """lab_b zipped CSV rows (first archive member): month of birth, range table."""
     day = D.timestamp_date("test_order_date", "yyyy-MM-dd HH:mm:ss")
     birth = D.month_year_birth("patient_dob")
@@ -205,20 +205,20 @@ def coded_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date | None) -> Da
             "sex": F.col("patient_gender"),
         }
     )
-    df = _classify_by_range_table(df, tables.range_bands, "lab_b")
+    df = classify_by_range_table(df, tables.range_bands, "lab_b")
     checks = [
         Check("blank", X.is_blank("test_order_date") | X.is_blank("patient_dob")),
         Check("specialty", ~keeps(F.col("specialty_code").isin("600", "180"))),
         Check("date", F.col("_day").isNull(), reject=True),
         Check("birth", F.col("_birth").isNull(), reject=True),
         Check("under_age", F.col("age") < ADULT_AGE),
-        *_window_check(F.col("month"), as_of),
+        *_window_check(F.col("month"), as_of, windowed),
         Check("practice", X.is_blank("practice_id"), reject=True),
     ]
     return _finish(df, "lab_b", checks)
 
 
-def inline_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date | None) -> DataFrame:
+def inline_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date, windowed: bool = True) -> DataFrame:
     """lab_c zipped CSV rows (every member): a ``low{high`` range on each row."""
     df = _with_result(raw, "analyte_result_measurement").withColumns(
         {
@@ -246,7 +246,7 @@ def inline_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date | None) -> D
         Check("age", F.col("age").isNull(), reject=True),
         Check("under_age", F.col("age") < ADULT_AGE),
         Check("date", F.col("month").isNull(), reject=True),
-        *_window_check(F.col("month"), as_of),
+        *_window_check(F.col("month"), as_of, windowed),
         Check("practice", X.is_blank("practice_id"), reject=True),
     ]
     return _finish(df, "lab_c", checks)
@@ -259,14 +259,14 @@ LOCAL_DATE_FORMATS = ("dd/MM/yy", "dd/MM/yyyy", "d MMM yyyy", "d MMM yy")
 def local_feed_rows(
     raw: DataFrame,
     tables: Tables,
-    as_of: dt.date | None,
+    as_of: dt.date,
+    windowed: bool = True,
     recodes: dict[str, str] = LOCAL_TEST_RECODES,
 ) -> DataFrame:
     """lab_e headerless workbook rows: local practice codes, renamed tests."""
-    ref_day = as_of or DEFAULT_AS_OF
     df = _link_lookup(raw, tables.practice_links, "lab_e", "source")
-    birth = D.past_date("dob", LOCAL_DATE_FORMATS, ref_day)
-    collected = D.past_date("date_collected", LOCAL_DATE_FORMATS, ref_day)
+    birth = D.past_date("dob", LOCAL_DATE_FORMATS, as_of)
+    collected = D.past_date("date_collected", LOCAL_DATE_FORMATS, as_of)
     df = _with_result(df, "result").withColumns(
         {
             "_birth": birth,
@@ -277,7 +277,7 @@ def local_feed_rows(
             "test_code": X.recode("test_code", recodes),
         }
     )
-    df = _classify_by_range_table(df, tables.range_bands, "lab_e")
+    df = classify_by_range_table(df, tables.range_bands, "lab_e")
     checks = [
         Check("blank", X.is_blank("dob") | X.is_blank("date_collected")),
         Check("category", ~keeps(F.col("patient_category").isin("GP", "ZE"))),
@@ -285,7 +285,7 @@ def local_feed_rows(
         Check("birth", F.col("_birth").isNull(), reject=True),
         Check("date", F.col("_day").isNull(), reject=True),
         Check("under_age", F.col("age") < ADULT_AGE),
-        *_window_check(F.col("month"), as_of),
+        *_window_check(F.col("month"), as_of, windowed),
     ]
     return _finish(df, "lab_e", checks)
 
@@ -297,7 +297,7 @@ class FeedJob:
     lab_id: str
     table: str
     required_columns: tuple[str, ...]
-    rows: Callable[[DataFrame, Tables, dt.date | None], DataFrame]
+    rows: Callable[[DataFrame, Tables, dt.date, bool], DataFrame]
     lookups: tuple[str, ...] = ()
 
 
@@ -384,20 +384,23 @@ RESULT_COLUMN = {
 
 
 def feed_rows(
-    tables: Tables, lab_id: str, as_of: dt.date | str | None = DEFAULT_AS_OF
+    tables: Tables, lab_id: str, as_of: dt.date | str = DEFAULT_AS_OF, windowed: bool = True
 ) -> DataFrame:
-    """Normalised rows of one lab's feed (all outcomes)."""
+    """Normalised rows of one lab's feed (all outcomes).
+
+    Without ``windowed``, months outside the retention window stay.
+    """
     job = FEED_JOBS[lab_id]
-    day = None if as_of is None else D.as_date(as_of)
-    return job.rows(tables.get(job.table), tables, day)
+    return job.rows(tables.get(job.table), tables, D.as_date(as_of), windowed)
 
 
 def all_feed_rows(
     tables: Tables,
-    as_of: dt.date | str | None = DEFAULT_AS_OF,
+    as_of: dt.date | str = DEFAULT_AS_OF,
     lab_ids: tuple[str, ...] = LAB_IDS,
+    windowed: bool = True,
 ) -> DataFrame:
-    return reduce(DataFrame.unionByName, [feed_rows(tables, lab, as_of) for lab in lab_ids])
+    return reduce(DataFrame.unionByName, [feed_rows(tables, lab, as_of, windowed) for lab in lab_ids])
 
 
 def kept(rows: DataFrame) -> DataFrame:
@@ -409,6 +412,11 @@ def facts_of(rows: DataFrame) -> DataFrame:
     return kept(rows).select(*FACT_COLUMNS)
 
 
+def traced_facts(rows: DataFrame) -> DataFrame:
+    """Facts with the delivered file they came from, as the history stores them."""
+    return kept(rows).select(*FACT_COLUMNS, "source_file")
+
+
 def ingest_feed(tables: Tables, lab_id: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Classified facts of one lab."""
     return facts_of(feed_rows(tables, lab_id, as_of))

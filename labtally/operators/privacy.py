@@ -1,13 +1,14 @@
 """Shareable extracts: pseudonymised rows and fixed-size samples.
 
 Both are driven by a seeded hash of each row's identity (file and line),
-never by the row's position in a partition, so the output does not change
-when the data is split differently.
+never by the row's position in a partition, so a retried task repeats its
+draws.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def deidentify_letter_rows(
     letter_feed: DataFrame,
     practices: DataFrame,
     reference_day: dt.date,
-    seed: int = 23,
+    seed: int | None = None,
 ) -> DataFrame:
     """A shareable copy of lab_d workbook rows.
 
@@ -50,7 +51,12 @@ def deidentify_letter_rows(
     kept in the feed's own text layout; the stated age and the practice
     are drawn from fixed lists (practices from the practice lookup, with
     a neutral name).  Test codes, results, units and flags are kept.
+
+    File, line and arrival time are left out and rows are shuffled.  Draws use
+    a secret seed of their own in every run, so that nobody who holds the
+    original rows can repeat them; give ``seed`` only to test.
     """
+    seed = secrets.randbits(62) if seed is None else seed
     pool = practices.filter(F.col("setting") == 4).select(F.col("code").alias("_practice"))
     # The pool is a slice of the practice lookup, so numbering it in one window is bounded.
     pool = pool.withColumn("_slot", F.row_number().over(Window.orderBy("_practice")) - 1)
@@ -67,6 +73,7 @@ def deidentify_letter_rows(
             "date_specimen_received": day_text,
             "age_on_request": F.element_at(ages, (age_draw % len(SAMPLE_AGES) + 1).cast("int")),
             "sex": F.lit(PLACEHOLDER_SEX),
+            "_order": row_draw(seed + 3, "source_file", "line_no"),
             "_slot": (F.xxhash64(F.lit(seed + 1), F.col("source_file"), F.col("line_no")) % max(size, 1) + max(size, 1)) % max(size, 1),
         }
     )
@@ -76,4 +83,4 @@ def deidentify_letter_rows(
             "requesting_organisation_code": F.col("_practice"),
             "requesting_organisation_desc": F.concat(F.lit("Practice "), F.col("_slot").cast("string")),
         }
-    ).select(*letter_feed.columns)
+    ).repartition("_order").sortWithinPartitions("_order").drop("_order", "_slot", "_practice", "source_file", "line_no", "file_modified")

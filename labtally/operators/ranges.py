@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labtally.functions.text import NUMBER
+from labtally.operators import feeds
 
 BAND_COLUMNS = ["test", "min_adult_age", "max_adult_age", "low_f", "low_m", "high_f", "high_m"]
 # A missing valid-from date counts as this day when picking the latest version.
@@ -248,3 +249,15 @@ def overlapping_range_bands(range_bands: DataFrame) -> DataFrame:
         F.greatest("a_lo", "b_lo").alias("overlap_from"),
         (F.least("a_hi", "b_hi") - 1).alias("overlap_to"),
     ).filter(F.col("overlap_from") <= F.col("overlap_to"))
+
+
+def range_change_impact(kept_rows: DataFrame, new_ranges: DataFrame, lab_id: str) -> DataFrame:
+    """Results per test, present category and category under ``new_ranges``, unchanged ones included.
+
+    Bands of a test apply in order of their ages.  Tests without new bands get "no range".
+    """
+    by_age = Window.partitionBy("test").orderBy("min_adult_age", "max_adult_age")
+    bands = new_ranges.withColumns({"lab_id": F.lit(lab_id), "band_order": F.row_number().over(by_age)})
+    old = kept_rows.withColumnRenamed("result_category", "old_category").drop("band_order")
+    new = feeds.classify_by_range_table(old, bands, lab_id).withColumnRenamed("result_category", "new_category")
+    return new.groupBy("test_code", "old_category", "new_category").agg(F.count(F.lit(1)).alias("results"))

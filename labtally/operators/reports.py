@@ -289,6 +289,39 @@ def seasonal_test_profile(release: DataFrame) -> DataFrame:
     )
 
 
+def practice_change_points(rates: DataFrame, shortest_part: int = 6) -> DataFrame:
+    """Per practice and test: the split of its months into two parts that lie closest to their own means.
+
+    Both parts have at least ``shortest_part`` months with a rate.  Sums of squares
+    come from running sums, so splits closer than rounding (a billionth of the
+    squared rates) are tied and the earliest wins.
+    """
+    rate, series = F.col("rate_per_1000"), Window.partitionBy("practice_id", "test_code")
+    earlier = series.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    splits = _rated(rates).select(
+        "practice_id",
+        "test_code",
+        F.col("month").alias("change_month"),
+        F.count(rate).over(earlier).cast("int").alias("months_before"),
+        (F.count(rate).over(series) - F.count(rate).over(earlier)).cast("int").alias("months_after"),
+        (F.sum(rate).over(earlier)).alias("_before"),
+        (F.sum(rate).over(series)).alias("_all"),
+        F.sum(rate * rate).over(series).alias("_squares"),
+    )
+    splits = splits.where((F.col("months_before") >= shortest_part) & (F.col("months_after") >= shortest_part))
+    splits = splits.withColumns(
+        {
+            "mean_before": F.col("_before") / F.col("months_before"),
+            "mean_after": (F.col("_all") - F.col("_before")) / F.col("months_after"),
+        }
+    )
+    explained = F.col("months_before") * F.col("mean_before") ** 2 + F.col("months_after") * F.col("mean_after") ** 2
+    splits = splits.withColumn("_spread", F.col("_squares") - explained)
+    tied = splits.withColumn("_least", F.min("_spread").over(series)).where("_spread - _least <= 1e-9 * _squares")
+    found = F.struct("change_month", "months_before", "months_after", "mean_before", "mean_after")
+    return tied.groupBy("practice_id", "test_code").agg(F.min(found).alias("s")).select("practice_id", "test_code", "s.*")
+
+
 def practice_rank_within_ccg(rates: DataFrame) -> DataFrame:
     group = Window.partitionBy("ccg_id", "test_code", "month")
     ranked = _rated(rates).select(
@@ -451,14 +484,12 @@ def file_main_months(kept_rows: DataFrame) -> DataFrame:
 
 
 def late_arrival_profile(kept_rows: DataFrame) -> DataFrame:
-    # One row per delivered file: broadcast it rather than shuffle facts by
-    # file, since one file may hold a large share of all rows.
-    files = file_main_months(kept_rows).select("lab_id", "source_file", "main_month")
-    joined = kept_rows.select("lab_id", "source_file", "month").join(
-        files, ["lab_id", "source_file"]
-    )
-    lag = (_month_index("main_month") - _month_index("month")).cast("int")
-    return joined.groupBy("lab_id", lag.alias("lag")).agg(_count().cast("long").alias("results"))
+    """Results per lab and lag, from one count per file and month; results without a file have no lag."""
+    counts = kept_rows.where("source_file is not null").groupBy("lab_id", "source_file", "month").agg(_count().alias("_n"))
+    most_first = Window.partitionBy("lab_id", "source_file").orderBy(F.desc("_n"), "month")
+    counts = counts.withColumn("_main", F.first("month").over(most_first))
+    lag = (_month_index("_main") - _month_index("month")).cast("int")
+    return counts.groupBy("lab_id", lag.alias("lag")).agg(F.sum("_n").alias("results"))
 
 
 def ingest_audit(rows: DataFrame) -> DataFrame:
@@ -502,21 +533,12 @@ def ingest_audit(rows: DataFrame) -> DataFrame:
 
 
 def rejection_summary(rows: DataFrame) -> DataFrame:
-    read = rows.groupBy("lab_id", "source_file").agg(_count().cast("long").alias("read"))
-    rejected = (
-        rows.filter(F.col("outcome") == "rejected")
-        .groupBy("lab_id", "source_file", "reason")
-        .agg(_count().cast("long").alias("rejected"))
-    )
-    joined = rejected.join(read, ["lab_id", "source_file"])
-    return joined.select(
-        "lab_id",
-        "source_file",
-        "reason",
-        "rejected",
-        "read",
-        (F.col("rejected") / F.col("read")).cast("double").alias("share"),
-    )
+    """Rejected rows per file and reason, from one count per file and reason; other rows count under no reason."""
+    reason = F.when(F.col("outcome") == "rejected", F.col("reason"))
+    counts = rows.where("source_file is not null").groupBy("lab_id", "source_file", reason.alias("reason")).agg(_count().alias("rejected"))
+    counts = counts.withColumn("read", F.sum("rejected").over(Window.partitionBy("lab_id", "source_file")))
+    share = (F.col("rejected") / F.col("read")).alias("share")
+    return counts.where("reason is not null").select("lab_id", "source_file", "reason", "rejected", "read", share)
 
 
 # --- over raw feeds -----------------------------------------------------------
@@ -526,6 +548,12 @@ def _content_columns(feed: DataFrame, exclude: tuple[str, ...]) -> list[str]:
     return [c for c in feed.columns if c not in exclude]
 
 
+def _row_hashes(columns: list[str]) -> list[Column]:
+    """Two independent 64-bit hashes of a row's texts; null differs from every text."""
+    content = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")) for c in columns]
+    return [F.xxhash64(*content).alias("_h1"), F.xxhash64(F.lit("second"), *content).alias("_h2")]
+
+
 def file_fingerprints(feed: DataFrame, lab_id: str) -> DataFrame:
     """Order-free fingerprint of each file's rows (without its name and arrival time).
 
@@ -534,12 +562,7 @@ def file_fingerprints(feed: DataFrame, lab_id: str) -> DataFrame:
     fingerprints hold the same multiset of rows.
     """
     cols = _content_columns(feed, ("source_file", "file_modified"))
-    content = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")) for c in cols]
-    hashed = feed.select(
-        "source_file",
-        F.xxhash64(*content).alias("_h1"),
-        F.xxhash64(F.lit("second"), *content).alias("_h2"),
-    )
+    hashed = feed.select("source_file", *_row_hashes(cols))
     sums = []
     for h in ("_h1", "_h2"):
         sums.append(F.sum(F.col(h).bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"{h}_lo"))
@@ -570,7 +593,8 @@ def repeated_result_lines(feeds_by_table: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, feed in feeds_by_table.items():
         cols = _content_columns(feed, ("line_no",))
-        copies = feed.groupBy(*cols).agg(_count().alias("_copies"))
+        hashed = feed.select("source_file", *_row_hashes(cols))
+        copies = hashed.groupBy("source_file", "_h1", "_h2").agg(_count().alias("_copies"))
         per_file = copies.groupBy("source_file").agg(
             F.sum("_copies").cast("long").alias("lines"), _count().cast("long").alias("_distinct")
         )

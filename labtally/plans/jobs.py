@@ -29,6 +29,10 @@ def _facts(t: Tables, as_of: AsOf) -> DataFrame:
     return feeds.all_lab_facts(t, as_of)
 
 
+def _traced_facts(t: Tables, as_of: AsOf) -> DataFrame:
+    return feeds.traced_facts(feeds.all_feed_rows(t, as_of))
+
+
 def release_of(t: Tables, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     return release.publish(
         _facts(t, as_of),
@@ -163,6 +167,11 @@ def rolling_12_month_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rolling_12_month_rates(_rates(spark, data_dir))
 
 
+def practice_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each practice's rate of ordering a test shifted most, and between which levels."""
+    return reports.practice_change_points(_rates(spark, data_dir))
+
+
 def practice_rank_within_ccg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rank of practices by rate within their commissioning group each month."""
     return reports.practice_rank_within_ccg(_rates(spark, data_dir))
@@ -267,10 +276,8 @@ def unmapped_test_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Arrival cut-offs used when a query is run without its own.
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1)
 DEFAULT_EARLIER_CUTOFF = dt.datetime(2024, 7, 1)
-# Appending after this cut-off: future-dated results make the latest stored
-# month of an earlier cut-off a month that few results reach, so any real
-# batch would read as a double load there.
-DEFAULT_APPEND_CUTOFF = dt.datetime(2026, 2, 1)
+# Files that arrive after this moment are the batch to append.
+DEFAULT_APPEND_CUTOFF = dt.datetime(2025, 12, 31)
 
 
 def release_changes_between_cutoffs(
@@ -399,12 +406,12 @@ def check_month_domain(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT
 
 
 def check_double_load(
-    spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, cutoff=DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, cutoff=DEFAULT_APPEND_CUTOFF
 ) -> DataFrame:
     """Per lab: would the batch after the cut-off load its latest stored month again."""
     t = tables(spark, data_dir)
-    old = _facts(history.feeds_arrived(t, until=cutoff), as_of)
-    new = _facts(history.feeds_arrived(t, after=cutoff), as_of)
+    old = _traced_facts(history.feeds_arrived(t, until=cutoff), as_of)
+    new = _traced_facts(history.feeds_arrived(t, after=cutoff), as_of)
     return quality.double_load_report(old, new)
 
 
@@ -436,6 +443,12 @@ def overlapping_range_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.overlapping_range_bands(tables(spark, data_dir).range_bands)
 
 
+def range_change_impact(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """lab_b results by category under its present ranges and under those built from versioned ranges."""
+    new_ranges = build_ranges_from_versions(spark, data_dir)
+    return ranges.range_change_impact(feeds.kept(feeds.feed_rows(tables(spark, data_dir), "lab_b", as_of)), new_ranges, "lab_b")
+
+
 def refresh_test_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The displayed code sheet, after checking codes and names are unique."""
     codes = tables(spark, data_dir).test_codes
@@ -495,15 +508,15 @@ def append_and_republish(
     """
     t = tables(spark, data_dir)
     history_dir = history_dir or _scratch_dir(spark, "history")
-    stored = _facts(history.feeds_arrived(t, until=cutoff), as_of)
+    stored = _traced_facts(history.feeds_arrived(t, until=cutoff), as_of)
     history.append_batch(history_dir, stored, "initial", as_of)
-    batch = _facts(history.feeds_arrived(t, after=cutoff), as_of)
+    batch = _traced_facts(history.feeds_arrived(t, after=cutoff), as_of)
     history.append_batch(
         history_dir, batch, f"after-{cutoff:%Y%m%d%H%M%S}", as_of,
         history=history.read_history(spark, history_dir),
     )
     return release.publish(
-        history.read_history(spark, history_dir).select(*feeds.FACT_COLUMNS),
+        history.retained_facts(spark, history_dir, as_of),
         dims.alias_dimension(t.test_codes),
         dims.build_practice_months(t.practices, t.list_sizes),
     )
@@ -524,10 +537,10 @@ def reimport_lab(
     t = tables(spark, data_dir)
     if history_dir is None:
         history_dir = _scratch_dir(spark, "history")
-        history.write_batch(_facts(t, as_of), history_dir, "initial")
-    history.replace_lab(history_dir, feeds.ingest_feed(t, lab_id, as_of), lab_id, "reload")
+        history.write_batch(_traced_facts(t, as_of), history_dir, "initial")
+    history.replace_lab(history_dir, feeds.traced_facts(feeds.feed_rows(t, lab_id, as_of)), lab_id, "reload")
     return release.publish(
-        history.read_history(spark, history_dir).select(*feeds.FACT_COLUMNS),
+        history.retained_facts(spark, history_dir, as_of),
         dims.alias_dimension(t.test_codes),
         dims.build_practice_months(t.practices, t.list_sizes),
     )

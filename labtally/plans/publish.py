@@ -12,7 +12,9 @@ folder of delivered tables and writes:
 * ``batch_id=…/bands/``  band tables built from versioned ranges and from sheets.
 
 Every check runs before anything is written.  A re-run with the same
-``batch_id`` replaces that batch's output and nothing else.
+``batch_id`` replaces that batch's output and nothing else.  A run takes only
+files that no earlier batch holds facts of, and releases the months that its
+retention window covers.
 """
 
 from __future__ import annotations
@@ -61,7 +63,9 @@ def publish(
     rows = feeds.all_feed_rows(t, day)
     history_dir = join("history")
     stored = history.read_history_if_any(spark, history_dir)
-    history.append_batch(history_dir, feeds.facts_of(rows), batch_id, day, history=stored)
+    if stored is not None:
+        rows = history.from_new_files(rows, stored, batch_id)
+    history.append_batch(history_dir, feeds.traced_facts(rows), batch_id, day, history=stored)
     rejects = feeds.rejects_of(rows).withColumn("batch_id", F.lit(batch_id))
     rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "lab_id", "batch_id"
@@ -69,7 +73,7 @@ def publish(
 
     practice_months = dims.build_practice_months(t.practices, t.list_sizes)
     released = release.publish(
-        history.read_history(spark, history_dir).select(*feeds.FACT_COLUMNS),
+        history.retained_facts(spark, history_dir, day),
         dims.alias_dimension(t.test_codes),
         practice_months,
     )

@@ -691,13 +691,14 @@ FROM {RANGE_LAB_ROWS}
 WHERE status = 'kept' AND value IS NOT NULL AND band_order IS NOT NULL
 GROUP BY ALL"""
 
-CHECK_DOUBLE_LOAD = f"""WITH f AS (SELECT lab_id, month, file_modified FROM {KEPT_ROWS}),
-h AS (SELECT * FROM f WHERE file_modified <= TIMESTAMP '2025-07-01 00:00:00'),
-b AS (SELECT * FROM f WHERE file_modified > TIMESTAMP '2025-07-01 00:00:00'),
-l AS (SELECT lab_id, CAST(max(month) AS DATE) AS latest_month FROM h GROUP BY lab_id)
-SELECT l.lab_id, l.latest_month,
+CHECK_DOUBLE_LOAD = f"""WITH f AS (SELECT lab_id, source_file, month, file_modified FROM {KEPT_ROWS}),
+h AS (SELECT * FROM f WHERE file_modified <= TIMESTAMP '2025-12-31 00:00:00'),
+b AS (SELECT * FROM f WHERE file_modified > TIMESTAMP '2025-12-31 00:00:00'),
+c AS (SELECT lab_id, source_file, month, count(*) AS n FROM h GROUP BY ALL),
+m AS (SELECT lab_id, source_file, arg_max(month, n * 100000 - date_diff('day', DATE '1900-01-01', CAST(month AS DATE))) AS month FROM c GROUP BY ALL),
+l AS (SELECT lab_id, CAST(max(month) AS DATE) AS latest_month FROM m GROUP BY lab_id),
+t AS (SELECT l.lab_id, l.latest_month,
   (SELECT count(*) FROM h WHERE h.lab_id = l.lab_id AND h.month = l.latest_month) AS old,
-  (SELECT count(*) FROM b WHERE b.lab_id = l.lab_id AND b.month = l.latest_month) AS new,
-  (SELECT count(*) FROM b WHERE b.lab_id = l.lab_id AND b.month = l.latest_month)
-    >= 0.2 * (SELECT count(*) FROM h WHERE h.lab_id = l.lab_id AND h.month = l.latest_month) AS failed
-FROM l"""
+  (SELECT count(*) FROM b WHERE b.lab_id = l.lab_id AND b.month = l.latest_month) AS new
+  FROM l)
+SELECT lab_id, latest_month, old, new, new * 5 >= old AS failed FROM t"""

@@ -95,8 +95,12 @@ def test_deidentified_rows_keep_results_and_replace_identifiers(spark, tiny_dir)
         day = dt.date.fromisoformat(r.date_request_made[:10])
         assert low < day <= dt.date(2025, 12, 31)
         assert r.date_request_made == r.date_specimen_collected == r.date_specimen_received
-    original = {(r.source_file, r.line_no): r.test_result for r in raw.collect()}
-    assert all(original[(r.source_file, r.line_no)] == r.test_result for r in rows)
+    assert not {"source_file", "line_no", "file_modified"} & set(out.columns)
+    kept = ["requested_test_code", "test_performed", "test_result", "test_result_units", "test_result_range"]
+    assert out.select(kept).exceptAll(raw.select(kept)).count() == 0
+    # Another run draws anew, so holding the original rows does not help to repeat it.
+    again = jobs.deidentify_extract(spark, tiny_dir)
+    assert out.exceptAll(again).count() > 0
 
 
 def test_release_cells_are_exact_or_suppressed(spark, small_dir):
@@ -125,7 +129,7 @@ def test_required_columns_reported():
 
 
 def _facts(spark, rows):
-    return spark.createDataFrame(rows, "lab_id string, month date, test_code string, practice_id string, result_category int")
+    return spark.createDataFrame(rows, "lab_id string, month date, test_code string, practice_id string, result_category int").withColumn("source_file", F.lit("file-1"))
 
 
 def test_history_batches_replay_and_refuse_double_loads(spark):
@@ -133,7 +137,6 @@ def test_history_batches_replay_and_refuse_double_loads(spark):
     may, april = dt.date(2024, 5, 1), dt.date(2024, 4, 1)
     first = _facts(spark, [("lab_a", may, "K", "P1", 0)] * 100 + [("lab_a", april, "K", "P1", 0)] * 4)
     history.append_batch(store, first, "b1")
-    stored = history.read_history(spark, store)
     later = _facts(spark, [("lab_a", april, "K", "P1", 1)] * 7)
     history.append_batch(store, later, "b2", history=history.read_history(spark, store))
     # replaying the same batch replaces it and is not counted as a double load
@@ -146,7 +149,6 @@ def test_history_batches_replay_and_refuse_double_loads(spark):
     outside = _facts(spark, [("lab_a", dt.date(2010, 1, 1), "K", "P1", 0)])
     with pytest.raises(quality.CheckFailed):
         history.append_batch(store, outside, "b4")
-    assert stored.count() >= 0
 
 
 def test_reload_replaces_only_that_lab(spark):

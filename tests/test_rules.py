@@ -156,7 +156,7 @@ def test_window_months():
 
 
 def _facts(spark, rows):
-    return spark.createDataFrame(rows, "lab_id string, month date, test_code string, practice_id string, result_category int")
+    return spark.createDataFrame(rows, "lab_id string, month date, test_code string, practice_id string, result_category int").withColumn("source_file", F.lit("file-1"))
 
 
 def test_suppression_and_alias_merge(spark):

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from labtally.operators import history, reports
+from labtally.plans import jobs
 from labtally.sources import files
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,3 +50,37 @@ def test_range_table_is_read_by_name(spark, tmp_path):
     path.write_text("name,test,max_adult_age,min_adult_age,low_f,low_m,high_f,high_m\nIron,FE,60,18,1.5,2,9,10\n")
     row = files.read_range_table_csv(spark, str(path), "lab_b").first()
     assert (row.test, row.min_adult_age, row.max_adult_age, row.low_f, row.high_m) == ("FE", 18, 60, 1.5, 10)
+
+
+def test_only_new_files_are_taken_and_old_months_expire(spark, tmp_path):
+    folder = str(tmp_path / "history")
+    old = facts(spark, ("lab_a", "K"), ("lab_b", "NA")).withColumn("source_file", F.lit("may.csv"))
+    history.write_batch(old, folder, "may")
+    rows = old.unionByName(old.withColumn("source_file", F.lit("june.csv"))).unionByName(old.withColumn("source_file", F.lit(None).cast("string")))
+    taken = history.from_new_files(rows, history.read_history(spark, folder), "june")
+    assert {r.source_file for r in taken.collect()} == {"june.csv", None} and taken.count() == 4
+    assert history.from_new_files(rows, history.read_history(spark, folder), "may").count() == 6
+    assert history.retained_facts(spark, folder, "2029-05-31").count() == 2
+    assert history.retained_facts(spark, folder, "2029-06-30").count() == 0
+
+
+def test_change_points(spark):
+    def series(practice, rates):
+        return [(practice, "K", dt.date(2023 + i // 12, i % 12 + 1, 1), r) for i, r in enumerate(rates)]
+
+    rows = series("step", [1.0] * 7 + [None] + [5.0] * 8) + series("flat", [0.1] * 14) + series("zero", [0.0] * 12) + series("short", [1.0] * 11)
+    rates = spark.createDataFrame(rows, "practice_id string, test_code string, month date, rate_per_1000 double")
+    got = {r.practice_id: (r.change_month, r.months_before, r.months_after, round(r.mean_before, 9), round(r.mean_after, 9)) for r in reports.practice_change_points(rates).collect()}
+    assert got == {
+        "step": (dt.date(2023, 9, 1), 7, 8, 1.0, 5.0),
+        "flat": (dt.date(2023, 7, 1), 6, 8, 0.1, 0.1),
+        "zero": (dt.date(2023, 7, 1), 6, 6, 0.0, 0.0),
+    }
+
+
+def test_range_changes_add_up_to_all_results(spark, tiny_dir):
+    impact = jobs.range_change_impact(spark, tiny_dir)
+    results = jobs.ingest_coded_feed(spark, tiny_dir)
+    per_category = impact.groupBy("test_code", F.col("old_category").alias("result_category")).agg(F.sum("results").alias("n"))
+    expected = results.groupBy("test_code", "result_category").agg(F.count("*").alias("n"))
+    assert per_category.exceptAll(expected).count() == 0 and expected.exceptAll(per_category).count() == 0

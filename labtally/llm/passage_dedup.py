@@ -14,8 +14,9 @@ Neighbouring windows with the same anchor, about as far from their start, form a
 stretch, and its key is the core that all of them contain.  Windows whose core
 stands in no other document can't be repeated and are left alone.  Stretches
 equal to one of an earlier document are removed whole; where only the core is
-shared, the windows of the stretch are compared one by one.  Windows without an
-anchor are stretches of their own, so the result is exact.
+shared, the windows of the stretch are compared one by one; a text shows them
+once and loses them at every place of the stretch.  Windows without an anchor are
+stretches of their own, so the result is exact.
 
 Words are runs of characters other than ASCII white space.  Null texts have no
 words.  Rows with the same doc_id never remove each other's words, and rows
@@ -193,17 +194,22 @@ def window_lists(offsets: list[int], found: np.ndarray) -> pa.Array:
 
 
 def window_column(text: Column, ranges: Column) -> Column:
-    """Place and hash of every window that starts in ``ranges`` (first, size)."""
+    """Hash of every window of the stretches in ``ranges`` (first, size), with its place at each place of its stretch."""
 
-    @arrow_udf("array<struct<at:int,name:bigint>>")
+    @arrow_udf("array<struct<at:array<int>,name:bigint>>")
     def windows(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        found, offsets = [np.zeros((0, 2), np.int64)], [0]
+        at, n_places, names, offsets = [np.zeros(0, int)], [np.zeros(1, int)], [np.zeros(0, np.int64)], [0]
         for text, parts in zip(texts.to_pylist(), wanted.to_pylist()):
-            if parts:
-                at = np.unique(np.concatenate([np.arange(p["first"], p["first"] + p["size"]) for p in parts]))
-                found.append(np.stack([at, Positions(word_hashes([text])[0]).part(at, at + WINDOW_WORDS).view(np.int64)], 1))
-            offsets.append(offsets[-1] + (len(found[-1]) if parts else 0))
-        return window_lists(offsets, np.concatenate(found))
+            different = {p["first"][0]: p for p in parts or []}  # equal rows list the same stretches
+            if different:
+                shown = np.concatenate([first + np.arange(p["size"]) for first, p in different.items()])
+                names.append(Positions(word_hashes([text])[0]).part(shown, shown + WINDOW_WORDS).view(np.int64))
+                at += [np.add.outer(np.arange(p["size"]), p["first"]).ravel() for p in different.values()]
+                n_places += [np.full(p["size"], len(p["first"])) for p in different.values()]
+            offsets.append(offsets[-1] + sum(p["size"] for p in different.values()))
+        ends = pa.array(np.cumsum(np.concatenate(n_places)), pa.int32())
+        places = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(at), pa.int32()))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([places, pa.array(np.concatenate(names))], ["at", "name"]))
 
     return windows(text, ranges)
 
@@ -242,14 +248,14 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     judged = candidates.join(owners.join(kinds, "core").select("stretch", "owner", "mixed").checkpoint(), "stretch")
 
     # Texts meet both lists below in one plan, so Spark shuffles them once.
-    unsure = judged.where("doc_id = owner and mixed").select("doc_id", "text_id", F.get("first", F.lit(0)).alias("first"), "size")
+    unsure = judged.where("doc_id = owner and mixed").select("doc_id", "text_id", "first", "size")
     part = F.struct("first", "size")
     unsure = unsure.groupBy("doc_id", "text_id").agg(F.collect_list(part).alias("parts"))
     looked_at = texts.join(unsure.hint("shuffle_hash"), ["doc_id", "text_id"], "left")
     windows = looked_at.select("doc_id", "text_id", F.explode(window_column(F.col("text"), F.col("parts"))).alias("w")).select("doc_id", "text_id", "w.*")
     earliest = windows.groupBy("name").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
     later = F.coalesce(F.col("doc_id") > F.col("owner"), F.lit(False))  # a plain comparison would filter the texts here only
-    single = windows.join(earliest, "name").where(later).select("doc_id", "text_id", F.array("at").alias("first"), F.lit(1).alias("size"))
+    single = windows.join(earliest, "name").where(later).select("doc_id", "text_id", F.col("at").alias("first"), F.lit(1).alias("size"))
 
     removed = judged.where("doc_id > owner").select("doc_id", "text_id", "first", "size").unionByName(single)
     removed = removed.groupBy("doc_id", "text_id").agg(F.collect_list(part).alias("parts"))

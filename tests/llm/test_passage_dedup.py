@@ -50,6 +50,18 @@ def test_removed_words_equal_brute_force(spark):
         assert got == brute_force(rows), seed
 
 
+def test_windows_go_from_every_place_of_a_stretch(spark):
+    rng = random.Random(7)
+    other = lambda: [f"o{rng.randrange(10**9)}" for _ in range(60)]
+    rows = []
+    for doc in range(20):
+        passage = [f"p{doc}-{k}" for k in range(100)]
+        rows.append((doc, " ".join(passage[:60] + other())))
+        rows.append((100 + doc, " ".join(other() + passage + other() + passage + other())))
+    got = passage_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.text, r.n_words, r.n_removed) for r in got) == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert passage_dedup.drop_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

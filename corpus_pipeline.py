@@ -19,6 +19,8 @@ from labtally.llm.hashing import limit_rows_at_once
 from labtally.llm.queries import vocabulary_path
 from labtally.session import checkpoint_dir
 
+NEAR_COPY_PERCENT = 80  # documents this similar add little to a training corpus
+
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the line model scores under its threshold."""
@@ -35,7 +37,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    copies = near_duplicates.near_duplicates(docs, percent=NEAR_COPY_PERCENT).where("not kept").select("doc_id").distinct()
     return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -1,12 +1,12 @@
 """Groups of near-duplicate documents from MinHash bands and odd sketches.
 
 A document is its set of distinct five-word shingles.  Two documents are linked
-where their sets overlap by at least 85 % of their union; linked documents and
-whatever they reach form a group.
+where their sets overlap by at least a given share of their union, 85 % unless
+told otherwise; linked documents and whatever they reach form a group.
 
 1. Every text gets MinHash samples.  Bands of five samples bring similar texts
-   into common buckets; a link at the threshold is missed by all twenty bands
-   with a chance of 1 in 100,000.  The samples are also folded into an odd
+   into common buckets; there are as many as it takes to miss a link at the
+   threshold with a chance of 1 in 100,000.  The samples are also folded into an odd
    sketch: a bitmap that holds the parity of the samples falling on each bit.
 2. Texts with equal sets are one class and count once from here on.
 3. In each bucket all classes are compared with the first one only.  Most of
@@ -25,6 +25,8 @@ document.  Rows without a doc_id are linked with nothing and kept.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -37,17 +39,34 @@ from labtally.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
-BANDS, ROWS = 20, 5
+ROWS = 5
+MISSED = 1e-5
 SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
 BLOCK = 500  # classes of a bucket compared in one task, twice as many at most
 COLUMNS = 4096
-# Texts at the threshold differ in 15 of 100 samples, which flips about 28 bits;
-# 36 samples (six standard deviations more) flip 63, and 90 leaves room for chance.
-MOST_BITS = 90
 SKETCH = "struct<n:int,set_a:bigint,set_b:bigint,bands:array<bigint>,odd:array<bigint>>"
 
 
+def bands_for(percent: int) -> int:
+    """Bands that together miss a link at the threshold with a chance of ``MISSED``; 20 at 85 %, 29 at 80 %."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((percent / 100) ** ROWS))) if percent < 100 else 1
+
+
+def most_bits(percent: int) -> int:
+    """Bits in which the sketches of two texts at the threshold may differ.
+
+    At 85 %, 15 of 100 samples differ, which flips about 28 bits; 36 samples (six
+    standard deviations more) flip 63, and 27 more leave room for chance.
+    """
+    samples, differ = bands_for(percent) * ROWS, 1 - percent / 100
+    most = samples * differ + 6 * math.sqrt(samples * differ * (1 - differ))
+    return int(SKETCH_BITS / 2 * (1 - math.exp(-4 * most / SKETCH_BITS))) + 27
+
+
+MOST_BITS = most_bits(SIMILAR_PERCENT)
+
+
 def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, one after the other, and their numbers."""
     words, n_words = word_hashes(texts, lower=True)
@@ -63,19 +82,20 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets) if sets else np.zeros(0, np.uint64), np.array([len(s) for s in sets], int)
 
 
-def sketches(texts: list[str | None]) -> list[np.ndarray]:
+def sketches(texts: list[str | None], percent: int = SIMILAR_PERCENT) -> list[np.ndarray]:
     """Size, two-part name of the set, band keys and odd sketch of each text."""
+    n_bands = bands_for(percent)
     hashes, size = shingle_sets(texts)
     n, some = len(texts), np.flatnonzero(size)
-    names, bands, odd = np.zeros((n, 2), np.uint64), np.zeros((n, BANDS), np.uint64), np.zeros((n, SKETCH_WORDS), np.uint64)
+    names, bands, odd = np.zeros((n, 2), np.uint64), np.zeros((n, n_bands), np.uint64), np.zeros((n, SKETCH_WORDS), np.uint64)
     if len(some):
         first = (np.cumsum(size) - size)[some]
         names[some] = np.stack([np.add.reduceat(mixed(hashes * m), first) for m in multipliers(2, 13)], 1)
-        samples = np.stack([np.minimum.reduceat(hashes * m, first) for m in multipliers(BANDS * ROWS, 14)], 1)
-        salted = mixed(samples ^ multipliers(BANDS * ROWS, 15))
-        bands[some] = mixed((salted.reshape(-1, BANDS, ROWS) * multipliers(ROWS, 16)).sum(2, dtype=np.uint64))
+        samples = np.stack([np.minimum.reduceat(hashes * m, first) for m in multipliers(n_bands * ROWS, 14)], 1)
+        salted = mixed(samples ^ multipliers(n_bands * ROWS, 15))
+        bands[some] = mixed((salted.reshape(-1, n_bands, ROWS) * multipliers(ROWS, 16)).sum(2, dtype=np.uint64))
         bit = salted % np.uint64(SKETCH_BITS)
-        for k in range(BANDS * ROWS):
+        for k in range(n_bands * ROWS):
             odd[some, (bit[:, k] >> np.uint64(6)).astype(int)] ^= np.uint64(1) << (bit[:, k] & np.uint64(63))
     return [size, *names.T, bands, odd]
 
@@ -85,10 +105,10 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.reshape(-1).view(np.int64)))
 
 
-def sketch_column(text: Column) -> Column:
+def sketch_column(text: Column, percent: int) -> Column:
     @arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
-        parts = [sketches(batch) for batch in batches(texts.to_pylist())] or [sketches([])]
+        parts = [sketches(batch, percent) for batch in batches(texts.to_pylist())] or [sketches([], percent)]
         size, a, b, bands, odd = (np.concatenate(x) for x in zip(*parts))
         columns = [pa.array(size, pa.int32()), pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), _lists(bands), _lists(odd)]
         return pa.StructArray.from_arrays(columns, ["n", "set_a", "set_b", "bands", "odd"])
@@ -109,18 +129,18 @@ def shingles_column(text: Column) -> Column:
     return shingles(text)
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) that are similar enough, first by sketch and then by full sets."""
     odd = classes.select("rep", "odd")
     differing = sum((F.bit_count(F.get("odd_a", F.lit(k)).bitwiseXOR(F.get("odd_b", F.lit(k)))) for k in range(SKETCH_WORDS)), F.lit(0))
-    likely = pairs.join(odd.toDF("a", "odd_a"), "a").join(odd.toDF("b", "odd_b"), "b").where(differing <= MOST_BITS).select("a", "b")
+    likely = pairs.join(odd.toDF("a", "odd_a"), "a").join(odd.toDF("b", "odd_b"), "b").where(differing <= most_bits(percent)).select("a", "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
     both = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return both.where(100 * common >= SIMILAR_PERCENT * union).select("a", "b")
+    return both.where(100 * common >= percent * union).select("a", "b")
 
 
-def links_between_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
+def links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """A link (a, b) for every two components of a bucket that have one.
 
     The members (band, key, rep, component, blocks) of a large bucket are dealt
@@ -147,7 +167,7 @@ def links_between_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
             common += held @ held.T
         union = sizes[:, None] + sizes - common
         component = block["component"].to_numpy()
-        a, b = np.nonzero((100 * common >= SIMILAR_PERCENT * union) & (component[:, None] < component))
+        a, b = np.nonzero((100 * common >= percent * union) & (component[:, None] < component))
         found = pd.DataFrame({"x": component[a], "y": component[b], "a": block["rep"].to_numpy()[a], "b": block["rep"].to_numpy()[b]})
         return found.drop_duplicates(["x", "y"])[["a", "b"]]
 
@@ -174,11 +194,11 @@ def groups(links: DataFrame) -> DataFrame:
         found = moved.select("rep", "component")
 
 
-def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of ``docs``."""
+def near_duplicates(docs: DataFrame, text: str = "text", percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for every row of ``docs``; ``percent`` is the similarity that links."""
     checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.col(f"`{text}`").alias("text"))
-    sketched = texts.select("doc_id", sketch_column(F.col("text")).alias("s")).select("doc_id", "s.*").checkpoint()
+    sketched = texts.select("doc_id", sketch_column(F.col("text"), percent).alias("s")).select("doc_id", "s.*").checkpoint()
 
     usable = sketched.where("n > 0 and doc_id is not null")
     named = usable.groupBy("set_a", "set_b", "n").agg(F.min("doc_id").alias("rep"), F.min_by(F.struct("bands", "odd"), "doc_id").alias("s"))
@@ -192,14 +212,14 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     sets = texts.join(involved, "doc_id").select("doc_id", shingles_column(F.col("text")).alias("shingles")).checkpoint()
 
     stars = members.where("first < rep").select(F.col("first").alias("a"), F.col("rep").alias("b")).distinct()
-    links = confirmed(stars, classes, sets).checkpoint()
+    links = confirmed(stars, classes, sets, percent).checkpoint()
 
     # What the first class of a bucket did not join still has to meet the others there.
     component = F.coalesce("component", "rep").alias("component")
     others = members.where("first < rep").join(groups(links), "rep", "left").select("band", "key", "rep", component)
     apart = others.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
     apart = apart.where("low < high").select("band", "key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    joined = groups(links.unionByName(links_between_groups(others.join(apart, ["band", "key"]), sets)))
+    joined = groups(links.unionByName(links_between_groups(others.join(apart, ["band", "key"]), sets, percent)))
 
     by_set = classes.join(joined, "rep", "left").select("set_a", "set_b", "n", component)
     # A document whose rows hold different sets links their groups.

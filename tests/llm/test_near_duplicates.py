@@ -3,6 +3,7 @@
 import random
 import re
 
+import corpus_pipeline
 import numpy as np
 from labtally.llm import hashing, near_duplicates
 
@@ -14,12 +15,12 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute_force(rows):
+def brute_force(rows, percent=85):
     group = {doc: doc for doc, _ in rows if doc is not None}
     sets = [(doc, shingles(text)) for doc, text in rows if doc is not None]
     for i, (a, x) in enumerate(sets):
         for b, y in sets[:i]:
-            if x and y and 100 * len(x & y) >= 85 * len(x | y) and group[a] != group[b]:
+            if x and y and 100 * len(x & y) >= percent * len(x | y) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {d: low if g == high else g for d, g in group.items()}
     return sorted((str(doc), len(shingles(text)), str(group.get(doc))) for doc, text in rows)
@@ -51,6 +52,26 @@ def test_groups_equal_brute_force(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got if r.doc_id is not None)
 
 
+def test_groups_at_another_similarity_equal_brute_force(spark):
+    rows = corpus(3)
+    assert brute_force(rows, 80) != brute_force(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs, percent=80).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == brute_force(rows, 80)
+
+
+def test_bands_follow_the_similarity():
+    assert [near_duplicates.bands_for(p) for p in (85, 80)] == [20, 29]
+    assert near_duplicates.most_bits(85) == 90 < near_duplicates.most_bits(80)
+
+
+def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    words = [f"w{k}" for k in range(204)]
+    edited = [f"x{k}" if k in (20, 60, 100, 140) else w for k, w in enumerate(words)]  # 180 of 220 shingles in common
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "something else")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()) == [1, 3]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicates(docs).count() == 0

@@ -77,7 +77,8 @@ class Vocabulary:
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
         self.lookahead = self._lookahead()
         # Packed ids of frequent pre-tokens; emptied when full, so its size is bounded.
-        self.known: dict[str, bytes] = {}
+        self.added = {content: np.int32(i).tobytes() for content, i in self.special.items()}
+        self.known: dict[str, bytes] = dict(self.added)
         self.letters = np.frombuffer(b"".join(self.bytes_of), np.uint8)
         self.size_of = np.array([len(b) for b in self.bytes_of], np.int32)
         self.start_of = np.cumsum(self.size_of, dtype=np.int32) - self.size_of
@@ -194,6 +195,13 @@ class Vocabulary:
         """Packed ids of one pre-token."""
         return np.array(self.merge(piece.encode()), np.int32).tobytes()
 
+    def split(self, text: str) -> list[str]:
+        """All pre-tokens of a text, each added token being one of its own."""
+        if not self.special_pattern or not self.special_pattern.search(text):
+            return split(text)
+        parts = enumerate(self.special_pattern.split(text))
+        return [piece for k, part in parts for piece in ([part] if k % 2 else split(part))]
+
     def sizes(self, lists: list[list[str]]) -> list[np.ndarray]:
         """Number of tokens of every pre-token."""
         return self.pack(lists, lambda parts: np.fromiter(map(len, parts), np.int64) // 4)
@@ -203,7 +211,8 @@ class Vocabulary:
         used = set().union(*lists)
         new = used.difference(self.known)
         if len(self.known) + len(new) > CACHED_PIECES:
-            self.known, new = {}, used
+            self.known = dict(self.added)
+            new = used.difference(self.known)
         rare = [p for p in new if len(p) > LONGEST_CACHED]
         if short := list(new.difference(rare)):
             self.known.update(zip(short, self.merge_many(short) if len(short) > FEW_PIECES else map(self.merge_one, short)))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
-from labtally.llm.bpe import Vocabulary, read_vocabulary, split, vocabulary
+from labtally.llm.bpe import Vocabulary, read_vocabulary, vocabulary
 from labtally.llm.hashing import batches
 
 LEAF_PIECES = 64
@@ -99,10 +99,11 @@ def edited(table: Vocabulary, text: str, tree: TokenTree, start: int, end: int,
     """Text and tree after one edit, and the number of characters encoded again."""
     result = text[:start] + new + text[end:]
     if not tree.n_leaves:
-        return result, TokenTree(leaves_of(table, [split(result)])[0]), len(result)
+        return result, TokenTree(leaves_of(table, [table.split(result)])[0]), len(result)
+    reach = max([3, *map(len, table.special)])  # characters after a solid one that decide whether a contraction or an added token is there
     first, begin = tree.leaf_at(min(start, max(0, len(text) - 1)))
     # The boundary before a leaf holds if its own first characters, up to some solid ones, do not change.
-    while first and not (begin + 4 <= start and SOLID.search(text, begin, start - 3)):
+    while first and not (begin + reach < start and SOLID.search(text, begin, start - reach)):
         first -= 1
         begin -= tree.chars[tree.width + first]
     last, stop = tree.leaf_at(min(end, max(0, len(text) - 1)))
@@ -111,12 +112,12 @@ def edited(table: Vocabulary, text: str, tree: TokenTree, start: int, end: int,
     while True:
         # Pre-tokens depend on what follows them only, so one old boundary met again is enough.
         ahead = stop + sum(tree.chars[tree.width + i] for i in range(last + 1, min(last + 2, tree.n_leaves)))
-        pieces = split(result[begin : ahead + shift])
+        pieces = table.split(result[begin : ahead + shift])
         position, keep = begin, 0
         while keep < len(pieces) and position < stop + shift:
             position += len(pieces[keep])
             keep += 1
-        if last + 1 >= tree.n_leaves or (position == stop + shift and SOLID.search(result, position, ahead + shift - 3)):
+        if last + 1 >= tree.n_leaves or (position == stop + shift and SOLID.search(result, position, ahead + shift - reach)):
             break
         last, stop = last + 1, ahead
     pieces = pieces if last + 1 >= tree.n_leaves else pieces[:keep]
@@ -131,7 +132,7 @@ def with_trees(docs: DataFrame, vocabulary_path: str, text: str = "text") -> Dat
     def build(texts: pa.Array) -> pa.Array:
         table, trees = vocabulary(shared.value), []
         for batch in batches(texts.to_pylist(), 1 << 20):
-            for leaves in leaves_of(table, [split(t or "") for t in batch]):
+            for leaves in leaves_of(table, [table.split(t or "") for t in batch]):
                 tree = TokenTree(leaves)
                 trees.append({"chars": tree.chars, "tokens": tree.tokens})
         return pa.array(trees, TREE)

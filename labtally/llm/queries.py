@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.llm import benchmark_leaks, bpe, line_dedup, line_quality, near_duplicates, passage_dedup, quality_rules, substring_dedup
+from labtally.llm import benchmark_leaks, bpe, collocations, language_id, line_dedup, line_quality, near_duplicates, passage_dedup, quality_rules, substring_dedup
 from labtally.llm.hashing import limit_rows_at_once
 
 
@@ -81,3 +81,17 @@ def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every byte inside a string of 400 bytes that also starts elsewhere."""
     cleaned = substring_dedup.drop_repeated_strings(documents(spark, data_dir))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def firm_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two to four words that hold together best, for every language."""
+    return collocations.collocations(documents(spark, data_dir))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document; a third of them is held out to measure accuracy."""
+    docs = documents(spark, data_dir).select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language_id.fit(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from labtally.functions import text
 from labtally.operators import dims, feeds, history, privacy, quality, ranges, release, reports
 from labtally.settings import DEFAULT_AS_OF
-from labtally.sources.tables import FEED_OF_LAB, Tables
+from labtally.sources import deliveries
+from labtally.sources.tables import FEED_OF_LAB, Tables, table_path
 
 AsOf = dt.date | str
 
@@ -58,6 +59,12 @@ def build_practice_months(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- feeds and facts ------------------------------------------------------
 
 
+def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the labs' original CSV, ZIP and workbook deliveries; faulty files give none."""
+    decoded = deliveries.decode_files(spark.read.parquet(table_path(data_dir, "raw_files")))
+    return deliveries.delivered_rows(decoded)
+
+
 def ingest_flag_feed(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
     """lab_a facts: worded flags, test names as codes, practice codes read from requester names."""
     return feeds.ingest_feed(tables(spark, data_dir), "lab_a", as_of)

@@ -1,263 +1,13 @@
-"""Readers for delivered files (CSV, zipped CSV, workbooks) and writers for outputs.
-
-Laboratories deliver CSV files, ZIP archives of CSV files and ``.xlsx``
-workbooks.  Spark reads the raw bytes of each delivered file with the
-``binaryFile`` source, and each file is decoded inside a task with
-``mapInArrow``: files are spread over the cluster, never gathered on the
-driver, and every row keeps its lineage (``source_file``, its 1-based
-``line_no`` in that file, and ``file_modified``).  A file is the unit of
-work, so one file must fit in a task's memory; monthly extracts do.
-
-The decoders use only the standard library (``csv``, ``zipfile`` and
-``xml.etree``), so nothing beyond this package needs installing on
-executors.  Decoded cells are text; the declared feed schema then gives
-every column its name.
-"""
+"""Readers for lookup files and writers for outputs."""
 
 from __future__ import annotations
 
-import csv
-import datetime as dt
-import io
-import re
-import zipfile
-from collections.abc import Iterator
-from xml.etree import ElementTree as ET
-
-import pyarrow as pa
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labtally.sources.tables import LINEAGE_FIELDS, SCHEMAS
-
-# --- decoders: bytes of one file -> (line_no, member, member_index, cells) ------
-
-
-def decode_csv(data: bytes, encoding: str = "utf-8") -> Iterator[tuple[int, list[str]]]:
-    """Rows of a headered CSV as ``(line_no, cells)``; the header gives line 0."""
-    reader = csv.reader(io.StringIO(data.decode(encoding, errors="replace"), newline=""))
-    header = next(reader, None)
-    if header is None:
-        return
-    yield 0, header
-    for n, row in enumerate(reader, start=1):
-        yield n, row
-
-
-def decode_zip_csv(
-    data: bytes, members: str = "first", encoding: str = "ISO-8859-1"
-) -> Iterator[tuple[str, int, int, list[str]]]:
-    """Rows of the CSV members of a ZIP archive as ``(member, index, line_no, cells)``.
-
-    ``members="first"`` reads only the first member; ``"all"`` reads each
-    member, each with its own header.  Line numbers run on across members,
-    so ``(file, line_no)`` stays unique within the archive.
-    """
-    line = 0
-    with zipfile.ZipFile(io.BytesIO(data)) as archive:
-        names = [i.filename for i in archive.infolist() if not i.is_dir()]
-        if members == "first":
-            names = names[:1]
-        for index, name in enumerate(names):
-            rows = decode_csv(archive.read(name), encoding)
-            for n, cells in rows:
-                if n == 0:
-                    yield name, index, 0, cells
-                    continue
-                line += 1
-                yield name, index, line, cells
-
-
-_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-# Built-in number formats that show dates or times.
-_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
-_EXCEL_EPOCH = dt.datetime(1899, 12, 30)
-
-
-def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
-
-
-def _active_sheet_path(archive: zipfile.ZipFile) -> str:
-    book = ET.fromstring(archive.read("xl/workbook.xml"))
-    view = book.find(f"{_MAIN}bookViews/{_MAIN}workbookView")
-    active = int(view.get("activeTab", "0")) if view is not None else 0
-    sheets = book.findall(f"{_MAIN}sheets/{_MAIN}sheet")
-    rel_id = sheets[active].get(f"{_REL}id")
-    rels = ET.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.findall(f"{_PKG_REL}Relationship"):
-        if rel.get("Id") == rel_id:
-            target = rel.get("Target").lstrip("/")
-            return target if target.startswith("xl/") else f"xl/{target}"
-    raise ValueError("active sheet not found in workbook")
-
-
-def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in archive.namelist():
-        return []
-    out = []
-    for _, item in ET.iterparse(archive.open("xl/sharedStrings.xml")):
-        if item.tag == f"{_MAIN}si":
-            out.append("".join(t.text or "" for t in item.iter(f"{_MAIN}t")))
-            item.clear()
-    return out
-
-
-def _date_styles(archive: zipfile.ZipFile) -> set[int]:
-    """Indexes of cell styles whose number format shows a date."""
-    if "xl/styles.xml" not in archive.namelist():
-        return set()
-    styles = ET.fromstring(archive.read("xl/styles.xml"))
-    custom = {}
-    for fmt in styles.findall(f"{_MAIN}numFmts/{_MAIN}numFmt"):
-        code = re.sub(r'"[^"]*"|\[[^]]*]', "", fmt.get("formatCode", "")).lower()
-        custom[int(fmt.get("numFmtId"))] = bool(re.search(r"[dy]", code))
-    out = set()
-    for i, xf in enumerate(styles.findall(f"{_MAIN}cellXfs/{_MAIN}xf")):
-        fmt = int(xf.get("numFmtId", "0"))
-        if fmt in _DATE_FORMAT_IDS or custom.get(fmt, False):
-            out.add(i)
-    return out
-
-
-def _cell_text(cell, shared: list[str], date_styles: set[int]) -> str | None:
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        return "".join(t.text or "" for t in cell.iter(f"{_MAIN}t"))
-    value = cell.find(f"{_MAIN}v")
-    if value is None or value.text is None:
-        return None
-    text = value.text
-    if kind == "s":
-        return shared[int(text)]
-    if kind == "b":
-        return "TRUE" if text == "1" else "FALSE"
-    if kind == "n" and int(cell.get("s", "0")) in date_styles:
-        moment = _EXCEL_EPOCH + dt.timedelta(days=float(text))
-        return moment.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
-    if kind == "n" and re.fullmatch(r"-?[0-9]+\.0", text):
-        return text[:-2]
-    return text
-
-
-def decode_xlsx(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
-    """Rows of a workbook's active sheet as ``(row number, cells)``; empty cells are null."""
-    with zipfile.ZipFile(io.BytesIO(data)) as archive:
-        shared = _shared_strings(archive)
-        date_styles = _date_styles(archive)
-        sheet = _active_sheet_path(archive)
-        for _, row in ET.iterparse(archive.open(sheet)):
-            if row.tag != f"{_MAIN}row":
-                continue
-            cells: dict[int, str | None] = {}
-            for position, cell in enumerate(row.findall(f"{_MAIN}c")):
-                ref = cell.get("r")
-                index = _column_index(ref) if ref else position
-                cells[index] = _cell_text(cell, shared, date_styles)
-            width = max(cells) + 1 if cells else 0
-            yield int(row.get("r", "0")), [cells.get(i) for i in range(width)]
-            row.clear()
-
-
-# --- Spark readers ---------------------------------------------------------------
-
-
-def _feed_batches(columns: list[str], rows) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(rows, schema=pa.schema([(c, _ARROW_TYPES.get(c, pa.string())) for c in columns]))
-
-
-# Decoded rows are handed back to Spark in Arrow batches of this size.
-ROWS_PER_BATCH = 10_000
-
-_ARROW_TYPES = {
-    "line_no": pa.int64(),
-    "member_index": pa.int32(),
-    "file_modified": pa.timestamp("us", tz="UTC"),
-}
-
-
-def _decode_files(
-    spark: SparkSession,
-    path: str,
-    table: str,
-    layout: str,
-    encoding: str,
-    members: str,
-    path_glob: str | None,
-) -> DataFrame:
-    schema = SCHEMAS[table]
-    lineage = {f.name for f in LINEAGE_FIELDS} | {"member", "member_index"}
-    data_columns = [f.name for f in schema.fields if f.name not in lineage]
-    columns = [f.name for f in schema.fields]
-
-    def decode(batches):
-        for batch in batches:
-            for item in batch.to_pylist():
-                out = []
-                base = {"source_file": item["path"], "file_modified": item["modificationTime"]}
-                content = item["content"]
-                if layout == "zip":
-                    header = None
-                    for member, index, line, cells in decode_zip_csv(content, members, encoding):
-                        if line == 0:
-                            header = cells
-                            continue
-                        row = dict(zip(header, cells))
-                        out.append({**base, **{c: row.get(c) for c in data_columns},
-                                    "member": member, "member_index": index, "line_no": line})
-                elif layout == "csv":
-                    header = None
-                    for line, cells in decode_csv(content, encoding):
-                        if line == 0:
-                            header = cells
-                            continue
-                        row = dict(zip(header, cells))
-                        out.append({**base, **{c: row.get(c) for c in data_columns}, "line_no": line})
-                else:
-                    header = None
-                    for line, cells in decode_xlsx(content):
-                        if layout == "xlsx_header" and header is None:
-                            header = [c or "" for c in cells]
-                            continue
-                        names = header if layout == "xlsx_header" else data_columns
-                        row = dict(zip(names, cells))
-                        out.append({**base, **{c: row.get(c) for c in data_columns}, "line_no": line})
-                for start in range(0, len(out), ROWS_PER_BATCH):
-                    chunk = out[start : start + ROWS_PER_BATCH]
-                    yield _feed_batches(columns, [{c: r.get(c) for c in columns} for r in chunk])
-
-    reader = spark.read.format("binaryFile")
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    files = reader.option("recursiveFileLookup", "true").load(path)
-    return files.mapInArrow(decode, schema).select(*columns)
-
-
-def read_csv_feed(spark: SparkSession, path: str, table: str, encoding: str = "utf-8") -> DataFrame:
-    """Headered CSV deliveries; header names are matched to the feed's columns."""
-    return _decode_files(spark, path, table, "csv", encoding, "first", "*.csv")
-
-
-def read_zip_feed(
-    spark: SparkSession, path: str, table: str, members: str = "first", encoding: str = "ISO-8859-1"
-) -> DataFrame:
-    """ZIP deliveries of ISO-8859-1 CSV: the first member only, or every member."""
-    return _decode_files(spark, path, table, "zip", encoding, members, None)
-
-
-def read_workbook_feed(spark: SparkSession, path: str, table: str, header: bool = True) -> DataFrame:
-    """Workbook deliveries: the active sheet, with a header row or by position."""
-    return _decode_files(spark, path, table, "xlsx_header" if header else "xlsx", "utf-8", "first", None)
-
 
 def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A lookup CSV read with its declared schema; text such as ``NA`` stays text."""

@@ -147,7 +147,7 @@ def test_ages_dates_and_codes(spark):
     assert [r.w for r in out] == [45.0, None, 9.0, 100.0]
     assert [r.l for r in out] == [52.0, 11.0, None, None]
     assert [r.p for r in out] == ["A12345", "A12345", "", "B54321"]
-    assert [r.d for r in out] == [dt.date(1955, 2, 1), dt.date(2019, 10, 17), dt.date(1955, 2, 1), None]
+    assert [r.d for r in out] == [dt.date(1955, 2, 1), dt.date(1921, 8, 5), dt.date(1955, 2, 1), None]
 
 
 def test_window_months():

@@ -11,7 +11,10 @@ from labtally.functions.text import col_of
 from labtally.settings import RETENTION_MONTHS
 
 
-def as_date(value: dt.date | str) -> dt.date:
+def as_date(value: dt.date | str | Column) -> dt.date | Column:
+    """A date; a column stays as it is, so that rows may have as-of dates of their own."""
+    if isinstance(value, Column):
+        return value
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -34,7 +37,9 @@ def window_months(as_of: dt.date | str, months: int = RETENTION_MONTHS) -> tuple
     return first, last
 
 
-def in_window(month: Column | str, as_of: dt.date | str, months: int = RETENTION_MONTHS) -> Column:
+def in_window(month: Column | str, as_of: dt.date | str | Column, months: int = RETENTION_MONTHS) -> Column:
+    if isinstance(as_of, Column):
+        return col_of(month).between(F.add_months(F.trunc(as_of, "month"), -months), F.trunc(as_of, "month"))
     first, last = window_months(as_of, months)
     return col_of(month).between(F.lit(first), F.lit(last))
 
@@ -69,7 +74,7 @@ def month_year_birth(c: Column | str) -> Column:
     return F.when(ok, F.make_date(year, month, F.lit(1)))
 
 
-def past_date(c: Column | str, formats: list[str] | tuple[str, ...], as_of: dt.date | str) -> Column:
+def past_date(c: Column | str, formats: list[str] | tuple[str, ...], as_of: dt.date | str | Column) -> Column:
     """First parsing format wins; a date after ``as_of`` moves back 100 years.
 
     Two-digit years parse as 20yy, so ``01/02/55`` read on 2025-12-31 is

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.functions import text
-from labtally.operators import dims, feeds, history, privacy, quality, ranges, release, reports
+from labtally.operators import dims, feeds, history, privacy, quality, ranges, release, reports, runs
+from labtally.plans import publish
 from labtally.settings import DEFAULT_AS_OF
 from labtally.sources import deliveries
 from labtally.sources.tables import FEED_OF_LAB, Tables, table_path
@@ -529,6 +530,17 @@ def append_and_republish(
     )
 
 
+def run_monthly_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What every monthly run so far took, added and dropped for each lab.
+
+    The runs are replayed into ``out_dir``, or a fresh folder: their history, rejects,
+    record of files and last release are stored there.
+    """
+    out_dir = out_dir or _scratch_dir(spark, "runs")
+    publish.replay(spark, data_dir, out_dir)
+    return runs.run_report(runs.read_record(spark, f"{out_dir}/files"))
+
+
 def reimport_lab(
     spark: SparkSession,
     data_dir: str,

@@ -3,35 +3,40 @@
 ``publish(spark, data_dir, out_dir)`` runs the whole monthly job over a
 folder of delivered tables and writes:
 
-* ``history/``  facts partitioned by ``lab_id`` and ``batch_id``;
 * ``rejects/``  rejected rows with their reason (no patient fields), by lab and batch;
+* ``history/``  facts partitioned by ``lab_id``, ``batch_id`` and ``month``;
+* ``files/``  the record of delivered files, by lab and batch;
 * ``batch_id=…/release/all/``  the all-lab release, gzip CSV with header;
 * ``batch_id=…/release/by_lab/lab_id=…/``  one release per lab, same format;
 * ``batch_id=…/practice_months/``  the practice-month table sorted by practice and month;
 * ``batch_id=…/test_codes/``  the displayed code sheet;
 * ``batch_id=…/bands/``  band tables built from versioned ranges and from sheets.
 
-Every check runs before anything is written.  A re-run with the same
-``batch_id`` replaces that batch's output and nothing else.  A run takes only
-files that no earlier batch holds facts of, and releases the months that its
-retention window covers.
+Every check runs before anything is written.  A run takes only files that no
+earlier batch has taken, with or without facts, and drops stored months that its
+retention window no longer covers.  The record of files is written after facts and
+rejects, and a batch counts only once it is there.  A re-run with the same
+``batch_id`` replaces that batch's output and nothing else.
+
+``replay(spark, data_dir, out_dir)`` fills an empty store as if the job had run at
+the end of every month in which a file arrived.
 """
 
 from __future__ import annotations
 
 import argparse
 import datetime as dt
-import os
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labtally.functions.dates import as_date
-from labtally.operators import dims, feeds, history, quality, ranges, release
-from labtally.session import apply_defaults, local_session
+from labtally.functions.dates import as_date, in_window
+from labtally.operators import dims, feeds, history, quality, ranges, release, runs
+from labtally.session import apply_defaults, checkpoint_dir, local_session
 from labtally.settings import DEFAULT_AS_OF
 from labtally.sources import files
-from labtally.sources.tables import Tables
+from labtally.sources.tables import FEED_OF_LAB, Tables
 
 
 def validate(spark: SparkSession, t: Tables, data_dir: str) -> None:
@@ -44,6 +49,42 @@ def validate(spark: SparkSession, t: Tables, data_dir: str) -> None:
     )
 
 
+def store(spark: SparkSession, out_dir: str, rows: DataFrame, files: DataFrame, batch_id: str, as_of: dt.date) -> None:
+    """Write a batch's rejects, facts and record of files, in this order, and drop expired months."""
+    for lab_id in FEED_OF_LAB:
+        own = feeds.rejects_of(rows.where(F.col("lab_id") == lab_id)).drop("lab_id")
+        history.overwrite_folder(own, history.batch_folder(f"{out_dir}/rejects", lab_id, batch_id))
+    facts = feeds.traced_facts(rows).where(in_window("month", as_of))
+    history.write_batch(facts, f"{out_dir}/history", batch_id)
+    runs.write_record(runs.record_of(files, rows), f"{out_dir}/files", batch_id)
+    history.expire(spark, f"{out_dir}/history", as_of)
+
+
+def used_rows(rows: DataFrame) -> DataFrame:
+    """What is stored or counted of normalised rows, computed once."""
+    checkpoint_dir(rows.sparkSession)
+    used = rows.where(F.col("outcome") != "dropped")
+    return used.select(*feeds.FACT_COLUMNS, "source_file", "line_no", "outcome", "reason").checkpoint()
+
+
+def release_of_history(spark: SparkSession, t: Tables, out_dir: str, as_of: dt.date) -> DataFrame:
+    """The release over the stored facts of all finished batches."""
+    facts = runs.recorded_facts(history.read_history(spark, f"{out_dir}/history"), runs.read_record(spark, f"{out_dir}/files"))
+    return release.publish(
+        facts.where(in_window("month", as_of)).select(*feeds.FACT_COLUMNS),
+        dims.alias_dimension(t.test_codes),
+        dims.build_practice_months(t.practices, t.list_sizes),
+    )
+
+
+def write_release(released: DataFrame, folder: str) -> None:
+    """The release as gzip CSV, for all labs together and one by one."""
+    released = released.checkpoint()
+    files.write_release_csv(released, f"{folder}/all")
+    by_lab = released.write.mode("overwrite").option("header", True).option("compression", "gzip")
+    by_lab.partitionBy("lab_id").csv(f"{folder}/by_lab")
+
+
 def publish(
     spark: SparkSession,
     data_dir: str,
@@ -56,37 +97,46 @@ def publish(
     validate(spark, t, data_dir)
     day = as_date(as_of)
     batch_id = batch_id or f"as-of-{day:%Y%m%d}"
-
-    def join(*parts: str) -> str:
-        return os.path.join(out_dir, *parts)
-
-    rows = feeds.all_feed_rows(t, day)
-    history_dir = join("history")
-    stored = history.read_history_if_any(spark, history_dir)
+    out_dir = out_dir.rstrip("/")
+
+    record = runs.read_record(spark, f"{out_dir}/files")
+    new_files = history.from_new_files(runs.arrivals(t), record, batch_id).withColumn("as_of", F.lit(day))
+    rows = used_rows(history.from_new_files(feeds.all_feed_rows(t, day), record, batch_id))
+    facts = feeds.traced_facts(rows)
+    quality.require_empty(quality.month_domain_violations(facts, day), "facts outside the retention window")
+    stored = history.read_history_if_any(spark, f"{out_dir}/history")
     if stored is not None:
-        rows = history.from_new_files(rows, stored, batch_id)
-    history.append_batch(history_dir, feeds.traced_facts(rows), batch_id, day, history=stored)
-    rejects = feeds.rejects_of(rows).withColumn("batch_id", F.lit(batch_id))
-    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "lab_id", "batch_id"
-    ).parquet(join("rejects"))
-
-    practice_months = dims.build_practice_months(t.practices, t.list_sizes)
-    released = release.publish(
-        history.retained_facts(spark, history_dir, day),
-        dims.alias_dimension(t.test_codes),
-        practice_months,
-    )
-    run = f"batch_id={batch_id}"
-    files.write_release_csv(released, join(run, "release", "all"))
-    released.write.mode("overwrite").option("header", True).option("compression", "gzip").partitionBy(
-        "lab_id"
-    ).csv(join(run, "release", "by_lab"))
-
-    practice_months.orderBy("practice_id", "month").write.mode("overwrite").parquet(join(run, "practice_months"))
-    dims.displayed_codes(t.test_codes).drop("notes").write.mode("overwrite").parquet(join(run, "test_codes"))
-    files.write_table(ranges.build_ranges_from_versions(t.range_versions), join(run, "bands", "from_versions"))
-    files.write_table(ranges.build_ranges_from_sheets(t.range_sheets), join(run, "bands", "from_sheets"))
+        report = history.check_batch(runs.recorded_facts(stored, record), facts, batch_id, day)
+        quality.require_empty(report.filter("failed"), "batch would load a stored month again")
+    store(spark, out_dir, rows, new_files, batch_id, day)
+
+    run = f"{out_dir}/batch_id={batch_id}"
+    write_release(release_of_history(spark, t, out_dir, day), f"{run}/release")
+    dims.build_practice_months(t.practices, t.list_sizes).orderBy("practice_id", "month").write.mode("overwrite").parquet(f"{run}/practice_months")
+    dims.displayed_codes(t.test_codes).drop("notes").write.mode("overwrite").parquet(f"{run}/test_codes")
+    files.write_table(ranges.build_ranges_from_versions(t.range_versions), f"{run}/bands/from_versions")
+    files.write_table(ranges.build_ranges_from_sheets(t.range_sheets), f"{run}/bands/from_sheets")
+
+
+def replay(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Fill a store as the monthly runs so far would have, in one pass over the deliveries.
+
+    Every file is read with the as-of date of its own run.  Repeated deliveries
+    count again: double loads are not checked.
+    """
+    t, out_dir = Tables(spark, data_dir), out_dir.rstrip("/")
+    checkpoint_dir(spark)
+    arrived = runs.arrivals(t).withColumn("as_of", runs.month_end(F.col("arrived"))).checkpoint()
+    last = arrived.agg(F.max("as_of")).first()[0] or DEFAULT_AS_OF
+
+    def dated(lab_id: str, table: str) -> DataFrame:
+        own = arrived.where(F.col("lab_id") == lab_id).select("source_file", "as_of")
+        return feeds.feed_rows(t.with_tables(**{table: t.get(table).join(own, "source_file")}), lab_id, F.col("as_of"))
+
+    rows = used_rows(reduce(DataFrame.unionByName, [dated(lab_id, table) for lab_id, table in FEED_OF_LAB.items()]))
+    batch_id = f"through-{last:%Y%m%d}"
+    store(spark, out_dir, rows, arrived, batch_id, last)
+    write_release(release_of_history(spark, t, out_dir, last), f"{out_dir}/batch_id={batch_id}/release")
 
 
 def main(argv: list[str] | None = None) -> None:

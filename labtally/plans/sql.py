@@ -482,7 +482,7 @@ YEAR_OVER_YEAR_CHANGE = f"""WITH y AS (
 )
 SELECT a.ccg_id, a.test_code, a.year, a.results, b.results AS prev_results,
   CASE WHEN b.results IS NULL OR b.results = 0 THEN NULL ELSE a.results / b.results - 1 END AS change
-FROM y a LEFT JOIN y b ON a.ccg_id = b.ccg_id AND a.test_code = b.test_code AND b.year = a.year - 1"""
+FROM y a LEFT JOIN y b ON a.ccg_id IS NOT DISTINCT FROM b.ccg_id AND a.test_code IS NOT DISTINCT FROM b.test_code AND b.year = a.year - 1"""
 
 LAB_PRACTICE_OVERLAP = f"""SELECT practice_id, month, count(DISTINCT lab_id) AS labs,
   list_sort(list(DISTINCT lab_id)) AS lab_ids, sum(count) AS results

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labtally.functions.text import is_blank, strip
+from labtally.settings import STANDARD_PRACTICE
 
 
 # Alias columns of the code sheet per lab; lab_a sends canonical codes.
@@ -95,7 +96,7 @@ def build_practice_months(practices: DataFrame, list_sizes: DataFrame) -> DataFr
     A practice without any list-size row keeps one row with null month
     and size.
     """
-    standard = practices.filter(F.col("setting") == 4)
+    standard = practices.filter(F.col("setting") == STANDARD_PRACTICE)
     joined = standard.join(
         list_sizes, standard["code"] == list_sizes["row_id"], "left"
     )

@@ -20,8 +20,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labtally.functions.dates import timestamp_date
 from labtally.functions.text import NUMBER
 from labtally.operators import feeds
+from labtally.sources.tables import Tables
 
 BAND_COLUMNS = ["test", "min_adult_age", "max_adult_age", "low_f", "low_m", "high_f", "high_m"]
 # A missing valid-from date counts as this day when picking the latest version.
@@ -261,3 +263,33 @@ def range_change_impact(kept_rows: DataFrame, new_ranges: DataFrame, lab_id: str
     old = kept_rows.withColumnRenamed("result_category", "old_category").drop("band_order")
     new = feeds.classify_by_range_table(old, bands, lab_id).withColumnRenamed("result_category", "new_category")
     return new.groupBy("test_code", "old_category", "new_category").agg(F.count(F.lit(1)).alias("results"))
+
+
+def ranges_over_time(range_versions: DataFrame) -> DataFrame:
+    """Bands of every test for every day on which one of its versions starts: (test, since, ...).
+
+    A test's versions up to a day are built as if they were a test of their own.
+    """
+    start = F.coalesce("date_valid_from", F.lit(OLDEST_VERSION))
+    days = range_versions.groupBy("test_format_code").agg(F.collect_set(start).alias("days"))
+    until = range_versions.join(days, "test_format_code").withColumn("since", F.explode(F.filter("days", lambda day: day >= start)))
+    dated = until.withColumn("test_format_code", dated_code(F.col("since"), F.col("test_format_code")))
+    return build_ranges_from_versions(dated)
+
+
+def dated_code(since: Column, test: Column) -> Column:
+    """A test code that also tells since when its ranges hold; always ten characters longer."""
+    return F.concat(F.coalesce(F.date_format(since, "yyyy-MM-dd"), F.lit("no version")), test)
+
+
+def classify_at_date(coded_feed: DataFrame, range_versions: DataFrame, as_of: dt.date | str, tables: Tables) -> DataFrame:
+    """lab_b facts, classified against the ranges in force on the day each test was ordered."""
+    by_age = Window.partitionBy("test").orderBy("min_adult_age", "max_adult_age")
+    bands = ranges_over_time(range_versions).withColumns({"lab_id": F.lit("lab_b"), "band_order": F.row_number().over(by_age)})
+    start = F.coalesce("date_valid_from", F.lit(OLDEST_VERSION))
+    days = range_versions.groupBy(F.col("test_format_code").alias("test_result_code")).agg(F.collect_set(start).alias("days"))
+    ordered = timestamp_date("test_order_date", "yyyy-MM-dd HH:mm:ss")
+    since = F.array_max(F.filter("days", lambda day: day <= ordered))
+    dated = coded_feed.join(days, "test_result_code", "left").withColumn("test_result_code", dated_code(since, F.col("test_result_code")))
+    facts = feeds.ingest_feed(tables.with_tables(coded_feed=dated, range_bands=bands), "lab_b", as_of)
+    return facts.withColumn("test_code", F.expr("substring(test_code, 11)"))

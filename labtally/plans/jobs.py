@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.functions import text
-from labtally.operators import dims, feeds, history, privacy, quality, ranges, release, reports, runs
+from labtally.operators import dims, feeds, history, mapping, privacy, quality, ranges, release, reports, runs
 from labtally.plans import publish
 from labtally.settings import DEFAULT_AS_OF
 from labtally.sources import deliveries
@@ -281,6 +281,17 @@ def unmapped_test_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unmapped_test_codes(_facts(t, DEFAULT_AS_OF), dims.alias_dimension(t.test_codes))
 
 
+def suggest_code_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest canonical codes of each lab's unmapped test codes, with typical result levels."""
+    return mapping.suggest_code_mappings(_kept_rows(spark, data_dir), tables(spark, data_dir).test_codes)
+
+
+def suggest_practice_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Practices that lab_d's unknown requester codes may stand for, by the names sent with them."""
+    t = tables(spark, data_dir)
+    return mapping.suggest_practice_links(t.letter_feed, t.practice_links, t.practices)
+
+
 # Arrival cut-offs used when a query is run without its own.
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1)
 DEFAULT_EARLIER_CUTOFF = dt.datetime(2024, 7, 1)
@@ -457,6 +468,12 @@ def range_change_impact(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAUL
     return ranges.range_change_impact(feeds.kept(feeds.feed_rows(tables(spark, data_dir), "lab_b", as_of)), new_ranges, "lab_b")
 
 
+def classify_by_range_at_date(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """lab_b facts classified against the ranges in force on the day each test was ordered."""
+    t = tables(spark, data_dir)
+    return ranges.classify_at_date(t.coded_feed, t.range_versions, as_of, t)
+
+
 def refresh_test_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The displayed code sheet, after checking codes and names are unique."""
     codes = tables(spark, data_dir).test_codes
@@ -541,6 +558,12 @@ def run_monthly_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return runs.run_report(runs.read_record(spark, f"{out_dir}/files"))
 
 
+def process_original_files(spark: SparkSession, data_dir: str, as_of: AsOf = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """From the labs' original files to the release: what became of every file."""
+    originals = spark.read.parquet(table_path(data_dir, "raw_files"))
+    return publish.publish_originals(spark, tables(spark, data_dir), originals, out_dir or _scratch_dir(spark, "originals"), as_of)
+
+
 def reimport_lab(
     spark: SparkSession,
     data_dir: str,

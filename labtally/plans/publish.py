@@ -5,7 +5,7 @@ folder of delivered tables and writes:
 
 * ``rejects/``  rejected rows with their reason (no patient fields), by lab and batch;
 * ``history/``  facts partitioned by ``lab_id``, ``batch_id`` and ``month``;
-* ``files/``  the record of delivered files, by lab and batch;
+* ``files/``  the record of delivered files, by batch;
 * ``batch_id=…/release/all/``  the all-lab release, gzip CSV with header;
 * ``batch_id=…/release/by_lab/lab_id=…/``  one release per lab, same format;
 * ``batch_id=…/practice_months/``  the practice-month table sorted by practice and month;
@@ -19,7 +19,8 @@ rejects, and a batch counts only once it is there.  A re-run with the same
 ``batch_id`` replaces that batch's output and nothing else.
 
 ``replay(spark, data_dir, out_dir)`` fills an empty store as if the job had run at
-the end of every month in which a file arrived.
+the end of every month in which a file arrived.  ``publish_originals`` starts from the
+labs' original files instead of feed tables.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from labtally.functions.dates import as_date, in_window
 from labtally.operators import dims, feeds, history, quality, ranges, release, runs
 from labtally.session import apply_defaults, checkpoint_dir, local_session
 from labtally.settings import DEFAULT_AS_OF
-from labtally.sources import files
+from labtally.sources import deliveries, files
 from labtally.sources.tables import FEED_OF_LAB, Tables
 
 
@@ -139,6 +140,29 @@ def replay(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_release(release_of_history(spark, t, out_dir, last), f"{out_dir}/batch_id={batch_id}/release")
 
 
+def publish_originals(
+    spark: SparkSession, t: Tables, originals: DataFrame, out_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, batch_id: str | None = None
+) -> DataFrame:
+    """Read new original files, store what they hold, publish, and tell what became of every file.
+
+    ``originals`` holds ``lab_id, source_file, file_modified, content``.  Refused files
+    are recorded with their problem and not read again.
+    """
+    day, out_dir = as_date(as_of), out_dir.rstrip("/")
+    batch_id = batch_id or f"as-of-{day:%Y%m%d}"
+    checkpoint_dir(spark)
+    record = runs.read_record(spark, f"{out_dir}/files")
+    decoded = deliveries.decode_files(history.from_new_files(originals, record, batch_id)).checkpoint()
+    delivered = deliveries.delivered_files(decoded).withColumnRenamed("file_modified", "arrived").withColumn("as_of", F.lit(day))
+    rows = used_rows(feeds.all_feed_rows(t.with_tables(**deliveries.feed_tables(decoded)), day))
+    store(spark, out_dir, rows, delivered, batch_id, day)
+    released = release_of_history(spark, t, out_dir, day).checkpoint()
+    write_release(released, f"{out_dir}/batch_id={batch_id}/release")
+    record = runs.read_record(spark, f"{out_dir}/files")
+    facts = runs.recorded_facts(history.read_history(spark, f"{out_dir}/history"), record)
+    return runs.file_report(record, facts, dims.alias_dimension(t.test_codes), released)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Publish monthly laboratory result counts.")
     parser.add_argument("data_dir", help="folder of delivered tables (one Parquet file per table)")

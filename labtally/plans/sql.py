@@ -426,6 +426,30 @@ WHERE f.lab_id <> 'lab_a'
   AND NOT EXISTS (SELECT 1 FROM {ALIAS_DIMENSION_BODY} a WHERE a.lab_id = f.lab_id AND a.alias = f.test_code)
 GROUP BY ALL"""
 
+SUGGEST_CODE_MAPPINGS = f"""WITH pairs AS (
+  SELECT u.*, c.canonical_code AS candidate, levenshtein(upper(trim(u.test_code)), upper(trim(c.canonical_code))) AS distance
+  FROM ({UNMAPPED_TEST_CODES}) u, (SELECT DISTINCT canonical_code FROM test_codes WHERE show_in_app) c
+  WHERE u.test_code IS NOT NULL
+)
+SELECT p.lab_id, p.test_code, p.candidate, CAST(p.distance AS INTEGER) AS distance, p.results,
+  (SELECT median(value) FROM {KEPT_ROWS} k WHERE k.lab_id = p.lab_id AND k.test_code = p.test_code) AS code_median,
+  (SELECT median(value) FROM {KEPT_ROWS} k JOIN {ALIAS_DIMENSION_BODY} a ON k.lab_id = a.lab_id AND k.test_code = a.alias
+   WHERE a.test_code = p.candidate) AS candidate_median
+FROM pairs p WHERE p.distance = (SELECT min(q.distance) FROM pairs q WHERE q.lab_id = p.lab_id AND q.test_code = p.test_code)"""
+
+SUGGEST_PRACTICE_LINKS = r"""WITH sent AS (
+  SELECT requesting_organisation_code AS code, lower(trim(regexp_replace(requesting_organisation_desc, '\s+', ' ', 'g'))) AS name
+  FROM letter_feed
+  WHERE requesting_organisation_code <> '' AND (requesting_organisation_desc IS NULL OR NOT contains(requesting_organisation_desc, 'Hospital'))
+    AND requesting_organisation_code NOT IN (SELECT code FROM practices)
+    AND requesting_organisation_code NOT IN (SELECT code FROM practice_links WHERE lab_id = 'lab_d' AND target_code <> '' AND code IS NOT NULL)
+), hits AS (
+  SELECT s.code, p.code AS practice_id, count(*) AS named
+  FROM sent s JOIN practices p ON p.setting = 4 AND s.name <> '' AND s.name = lower(trim(regexp_replace(p.name, '\s+', ' ', 'g'))) GROUP BY ALL
+)
+SELECT s.code, h.practice_id, s.results, coalesce(h.named, 0) AS named, coalesce(h.named, 0) / s.results AS share
+FROM (SELECT code, count(*) AS results FROM sent GROUP BY code) s LEFT JOIN hits h ON s.code = h.code"""
+
 TRIMMED_CELLS = f"""(
   SELECT c.* FROM {SUPPRESSED_CELLS} c JOIN {MONTH_TOTALS} t ON c.lab_id = t.lab_id AND c.month = t.month AND t.kept
 )"""

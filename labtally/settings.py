@@ -11,6 +11,8 @@ DEFAULT_AS_OF = dt.date(2025, 12, 31)
 RETENTION_MONTHS = 60
 # Patients younger than this (whole years) are left out.
 ADULT_AGE = 18
+# Setting code of a standard general practice.
+STANDARD_PRACTICE = 4
 # Published counts below this are suppressed.
 SUPPRESS_BELOW = 6
 # A suppressed cell is published as this count with this error.

@@ -54,6 +54,8 @@ PAIRS = {
     "result_value_summary": sql.RESULT_VALUE_SUMMARY,
     "rolling_12_month_rates": sql.ROLLING_12_MONTH_RATES,
     "seasonal_test_profile": sql.SEASONAL_TEST_PROFILE,
+    "suggest_code_mappings": sql.SUGGEST_CODE_MAPPINGS,
+    "suggest_practice_links": sql.SUGGEST_PRACTICE_LINKS,
     "suppression_impact": sql.SUPPRESSION_IMPACT,
     "test_coverage_by_lab": sql.TEST_COVERAGE_BY_LAB,
     "thin_month_report": sql.THIN_MONTH_REPORT,

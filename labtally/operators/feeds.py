@@ -1,10 +1,10 @@
 """The five laboratory feeds, from raw rows to classified facts.
 
-Each feed is a :class:`FeedJob`: the columns it needs, and a function that
-turns raw rows into *normalised rows*.  A normalised row keeps its
-lineage (``source_file``, ``line_no``, ``file_modified``), the derived
-fields (``month``, ``test_code``, ``practice_id``, ``age``, ``sex``,
-``value``, ``direction``, ``result_category``) and an ``outcome``:
+Each feed is declared as a :class:`labtally.operators.declared.Feed`.  A
+*normalised row* keeps its lineage (``source_file``, ``line_no``,
+``file_modified``), the derived fields (``month``, ``test_code``,
+``practice_id``, ``age``, ``sex``, ``value``, ``direction``,
+``result_category``) and an ``outcome``:
 
 * ``kept``      the row becomes one fact;
 * ``dropped``   a filter left it out on purpose (hospital requester,
@@ -20,8 +20,6 @@ Everything is one narrow stage of built-in expressions; the only lookups
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,324 +28,188 @@ from pyspark.sql import functions as F
 from labtally.functions import classify as C
 from labtally.functions import dates as D
 from labtally.functions import text as X
-from labtally.operators.dims import bands_by_test, practice_link_map
+from labtally.operators import declared
+from labtally.operators.declared import AsOf, Check, Feed, keeps, outside_window
 from labtally.settings import ADULT_AGE, DEFAULT_AS_OF, LAB_IDS, LOCAL_TEST_RECODES
 from labtally.sources.tables import FEED_OF_LAB, Tables
 
-LINEAGE = ["source_file", "line_no", "file_modified"]
-NORMALISED = [
-    "lab_id",
-    *LINEAGE,
-    "month",
-    "test_code",
-    "practice_id",
-    "age",
-    "sex",
-    "value",
-    "direction",
-    "result_category",
-    "band_order",
-    "outcome",
-    "reason",
-]
 FACT_COLUMNS = ["lab_id", "month", "test_code", "practice_id", "result_category"]
 REJECT_REASONS = ("age", "date", "birth", "practice")
+# Date layouts of the local workbook, tried in this order.
+LOCAL_DATE_FORMATS = ("dd/MM/yy", "dd/MM/yyyy", "d MMM yyyy", "d MMM yy")
 
 
-@dataclass(frozen=True)
-class Check:
-    """One step of a feed's row checks.
+def under_age() -> Check:
+    return Check("under_age", F.col("age") < ADULT_AGE)
 
-    ``fails`` is true for rows that fail; ``reject`` says whether such a
-    row is rejected (logged with ``reason``) or just dropped.
-    """
 
-    reason: str
-    fails: Column
-    reject: bool = False
-
-
-def keeps(condition: Column) -> Column:
-    """A keep-only-if condition where null (e.g. a missing code) does not keep."""
-    return F.coalesce(condition, F.lit(False))
-
-
-def first_failure(checks: list[Check]) -> Column:
-    """``struct(outcome, reason)`` of the first failing check, or kept."""
-    chain = None
-    for check in checks:
-        cond = F.coalesce(check.fails, F.lit(False))
-        result = F.struct(
-            F.lit("rejected" if check.reject else "dropped").alias("outcome"),
-            F.lit(check.reason).alias("reason"),
-        )
-        chain = F.when(cond, result) if chain is None else chain.when(cond, result)
-    kept = F.struct(F.lit("kept").alias("outcome"), F.lit(None).cast("string").alias("reason"))
-    return chain.otherwise(kept) if chain is not None else kept
-
-
-def _window_check(month: Column, as_of: dt.date, windowed: bool) -> list[Check]:
-    if not windowed:
-        return []
-    return [Check("window", ~D.in_window(month, as_of))]
-
-
-def _finish(df: DataFrame, lab_id: str, checks: list[Check]) -> DataFrame:
-    status = first_failure(checks)
-    return df.withColumn("_status", status).select(
-        F.lit(lab_id).alias("lab_id"),
-        *LINEAGE,
-        F.col("month"),
-        F.col("test_code"),
-        F.col("practice_id"),
-        F.col("age").cast("double").alias("age"),
-        F.col("sex"),
-        F.col("value"),
-        F.col("direction"),
-        F.col("result_category"),
-        (F.col("band_order") if "band_order" in df.columns else F.lit(None))
-        .cast("int")
-        .alias("band_order"),
-        F.col("_status.outcome").alias("outcome"),
-        F.col("_status.reason").alias("reason"),
-    )
-
-
-def _with_result(df: DataFrame, raw_result: str) -> DataFrame:
-    return X.with_parsed_result(df, raw_result)
-
-
-def classify_by_range_table(df: DataFrame, range_bands: DataFrame, lab_id: str) -> DataFrame:
-    """Attach the test's band array (broadcast left join) and classify."""
-    bands = bands_by_test(range_bands, lab_id)
-    joined = df.join(bands, df["test_code"] == bands["test"], "left").drop("test")
-    return C.with_band_category(joined).drop("bands")
-
-
-def _link_lookup(df: DataFrame, practice_links: DataFrame, lab_id: str, code_col: str) -> DataFrame:
-    links = (
-        practice_link_map(practice_links, lab_id).withColumn("_linked", F.lit(True))
-    )
-    return df.join(links, df[code_col] == links["code"], "left").drop("code")
-
-
-def letter_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date, windowed: bool = True) -> DataFrame:
-    """lab_d workbook rows: letter flags, branch practice codes, three dates."""
-    df = _link_lookup(raw, tables.practice_links, "lab_d", "requesting_organisation_code")
-    df = _with_result(df, "test_result")
-    event = F.coalesce(
-        D.midnight_date("date_request_made"),
-        D.midnight_date("date_specimen_collected"),
-        D.midnight_date("date_specimen_received"),
-    )
-    df = df.withColumns(
-        {
-            "age": X.leading_years("age_on_request"),
-            "month": D.month_of(event),
-            "practice_id": F.when(F.col("_linked"), F.col("target_code")).otherwise(
-                F.col("requesting_organisation_code")
-            ),
-            "test_code": F.col("test_performed"),
-            "result_category": C.classify_by_letter_flag(F.col("test_result_range")),
-        }
-    )
-    checks = [
-        Check("hospital", F.col("requesting_organisation_desc").contains("Hospital")),
-        Check("age", F.col("age").isNull(), reject=True),
-        Check("under_age", F.col("age") < ADULT_AGE),
-        Check("date", F.col("month").isNull(), reject=True),
-        *_window_check(F.col("month"), as_of, windowed),
-        Check("practice", X.is_blank("practice_id"), reject=True),
-        Check("no_test", X.is_blank("test_code")),
-    ]
-    return _finish(df, "lab_d", checks)
-
-
-def flag_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date, windowed: bool = True) -> DataFrame:
-    """lab_a CSV rows: worded flags; the test name is the test code."""
-    df = _with_result(raw, "test_result_value").withColumns(
-        {
-            "age": X.whole_years("patient_age"),
-            "month": D.month_of(F.try_to_date(F.col("collected_datetime"), "d/M/yyyy")),
-            "practice_id": X.practice_code_in_brackets("submitter_name"),
-            "test_code": F.col("test_result_name"),
-            "sex": F.col("patient_sex"),
-        }
-    )
-    df = df.withColumn(
-        "result_category",
-        C.classify_by_word_flag(F.col("test_result"), F.col("numeric")),
-    )
-    checks = [
+def unusable(reason: str, field: str) -> Check:
+    return Check(reason, X.is_blank(F.col(field).cast("string")), reject=True)
+
+
+# --- lab_a: worded flags; the test name is the test code --------------------------
+
+
+def flag_fields(as_of: AsOf) -> dict[str, Column]:
+    return {
+        "age": X.whole_years("patient_age"),
+        "month": D.month_of(F.try_to_date(F.col("collected_datetime"), "d/M/yyyy")),
+        "practice_id": X.practice_code_in_brackets("submitter_name"),
+        "test_code": F.col("test_result_name"),
+        "sex": F.col("patient_sex"),
+    }
+
+
+def flag_checks(as_of: AsOf) -> list[Check]:
+    return [
         Check("blank", X.is_blank("collected_datetime") | X.is_blank("patient_age")),
-        Check("age", F.col("age").isNull(), reject=True),
-        Check("under_age", F.col("age") < ADULT_AGE),
-        Check("date", F.col("month").isNull(), reject=True),
-        *_window_check(F.col("month"), as_of, windowed),
-        Check("practice", X.is_blank("practice_id"), reject=True),
+        unusable("age", "age"),
+        under_age(),
+        unusable("date", "month"),
+        outside_window(as_of),
+        unusable("practice", "practice_id"),
         Check("flag", F.col("result_category").isNull()),
     ]
-    return _finish(df, "lab_a", checks)
-
-
-def coded_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date, windowed: bool = True) -> DataFrame:
-    """lab_b zipped CSV rows (first archive member): month of birth, range table."""
-    day = D.timestamp_date("test_order_date", "yyyy-MM-dd HH:mm:ss")
-    birth = D.month_year_birth("patient_dob")
-    df = _with_result(raw.filter(F.col("member_index") == 0), "test_result").withColumns(
-        {
-            "_day": day,
-            "_birth": birth,
-            "month": D.month_of(day),
-            "age": D.age_in_years(birth, day),
-            "practice_id": F.col("practice_code"),
-            "test_code": F.col("test_result_code"),
-            "sex": F.col("patient_gender"),
-        }
-    )
-    df = classify_by_range_table(df, tables.range_bands, "lab_b")
-    checks = [
+
+
+# --- lab_b: first archive member, month of birth, range table ----------------------
+
+
+def coded_fields(as_of: AsOf) -> dict[str, Column]:
+    day, birth = D.timestamp_date("test_order_date", "yyyy-MM-dd HH:mm:ss"), D.month_year_birth("patient_dob")
+    return {
+        "birth": birth,
+        "month": D.month_of(day),
+        "age": D.age_in_years(birth, day),
+        "practice_id": F.col("practice_code"),
+        "test_code": F.col("test_result_code"),
+        "sex": F.col("patient_gender"),
+    }
+
+
+def coded_checks(as_of: AsOf) -> list[Check]:
+    return [
         Check("blank", X.is_blank("test_order_date") | X.is_blank("patient_dob")),
         Check("specialty", ~keeps(F.col("specialty_code").isin("600", "180"))),
-        Check("date", F.col("_day").isNull(), reject=True),
-        Check("birth", F.col("_birth").isNull(), reject=True),
-        Check("under_age", F.col("age") < ADULT_AGE),
-        *_window_check(F.col("month"), as_of, windowed),
-        Check("practice", X.is_blank("practice_id"), reject=True),
+        unusable("date", "month"),
+        unusable("birth", "birth"),
+        under_age(),
+        outside_window(as_of),
+        unusable("practice", "practice_id"),
     ]
-    return _finish(df, "lab_b", checks)
-
-
-def inline_feed_rows(raw: DataFrame, tables: Tables, as_of: dt.date, windowed: bool = True) -> DataFrame:
-    """lab_c zipped CSV rows (every member): a ``low{high`` range on each row."""
-    df = _with_result(raw, "analyte_result_measurement").withColumns(
-        {
-            "age": X.whole_years("patient_age"),
-            "month": D.month_of(F.try_to_date(F.col("specimen_taken_date"), "yyyy-MM-dd")),
-            "practice_id": F.col("requestor_organisation_code"),
-            "test_code": F.col("analyte_lab_code"),
-            "sex": F.lit(None).cast("string"),
-        }
-    )
-    bounds = C.inline_range_bounds("reference_range")
-    df = df.withColumns({"_range_low": bounds["low"], "_range_high": bounds["high"]})
-    df = df.withColumn(
-        "result_category",
-        C.classify_by_inline_bounds(
-            X.is_blank("reference_range"),
-            F.col("_range_low"),
-            F.col("_range_high"),
-            F.col("value"),
-            F.col("direction"),
-        ),
-    )
-    checks = [
+
+
+# --- lab_c: a ``low{high`` range on each row ----------------------------------------
+
+
+def inline_fields(as_of: AsOf) -> dict[str, Column]:
+    return {
+        "age": X.whole_years("patient_age"),
+        "month": D.month_of(F.try_to_date(F.col("specimen_taken_date"), "yyyy-MM-dd")),
+        "practice_id": F.col("requestor_organisation_code"),
+        "test_code": F.col("analyte_lab_code"),
+        "sex": F.lit(None),
+        "bounds": C.inline_range_bounds("reference_range"),
+    }
+
+
+def inline_category() -> Column:
+    low, high = F.col("bounds.low"), F.col("bounds.high")
+    return C.classify_by_inline_bounds(X.is_blank("reference_range"), low, high, F.col("value"), F.col("direction"))
+
+
+def inline_checks(as_of: AsOf) -> list[Check]:
+    return [
         Check("blank", X.is_blank("specimen_taken_date") | X.is_blank("patient_age")),
-        Check("age", F.col("age").isNull(), reject=True),
-        Check("under_age", F.col("age") < ADULT_AGE),
-        Check("date", F.col("month").isNull(), reject=True),
-        *_window_check(F.col("month"), as_of, windowed),
-        Check("practice", X.is_blank("practice_id"), reject=True),
+        unusable("age", "age"),
+        under_age(),
+        unusable("date", "month"),
+        outside_window(as_of),
+        unusable("practice", "practice_id"),
     ]
-    return _finish(df, "lab_c", checks)
 
 
-# Date layouts of the local workbook, tried in this order.
-LOCAL_DATE_FORMATS = ("dd/MM/yy", "dd/MM/yyyy", "d MMM yyyy", "d MMM yy")
+# --- lab_d: letter flags, branch practice codes, three dates --------------------------
 
 
-def local_feed_rows(
-    raw: DataFrame,
-    tables: Tables,
-    as_of: dt.date,
-    windowed: bool = True,
-    recodes: dict[str, str] = LOCAL_TEST_RECODES,
-) -> DataFrame:
-    """lab_e headerless workbook rows: local practice codes, renamed tests."""
-    df = _link_lookup(raw, tables.practice_links, "lab_e", "source")
-    birth = D.past_date("dob", LOCAL_DATE_FORMATS, as_of)
-    collected = D.past_date("date_collected", LOCAL_DATE_FORMATS, as_of)
-    df = _with_result(df, "result").withColumns(
-        {
-            "_birth": birth,
-            "_day": collected,
-            "month": D.month_of(collected),
-            "age": D.age_in_years(birth, collected),
-            "practice_id": F.col("target_code"),
-            "test_code": X.recode("test_code", recodes),
-        }
-    )
-    df = classify_by_range_table(df, tables.range_bands, "lab_e")
-    checks = [
-        Check("blank", X.is_blank("dob") | X.is_blank("date_collected")),
-        Check("category", ~keeps(F.col("patient_category").isin("GP", "ZE"))),
-        Check("unmapped_source", F.col("_linked").isNull() | X.is_blank("target_code")),
-        Check("birth", F.col("_birth").isNull(), reject=True),
-        Check("date", F.col("_day").isNull(), reject=True),
-        Check("under_age", F.col("age") < ADULT_AGE),
-        *_window_check(F.col("month"), as_of, windowed),
+def letter_fields(as_of: AsOf) -> dict[str, Column]:
+    days = map(D.midnight_date, ("date_request_made", "date_specimen_collected", "date_specimen_received"))
+    return {
+        "age": X.leading_years("age_on_request"),
+        "month": D.month_of(F.coalesce(*days)),
+        "practice_id": F.when(F.col("linked"), F.col("target_code")).otherwise(F.col("requesting_organisation_code")),
+        "test_code": F.col("test_performed"),
+        "sex": F.col("sex"),
+    }
+
+
+def letter_checks(as_of: AsOf) -> list[Check]:
+    return [
+        Check("hospital", F.col("requesting_organisation_desc").contains("Hospital")),
+        unusable("age", "age"),
+        under_age(),
+        unusable("date", "month"),
+        outside_window(as_of),
+        unusable("practice", "practice_id"),
+        Check("no_test", X.is_blank("test_code")),
     ]
-    return _finish(df, "lab_e", checks)
 
 
-@dataclass(frozen=True)
-class FeedJob:
-    """A laboratory feed: its table, the columns it reads, and its row logic."""
+# --- lab_e: local practice codes, renamed tests, many date layouts ----------------------
+
 
-    lab_id: str
-    table: str
-    required_columns: tuple[str, ...]
-    rows: Callable[[DataFrame, Tables, dt.date, bool], DataFrame]
-    lookups: tuple[str, ...] = ()
+def local_fields(as_of: AsOf) -> dict[str, Column]:
+    birth, collected = (D.past_date(c, LOCAL_DATE_FORMATS, as_of) for c in ("dob", "date_collected"))
+    return {
+        "birth": birth,
+        "month": D.month_of(collected),
+        "age": D.age_in_years(birth, collected),
+        "practice_id": F.col("target_code"),
+        "test_code": X.recode("test_code", LOCAL_TEST_RECODES),
+        "sex": F.col("sex"),
+    }
 
 
-FEED_JOBS: dict[str, FeedJob] = {
-    "lab_a": FeedJob(
+def local_checks(as_of: AsOf) -> list[Check]:
+    return [
+        Check("blank", X.is_blank("dob") | X.is_blank("date_collected")),
+        Check("category", ~keeps(F.col("patient_category").isin("GP", "ZE"))),
+        Check("unmapped_source", F.col("linked").isNull() | X.is_blank("target_code")),
+        unusable("birth", "birth"),
+        unusable("date", "month"),
+        under_age(),
+        outside_window(as_of),
+    ]
+
+
+FEEDS = {
+    "lab_a": Feed(
         "lab_a",
-        "flag_feed",
-        (
-            "submitter_name",
-            "test_result_name",
-            "test_result_value",
-            "test_result",
-            "patient_age",
-            "patient_sex",
-            "collected_datetime",
-        ),
-        flag_feed_rows,
+        ("submitter_name", "test_result_name", "test_result_value", "test_result", "patient_age", "patient_sex", "collected_datetime"),
+        "test_result_value",
+        flag_fields,
+        flag_checks,
+        category=lambda: C.classify_by_word_flag(F.col("test_result"), F.col("numeric")),
     ),
-    "lab_b": FeedJob(
+    "lab_b": Feed(
         "lab_b",
-        "coded_feed",
-        (
-            "test_order_date",
-            "patient_dob",
-            "patient_gender",
-            "specialty_code",
-            "practice_code",
-            "test_result_code",
-            "test_result",
-            "member_index",
-        ),
-        coded_feed_rows,
-        ("range_bands",),
+        ("test_order_date", "patient_dob", "patient_gender", "specialty_code", "practice_code", "test_result_code", "test_result", "member_index"),
+        "test_result",
+        coded_fields,
+        coded_checks,
+        bands_of="lab_b",
+        only=lambda: F.col("member_index") == 0,
     ),
-    "lab_c": FeedJob(
+    "lab_c": Feed(
         "lab_c",
-        "inline_feed",
-        (
-            "specimen_taken_date",
-            "patient_age",
-            "requestor_organisation_code",
-            "analyte_lab_code",
-            "analyte_result_measurement",
-            "reference_range",
-        ),
-        inline_feed_rows,
+        ("specimen_taken_date", "patient_age", "requestor_organisation_code", "analyte_lab_code", "analyte_result_measurement", "reference_range"),
+        "analyte_result_measurement",
+        inline_fields,
+        inline_checks,
+        category=inline_category,
     ),
-    "lab_d": FeedJob(
+    "lab_d": Feed(
         "lab_d",
-        "letter_feed",
         (
             "date_request_made",
             "date_specimen_collected",
@@ -360,38 +222,32 @@ FEED_JOBS: dict[str, FeedJob] = {
             "test_result",
             "test_result_range",
         ),
-        letter_feed_rows,
-        ("practice_links",),
+        "test_result",
+        letter_fields,
+        letter_checks,
+        category=lambda: C.classify_by_letter_flag(F.col("test_result_range")),
+        links=("lab_d", "requesting_organisation_code"),
     ),
-    "lab_e": FeedJob(
+    "lab_e": Feed(
         "lab_e",
-        "local_feed",
         ("date_collected", "result", "test_code", "dob", "sex", "source", "patient_category"),
-        local_feed_rows,
-        ("practice_links", "range_bands"),
+        "result",
+        local_fields,
+        local_checks,
+        bands_of="lab_e",
+        links=("lab_e", "source"),
     ),
 }
-LINEAGE_COLUMNS = tuple(LINEAGE)
-
-# The raw result text column of each feed.
-RESULT_COLUMN = {
-    "lab_a": "test_result_value",
-    "lab_b": "test_result",
-    "lab_c": "analyte_result_measurement",
-    "lab_d": "test_result",
-    "lab_e": "result",
-}
 
 
 def feed_rows(
-    tables: Tables, lab_id: str, as_of: dt.date | str = DEFAULT_AS_OF, windowed: bool = True
+    tables: Tables, lab_id: str, as_of: dt.date | str | Column = DEFAULT_AS_OF, windowed: bool = True
 ) -> DataFrame:
     """Normalised rows of one lab's feed (all outcomes).
 
     Without ``windowed``, months outside the retention window stay.
     """
-    job = FEED_JOBS[lab_id]
-    return job.rows(tables.get(job.table), tables, D.as_date(as_of), windowed)
+    return declared.feed_rows(FEEDS[lab_id], tables.get(FEED_OF_LAB[lab_id]), tables, D.as_date(as_of), windowed)
 
 
 def all_feed_rows(
@@ -442,7 +298,3 @@ def rejects_of(rows: DataFrame, raw_rows: bool = False) -> DataFrame:
 
 def reject_log(tables: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     return rejects_of(all_feed_rows(tables, as_of))
-
-
-def feed_of(lab_id: str) -> str:
-    return FEED_OF_LAB[lab_id]

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from labtally.functions.dates import timestamp_date
 from labtally.functions.text import NUMBER
 from labtally.operators import feeds
+from labtally.operators.declared import classify_by_range_table
 from labtally.sources.tables import Tables
 
 BAND_COLUMNS = ["test", "min_adult_age", "max_adult_age", "low_f", "low_m", "high_f", "high_m"]
@@ -261,7 +262,7 @@ def range_change_impact(kept_rows: DataFrame, new_ranges: DataFrame, lab_id: str
     by_age = Window.partitionBy("test").orderBy("min_adult_age", "max_adult_age")
     bands = new_ranges.withColumns({"lab_id": F.lit(lab_id), "band_order": F.row_number().over(by_age)})
     old = kept_rows.withColumnRenamed("result_category", "old_category").drop("band_order")
-    new = feeds.classify_by_range_table(old, bands, lab_id).withColumnRenamed("result_category", "new_category")
+    new = classify_by_range_table(old, bands, lab_id).withColumnRenamed("result_category", "new_category")
     return new.groupBy("test_code", "old_category", "new_category").agg(F.count(F.lit(1)).alias("results"))
 
 

@@ -320,7 +320,7 @@ def parse_result_text(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds_by_table = _feeds(spark, data_dir)
     texts = None
     for lab, table in FEED_OF_LAB.items():
-        part = feeds_by_table[table].select(F.col(feeds.RESULT_COLUMN[lab]).alias("raw"))
+        part = feeds_by_table[table].select(F.col(feeds.FEEDS[lab].result).alias("raw"))
         texts = part if texts is None else texts.unionByName(part)
     distinct = texts.filter(F.col("raw").isNotNull()).distinct()
     return text.with_parsed_result(distinct, "raw").select("raw", "numeric", "value", "direction")

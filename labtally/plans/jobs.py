@@ -578,9 +578,9 @@ def reimport_lab(
     """
     t = tables(spark, data_dir)
     if history_dir is None:
-        history_dir = _scratch_dir(spark, "history")
+        history_dir = f"{_scratch_dir(spark, 'reload')}/history"
         history.write_batch(_traced_facts(t, as_of), history_dir, "initial")
-    history.replace_lab(history_dir, feeds.traced_facts(feeds.feed_rows(t, lab_id, as_of)), lab_id, "reload")
+    runs.reload_lab(history_dir, t.get(FEED_OF_LAB[lab_id]), feeds.feed_rows(t, lab_id, as_of), lab_id, as_of)
     return release.publish(
         history.retained_facts(spark, history_dir, as_of),
         dims.alias_dimension(t.test_codes),

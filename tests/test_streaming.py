@@ -1,12 +1,14 @@
 """File-stream ingest equals the batch job, and replaying the stream adds nothing."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from labtally.operators import feeds, history
+from labtally.operators import feeds, history, runs
 from labtally.sources.tables import Tables, table_path
 from labtally.streaming import ingest
 
@@ -45,8 +47,6 @@ def test_stream_equals_batch_and_replay_adds_nothing(spark, tiny_dir):
 
 
 def test_streaming_cell_counts(spark, tiny_dir):
-    from pyspark.sql import functions as F
-
     from labtally.operators import dims, release
 
     root = tempfile.mkdtemp(prefix="labtally-stream-")
@@ -68,3 +68,70 @@ def test_streaming_cell_counts(spark, tiny_dir):
     assert got.agg(F.sum("results")).first()[0] == release.canonicalise_tests(
         facts, dims.alias_dimension(lookups.test_codes)
     ).count()
+
+
+def test_deliveries_are_known_by_their_path(spark, tiny_dir, tmp_path):
+    """The same path again, a reload in between, and a new checkpoint neither lose nor repeat a file."""
+    lookups = Tables(spark, tiny_dir)
+    feed = lookups.local_feed
+    names = [r.source_file for r in feed.select("source_file").distinct().orderBy("source_file").collect()]
+    landing, store, rejects = (str(tmp_path / name) for name in ("landing", "history", "rejects"))
+
+    def run(checkpoint="one"):
+        ingest.start_ingest(spark, "lab_e", landing, lookups, store, rejects, str(tmp_path / checkpoint)).awaitTermination()
+
+    def check(files):
+        own = feed.where(F.col("source_file").isin(files))
+        rows = feeds.feed_rows(lookups.with_tables(local_feed=own), "lab_e")
+        record = runs.read_record(spark, str(tmp_path / "files"))
+        got, expected = runs.recorded_facts(history.read_history(spark, store), record).select(*feeds.FACT_COLUMNS), feeds.facts_of(rows)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+        assert sorted(r.source_file for r in record.collect()) == sorted(files)
+        totals = record.agg(F.sum("rows_read"), F.sum("facts"), F.sum("rejected")).first()
+        assert tuple(totals) == (own.count(), expected.count(), feeds.rejects_of(rows).count())
+
+    def land(files):
+        feed.where(F.col("source_file").isin(files)).write.mode("append").parquet(landing)
+
+    land(names[:20])
+    run()
+    land(names[10:30])  # ten paths come again, together with ten new ones
+    run()
+    check(names[:30])
+    reloaded = lookups.with_tables(local_feed=feed.where(F.col("source_file").isin(names[:40])))
+    runs.reload_lab(store, reloaded.local_feed, feeds.feed_rows(reloaded, "lab_e"), "lab_e", "2025-12-31")
+    land(names[35:45])
+    run()
+    check(names[:45])
+    run("another")
+    check(names[:45])
+
+
+def test_deliveries_are_judged_in_order(spark):
+    """Made-up record: 20 % of the latest month is refused, and what is refused is forgotten."""
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    files = [
+        (1, []), (2, [(jan, 10)]), (3, [(feb, 20), (jan, 2)]), (3, [(feb, 10)]),  # one moment: 2 of 10 in January
+        (4, [(feb, 20), (jan, 1)]), (5, [(feb, 3), (jan, 50)]), (6, [(feb, 5)]), (7, [(jan, 3), (feb, 3)]),
+    ]
+    rows = [("lab_a", dt.datetime(2024, 3, at), [{"month": m, "facts": n} for m, n in months]) for at, months in files]
+    record = spark.createDataFrame(rows, "lab_id string, arrived timestamp, months array<struct<month:date,facts:long>>").repartition(3)
+    got = [tuple(r[2:]) for r in runs.judge_deliveries(record).orderBy("arrived").collect()]
+    assert got == [
+        (1, 0, None, 0, 0, True), (1, 10, None, 0, 0, True), (2, 32, jan, 10, 2, False), (1, 21, jan, 10, 1, True),
+        (1, 53, feb, 20, 3, True), (1, 5, feb, 23, 5, False), (1, 6, feb, 23, 3, True),
+    ]
+
+
+def test_refused_deliveries_are_set_aside(spark, tiny_dir, tmp_path):
+    lookups = Tables(spark, tiny_dir)
+    feed = lookups.local_feed
+    first = feed.agg(F.min("file_modified")).first()[0]
+    once = feed.where(F.col("file_modified") == first)
+    again = once.withColumns({"source_file": F.lit("again"), "file_modified": F.col("file_modified") + F.expr("interval 1 day")})
+    once.unionByName(again).write.parquet(str(tmp_path / "landing"))
+    store = str(tmp_path / "history")
+    ingest.start_ingest(spark, "lab_e", str(tmp_path / "landing"), lookups, store, str(tmp_path / "rejects"), str(tmp_path / "c"), guarded=True).awaitTermination()
+    record = {r.source_file: r for r in runs.read_record(spark, str(tmp_path / "files")).collect()}
+    assert record.pop("again").problem == "loads the latest month again" and [r.problem for r in record.values()] == [None]
+    assert history.read_history(spark, store).count() == sum(r.facts for r in record.values()) > 0

@@ -103,8 +103,9 @@ class ItemSearch:
         return found
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=None)
 def item_search(items: tuple[str, ...]) -> ItemSearch:
+    """The search table of one block; a worker builds each once, however many there are."""
     return ItemSearch(items)
 
 

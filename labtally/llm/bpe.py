@@ -112,16 +112,17 @@ class Vocabulary:
     def merge(self, raw: bytes) -> list[int]:
         """Token ids of one pre-token, through a window if it is long."""
         out: list[int] = []
-        while len(raw) > self.lookahead + WINDOW_BYTES:
-            stable, end = self.lookahead + WINDOW_BYTES, 0
-            for token in self._merge_window(raw[:stable]):
+        start = 0
+        while len(raw) - start > self.lookahead + WINDOW_BYTES:
+            end = start
+            for token in self._merge_window(raw[start : start + self.lookahead + WINDOW_BYTES]):
                 after = end + len(self.bytes_of[token])
-                if after > stable - self.lookahead:
+                if after > start + WINDOW_BYTES:
                     break
                 out.append(token)
                 end = after
-            raw = raw[end:]
-        return out + self._merge_window(raw)
+            start = end
+        return out + self._merge_window(raw[start:])
 
     def _merge_window(self, raw: bytes) -> list[int]:
         ids = [self.byte_ids[b] for b in raw]
@@ -269,12 +270,14 @@ def pre_tokens(text: str, slice_chars: int = SLICE_CHARS) -> Iterator[list[str]]
 
     The last pieces of a slice may change with what follows (a longer run, a
     contraction, white space before a word), so they wait for the next slice.
+    A slice is at least as long as what waits, so a long run is split few times.
     """
-    held = ""
-    for start in range(0, len(text), slice_chars):
-        found = split(held + text[start : start + slice_chars])
-        held = ""
-        if start + slice_chars < len(text):
+    held, start = "", 0
+    while start < len(text):
+        end = start + max(slice_chars, len(held))
+        found = split(held + text[start:end])
+        held, start = "", end
+        if start < len(text):
             waiting: list[str] = []
             while found and (len(waiting) < 2 or sum(map(len, waiting)) < 4):
                 waiting.append(found.pop())

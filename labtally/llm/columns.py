@@ -1,0 +1,16 @@
+"""Names for helper columns that no column of the user's table has."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """Each name, with underscores added while ``df`` has a column of that name in any case."""
+    taken, out = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        out.append(name)
+    return out

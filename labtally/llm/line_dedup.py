@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 from pyspark.sql.types import StringType
 
+from labtally.llm.columns import free_names
 from labtally.session import checkpoint_dir
 
 MIN_CHARACTERS = 40
@@ -206,20 +207,21 @@ def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
 
 def drop_frequent_lines(docs: DataFrame, frequent: DataFrame, filters: DataFrame) -> DataFrame:
     """``docs`` with cleaned ``text``, ``n_lines`` (before) and ``n_dropped``."""
+    line_doc, line_row, gone = free_names(docs, "line_doc", "line_row", "gone")
     row = F.xxhash64("doc_id", "text")
-    keys = docs.select(F.col("doc_id").alias("line_doc"), row.alias("line_row"), line_keys(lines_of(F.col("text"))).alias("keys")).where("doc_id is not null")
+    keys = docs.select(F.col("doc_id").alias(line_doc), row.alias(line_row), line_keys(lines_of(F.col("text"))).alias("keys")).where(F.col(line_doc).isNotNull())
     probed = keys.withColumn("at", may_be_frequent(filters, F.col("keys"))).where(F.size("at") > 0)
-    candidates = probed.select("line_doc", "line_row", F.explode(F.transform("at", lambda i: F.struct(i.alias("i"), F.get("keys", i).alias("key")))).alias("c"))
-    exact = candidates.select("line_doc", "line_row", "c.*").join(frequent.select("key", "last_doc"), "key")
-    gone = exact.where(F.col("line_doc") != F.col("last_doc")).groupBy("line_doc", "line_row").agg(F.collect_set("i").alias("gone"))
-    joined = docs.join(gone.hint("shuffle_hash"), (row == F.col("line_row")) & (docs["doc_id"] == F.col("line_doc")), "left")
+    candidates = probed.select(line_doc, line_row, F.explode(F.transform("at", lambda i: F.struct(i.alias("i"), F.get("keys", i).alias("key")))).alias("c"))
+    exact = candidates.select(line_doc, line_row, "c.*").join(frequent.select("key", "last_doc"), "key")
+    dropped = exact.where(F.col(line_doc) != F.col("last_doc")).groupBy(line_doc, line_row).agg(F.collect_set("i").alias(gone))
+    joined = docs.join(dropped.hint("shuffle_hash"), (row == F.col(line_row)) & (docs["doc_id"] == F.col(line_doc)), "left")
     return joined.withColumns(
         {
             "n_lines": F.size(lines_of(F.col("text"))).cast("long"),
-            "n_dropped": F.coalesce(F.size("gone"), F.lit(0)).cast("long"),
-            "text": without_lines("text", "gone"),
+            "n_dropped": F.coalesce(F.size(gone), F.lit(0)).cast("long"),
+            "text": without_lines("text", gone),
         }
-    ).drop("line_doc", "line_row", "gone")
+    ).drop(line_doc, line_row, gone)
 
 
 def dedup_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labtally.llm.columns import free_names
+
 SPACE = r"\x20\x09-\x0D"
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -122,15 +124,16 @@ def score(docs: DataFrame, rules: list[Rule] | None = None, text: str = "text",
     ``max_repeated_percent`` of them in repeated windows.  ``kept``: not
     ``base_failed`` and within every threshold.
     """
-    counted = docs.withColumns(measures(F.col(f"`{text}`")))
+    lines, stats = free_names(docs, "lines", "stats")
+    counted = docs.withColumns({{"lines": lines, "stats": stats}.get(name, name): c for name, c in measures(F.col(f"`{text}`")).items()})
     flat = counted.withColumns(
         {
-            "n_words": F.col("stats.n").cast("long"),
-            "n_lines": F.col("lines.n").cast("long"),
-            "n_dup_lines": F.col("lines.again").cast("long"),
-            "n_repeat_words": F.col("stats.again").cast("long"),
-            "n_stop_words": F.col("stats.stop").cast("long"),
+            "n_words": F.col(f"{stats}.n").cast("long"),
+            "n_lines": F.col(f"{lines}.n").cast("long"),
+            "n_dup_lines": F.col(f"{lines}.again").cast("long"),
+            "n_repeat_words": F.col(f"{stats}.again").cast("long"),
+            "n_stop_words": F.col(f"{stats}.stop").cast("long"),
         }
-    ).drop("stats", "lines")
+    ).drop(stats, lines)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     return flat.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & compiled(THRESHOLDS if rules is None else rules))

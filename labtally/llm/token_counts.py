@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
 from labtally.llm.bpe import Vocabulary, read_vocabulary, vocabulary
+from labtally.llm.columns import free_names
 from labtally.llm.hashing import batches
 
 LEAF_PIECES = 64
@@ -162,6 +163,7 @@ def after_edits(docs: DataFrame, vocabulary_path: str, text: str = "text", edits
             out.append({"text": now, "tree": {"chars": tree.chars, "tokens": tree.tokens}, "n_encoded": encoded})
         return pa.array(out, pa.struct([("text", pa.string()), ("tree", TREE), ("n_encoded", pa.int64())]))
 
-    changed = docs.withColumn("changed", apply(F.col(f"`{text}`"), F.col("tree"), F.col(edits)))
-    new = {text: F.col("changed.text"), "tree": F.col("changed.tree"), "n_encoded": F.col("changed.n_encoded")}
-    return changed.withColumns(new).withColumn("n_tokens", F.get("tree.tokens", F.lit(1)).cast("long")).drop("changed")
+    (changed,) = free_names(docs, "changed")
+    applied = docs.withColumn(changed, apply(F.col(f"`{text}`"), F.col("tree"), F.col(edits)))
+    new = {text: F.col(f"{changed}.text"), "tree": F.col(f"{changed}.tree"), "n_encoded": F.col(f"{changed}.n_encoded")}
+    return applied.withColumns(new).withColumn("n_tokens", F.get("tree.tokens", F.lit(1)).cast("long")).drop(changed)

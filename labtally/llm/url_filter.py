@@ -17,6 +17,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labtally.llm.columns import free_names
+
 # 2^16 blocks of 8 x 64 bits: 4 MB, under 1 % false positives up to 3 million URLs.
 FILTER_BLOCKS = 1 << 16
 LANES = 8
@@ -84,19 +86,20 @@ def judge(pages: DataFrame, rules: list[UrlRule], listed: DataFrame, url: str =
     name, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     parsed = parsed.withColumns({"rule": name, "verdict": verdict})
 
-    listed = listed.toDF("listed_url").where("listed_url is not null").distinct()
+    lanes = [f"lane_{k}" for k in range(LANES)]
+    canonical, probe, block, in_list, *own_lanes = free_names(parsed, "canonical_url", "probe_block", "block", "listed_url", *lanes)
+    listed = listed.toDF(in_list).where(F.col(in_list).isNotNull()).distinct()
+    blocks = bloom_blocks(listed).toDF(block, *own_lanes)
     key = canonical_url(F.col("host"), F.col("path"))
-    open_keys = parsed.withColumn("canonical_url", F.when(F.col("verdict").isNull(), key))
-    probed = open_keys.withColumn("probe_block", _block(F.col("canonical_url"))).join(
-        F.broadcast(bloom_blocks(listed)), F.col("probe_block") == F.col("block"), "left"
-    )
-    possible = F.col("canonical_url").isNotNull() & F.col("block").isNotNull()
-    for k, bit in enumerate(_bits(F.col("canonical_url"))):
-        possible &= F.col(f"lane_{k}").bitwiseAND(bit) != 0
+    open_keys = parsed.withColumn(canonical, F.when(F.col("verdict").isNull(), key))
+    probed = open_keys.withColumn(probe, _block(F.col(canonical))).join(F.broadcast(blocks), F.col(probe) == F.col(block), "left")
+    possible = F.col(canonical).isNotNull() & F.col(block).isNotNull()
+    for lane, bit in zip(own_lanes, _bits(F.col(canonical)), strict=True):
+        possible &= F.col(lane).bitwiseAND(bit) != 0
     possible = F.coalesce(possible, F.lit(False))
     outputs = [F.col(f"`{c}`") for c in parsed.columns if c != "verdict"]
 
-    hits = probed.where(possible).join(listed, F.col("canonical_url") == F.col("listed_url"), "left")
-    found = hits.select(*outputs, F.when(F.col("listed_url").isNotNull(), "block").otherwise("allow").alias("verdict"))
+    hits = probed.where(possible).join(listed, F.col(canonical) == F.col(in_list), "left")
+    found = hits.select(*outputs, F.when(F.col(in_list).isNotNull(), "block").otherwise("allow").alias("verdict"))
     clear = probed.where(~possible).select(*outputs, F.coalesce("verdict", F.lit("allow")).alias("verdict"))
     return clear.unionByName(found)

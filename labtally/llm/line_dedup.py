@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 from pyspark.sql.types import StringType
 
-from labtally.llm.columns import free_names
+from labtally.llm.tables import free_names
 from labtally.session import checkpoint_dir
 
 MIN_CHARACTERS = 40

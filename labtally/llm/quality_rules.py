@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labtally.llm.columns import free_names
+from labtally.llm.tables import free_names
 
 SPACE = r"\x20\x09-\x0D"
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"

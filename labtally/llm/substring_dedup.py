@@ -17,13 +17,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
 from labtally.llm.hashing import mixed, multipliers
 from labtally.llm.passage_dedup import Positions, stretch_column, stretches, window_lists
-from labtally.session import checkpoint_dir
+from labtally.llm.tables import written
 
 WINDOW_BYTES = 400
 CELL_BYTES = 100
@@ -92,16 +92,15 @@ def kept_column(text: Column, ranges: Column) -> Column:
 
 def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans) of every row."""
-    checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     found = texts.select("row", F.explode(stretch_column(F.col("text"), text_stretches, BATCH)).alias("s")).select("row", "s.*")
 
     n_places = F.sum(F.size("first")).alias("n")
     shared = found.groupBy("key").agg(n_places).where("n > 1").select("key")
-    candidates = found.join(shared, "key").checkpoint()
+    candidates = written(found.join(shared, "key"))
     classes = candidates.groupBy("stretch").agg(n_places, F.min("key").alias("core"))
     kinds = classes.groupBy("core").agg((F.count("*") > 1).alias("mixed"))
-    judged = candidates.join(classes.join(kinds, "core").select("stretch", "n", "mixed").checkpoint(), "stretch")
+    judged = candidates.join(written(classes.join(kinds, "core").select("stretch", "n", "mixed")), "stretch")
 
     # One text of every kind of stretch shows its windows to the other kinds.
     part = F.struct("first", "size")
@@ -110,9 +109,9 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     looked_at = texts.join(unsure.hint("shuffle_hash"), "row", "left")
     windows = looked_at.select("row", F.explode(window_column(F.col("text"), F.col("parts"))).alias("w")).select("row", "w.*")
     # Rows that are equal in full show the same place twice, which is no repetition.
-    place = F.struct("row", "at")
-    again = windows.groupBy("name").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("name")
-    single = windows.join(again, "name").select("row", F.array("at").alias("first"), F.lit(1).alias("size"))
+    place, equal = F.struct("row", "at"), Window.partitionBy("name")
+    again = windows.withColumns({"low": F.min(place).over(equal), "high": F.max(place).over(equal)}).where("low < high")
+    single = again.select("row", F.array("at").alias("first"), F.lit(1).alias("size"))
 
     whole = judged.where("n > 1").select("row", "first", "size")
     removed = whole.unionByName(single).groupBy("row").agg(F.collect_list(part).alias("parts"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import arrow_udf
 
 from labtally.llm.bpe import Vocabulary, read_vocabulary, vocabulary
-from labtally.llm.columns import free_names
+from labtally.llm.tables import free_names
 from labtally.llm.hashing import batches
 
 LEAF_PIECES = 64

@@ -17,7 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labtally.llm.columns import free_names
+from labtally.llm.tables import free_names
 
 # 2^16 blocks of 8 x 64 bits: 4 MB, under 1 % false positives up to 3 million URLs.
 FILTER_BLOCKS = 1 << 16

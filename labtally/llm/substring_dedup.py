@@ -68,16 +68,17 @@ def window_column(text: Column, ranges: Column) -> Column:
     return windows(text, ranges)
 
 
-def kept_column(text: Column, ranges: Column) -> Column:
-    """Bytes outside all removed windows, with the counts of all bytes, removed bytes and removed runs."""
+def kept_column(text: Column, ranges: Column, single: Column) -> Column:
+    """Bytes outside all removed windows, those of ``ranges`` and ``single`` ones, with the counts of all bytes, removed bytes and removed runs."""
 
     @arrow_udf("struct<kept:binary,n_bytes:bigint,n_removed:bigint,n_spans:bigint>")
-    def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, removed: pa.Array, alone: pa.Array) -> pa.Array:
         rows = []
-        for text, parts in zip(texts.to_pylist(), removed.to_pylist()):
+        for text, parts, places in zip(texts.to_pylist(), removed.to_pylist(), alone.to_pylist()):
             raw = (text or "").encode()
             left, position, spans = [], 0, 0
-            for first, size in sorted((first, p["size"]) for p in parts or [] for first in p["first"]):
+            windows = [(first, p["size"]) for p in parts or [] for first in p["first"]] + [(first, 1) for first in places or []]
+            for first, size in sorted(windows):
                 spans += first > position or not spans
                 left.append(raw[position:first])
                 position = max(position, first + size + WINDOW_BYTES - 1)
@@ -87,7 +88,7 @@ def kept_column(text: Column, ranges: Column) -> Column:
         numbers = [pa.array(x, pa.int64()) for x in (n_bytes, n_removed, n_spans)]
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), *numbers], ["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return cut(text, ranges)
+    return cut(text, ranges, single)
 
 
 def drop_repeated_strings(docs: DataFrame) -> DataFrame:
@@ -111,9 +112,9 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     # Rows that are equal in full show the same place twice, which is no repetition.
     place, equal = F.struct("row", "at"), Window.partitionBy("name")
     again = windows.withColumns({"low": F.min(place).over(equal), "high": F.max(place).over(equal)}).where("low < high")
-    single = again.select("row", F.array("at").alias("first"), F.lit(1).alias("size"))
+    single = again.select("row", F.lit(None).cast("struct<first:array<int>,size:int>").alias("part"), "at")
 
-    whole = judged.where("n > 1").select("row", "first", "size")
-    removed = whole.unionByName(single).groupBy("row").agg(F.collect_list(part).alias("parts"))
+    whole = judged.where("n > 1").select("row", part.alias("part"), F.lit(None).cast("int").alias("at"))
+    removed = whole.union(single).groupBy("row").agg(F.collect_list("part").alias("parts"), F.collect_list("at").alias("single"))
     joined = texts.join(removed.hint("shuffle_hash"), "row", "left")
-    return joined.select("doc_id", kept_column(F.col("text"), F.col("parts")).alias("r")).select("doc_id", "r.*")
+    return joined.select("doc_id", kept_column(F.col("text"), F.col("parts"), F.col("single")).alias("r")).select("doc_id", "r.*")

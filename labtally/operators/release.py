@@ -20,13 +20,16 @@ The only shuffle of fact rows is the count in step 2, which Spark does
 with a map-side partial aggregation; every later step works on cells,
 whose number is bounded by labs x months x tests x practices x
 categories rather than by the number of results.
+
+True counts of separate batches add up, so a release can also start from the
+counts that every stored batch keeps (:func:`publish_counts`).
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labtally.settings import (
@@ -67,17 +70,32 @@ def canonicalise_tests(facts: DataFrame, aliases: DataFrame) -> DataFrame:
     return passthrough.unionByName(mapped)
 
 
+def known_cell() -> Column:
+    """lab_id, month and practice_id are never null for a kept fact.
+
+    Saying so keeps the plan of the cells identical wherever they are joined on
+    those keys, so Spark computes the facts once and reuses the shuffle.
+    """
+    return F.col("lab_id").isNotNull() & F.col("month").isNotNull() & F.col("practice_id").isNotNull()
+
+
 def count_cells(facts: DataFrame) -> DataFrame:
     """Step 2: true count per cell.
 
     Every fact is counted; a lab_a result sent without a test name forms
     its own cell with a null test code rather than being lost.
     """
-    # lab_id, month and practice_id are never null for a kept fact; saying so
-    # keeps the plan of the cells identical wherever they are joined on
-    # those keys, so Spark computes the facts once and reuses the shuffle.
-    known = F.col("lab_id").isNotNull() & F.col("month").isNotNull() & F.col("practice_id").isNotNull()
-    return facts.filter(known).groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("true_count"))
+    return facts.filter(known_cell()).groupBy(*CELL_KEY).agg(F.count(F.lit(1)).alias("true_count"))
+
+
+def add_up(counts: DataFrame) -> DataFrame:
+    """Step 2 from counts: ``true_count`` per cell over all batches."""
+    return counts.filter(known_cell()).groupBy(*CELL_KEY).agg(F.sum("true_count").alias("true_count"))
+
+
+def published_count(true_count: Column, below: int = SUPPRESS_BELOW) -> Column:
+    """The count that a release shows for a cell."""
+    return F.when(true_count < below, F.lit(SUPPRESSED_COUNT)).otherwise(true_count).cast("long")
 
 
 def suppress(cells: DataFrame, below: int = SUPPRESS_BELOW) -> DataFrame:
@@ -85,28 +103,28 @@ def suppress(cells: DataFrame, below: int = SUPPRESS_BELOW) -> DataFrame:
     small = F.col("true_count") < below
     return cells.withColumns(
         {
-            "count": F.when(small, F.lit(SUPPRESSED_COUNT)).otherwise(F.col("true_count")).cast("long"),
+            "count": published_count(F.col("true_count"), below),
             "error": F.when(small, F.lit(SUPPRESSED_ERROR)).otherwise(F.lit(0)).cast("int"),
         }
     )
 
 
-def month_totals(cells: DataFrame, share: str = THIN_MONTH_SHARE) -> DataFrame:
-    """Per lab and month: published total, ratio to the busiest month, kept flag.
+def month_totals(cells: DataFrame, share: str = THIN_MONTH_SHARE, by: tuple[str, ...] = ("lab_id",)) -> DataFrame:
+    """Per lab (or other ``by``) and month: published total, ratio to the busiest month, kept flag.
 
     The comparison is done exactly in whole numbers (``total * d > busiest * n``
     for the share ``n / d``), so a month at exactly the threshold share is
     trimmed and no decimal rounding moves a month across it.
     """
     ratio = Fraction(share)
-    totals = cells.groupBy("lab_id", "month").agg(F.sum("count").alias("total"))
-    busiest = F.max("total").over(Window.partitionBy("lab_id"))
+    totals = cells.groupBy(*by, "month").agg(F.sum("count").alias("total"))
+    busiest = F.max("total").over(Window.partitionBy(*by))
     return totals.withColumns(
         {
             "_busiest": busiest,
         }
     ).select(
-        "lab_id",
+        *by,
         "month",
         F.col("total").cast("long").alias("total"),
         (F.col("total") / F.col("_busiest")).cast("double").alias("ratio"),
@@ -145,6 +163,12 @@ def publish(facts: DataFrame, aliases: DataFrame, practice_months: DataFrame) ->
     return attach_practice_metadata(cells, practice_months).select(*RELEASE_COLUMNS)
 
 
+def publish_counts(counts: DataFrame, aliases: DataFrame, practice_months: DataFrame) -> DataFrame:
+    """The release from true counts per batch and sent test code instead of facts."""
+    cells = trim_thin_months(suppress(add_up(canonicalise_tests(counts, aliases))))
+    return attach_practice_metadata(cells, practice_months).select(*RELEASE_COLUMNS)
+
+
 def estimate_from_labels(cells: DataFrame, count_col: str = "count") -> DataFrame:
     """Turn a text count with ``1-5`` (or legacy ``1-6``) labels into count and error."""
     label = F.col(count_col)

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labtally.functions import text
-from labtally.operators import dims, feeds, history, mapping, privacy, quality, ranges, release, reports, runs
+from labtally.operators import dims, disclosure, feeds, history, mapping, privacy, quality, ranges, release, reports, runs
 from labtally.plans import publish
+from labtally.session import checkpoint_dir
 from labtally.settings import DEFAULT_AS_OF
 from labtally.sources import deliveries
 from labtally.sources.tables import FEED_OF_LAB, Tables, table_path
@@ -307,9 +308,25 @@ def release_changes_between_cutoffs(
 ) -> DataFrame:
     """Cells whose published values change between two arrival cut-offs."""
     t = tables(spark, data_dir)
-    a = release_of(history.feeds_arrived(t, until=cutoff_a))
-    b = release_of(history.feeds_arrived(t, until=cutoff_b))
-    return reports.release_changes(a, b)
+    checkpoint_dir(spark)
+    early, late = (release.count_cells(_facts(part, DEFAULT_AS_OF)) for part in (history.feeds_arrived(t, until=cutoff_a), history.feeds_arrived(t, cutoff_a, cutoff_b)))
+    early = early.checkpoint()  # both releases hold these counts
+    lookups = dims.alias_dimension(t.test_codes), dims.build_practice_months(t.practices, t.list_sizes)
+    return reports.release_changes(release.publish_counts(early, *lookups), release.publish_counts(early.unionByName(late), *lookups))
+
+
+def audit_release_differencing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Small groups that anyone could count by subtracting one monthly release from the next."""
+    t = tables(spark, data_dir)
+    arrived = publish.run_arrivals(t)
+    facts = feeds.traced_facts(publish.rows_by_run(t, arrived))
+    by_run = facts.join(arrived.select("lab_id", "source_file", F.col("as_of").alias("run_date")), ["lab_id", "source_file"])
+    return disclosure.differences(
+        by_run,
+        [r.as_of for r in arrived.select("as_of").distinct().collect()],  # one a month
+        dims.alias_dimension(t.test_codes),
+        dims.build_practice_months(t.practices, t.list_sizes),
+    )
 
 
 # --- reports over feed rows ---------------------------------------------------
@@ -512,8 +529,6 @@ def _scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for this run under the session's shared checkpoint folder."""
     import uuid
 
-    from labtally.session import checkpoint_dir
-
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
@@ -529,7 +544,7 @@ def append_and_republish(
     The batch is checked against the stored history (month domain and
     double load) before it is written; on failure nothing is written and
     :class:`labtally.operators.quality.CheckFailed` is raised.  The
-    release is rebuilt from the whole stored history.
+    release adds up the counts of the whole stored history.
     """
     t = tables(spark, data_dir)
     history_dir = history_dir or _scratch_dir(spark, "history")
@@ -540,8 +555,8 @@ def append_and_republish(
         history_dir, batch, f"after-{cutoff:%Y%m%d%H%M%S}", as_of,
         history=history.read_history(spark, history_dir),
     )
-    return release.publish(
-        history.retained_facts(spark, history_dir, as_of),
+    return release.publish_counts(
+        history.retained_counts(spark, history_dir, as_of),
         dims.alias_dimension(t.test_codes),
         dims.build_practice_months(t.practices, t.list_sizes),
     )
@@ -581,8 +596,8 @@ def reimport_lab(
         history_dir = f"{_scratch_dir(spark, 'reload')}/history"
         history.write_batch(_traced_facts(t, as_of), history_dir, "initial")
     runs.reload_lab(history_dir, t.get(FEED_OF_LAB[lab_id]), feeds.feed_rows(t, lab_id, as_of), lab_id, as_of)
-    return release.publish(
-        history.retained_facts(spark, history_dir, as_of),
+    return release.publish_counts(
+        history.retained_counts(spark, history_dir, as_of),
         dims.alias_dimension(t.test_codes),
         dims.build_practice_months(t.practices, t.list_sizes),
     )

@@ -5,6 +5,7 @@ folder of delivered tables and writes:
 
 * ``rejects/``  rejected rows with their reason (no patient fields), by lab and batch;
 * ``history/``  facts partitioned by ``lab_id``, ``batch_id`` and ``month``;
+* ``history-counts/``  their true counts per cell, which the release adds up;
 * ``files/``  the record of delivered files, by batch;
 * ``batch_id=…/release/all/``  the all-lab release, gzip CSV with header;
 * ``batch_id=…/release/by_lab/lab_id=…/``  one release per lab, same format;
@@ -69,10 +70,10 @@ def used_rows(rows: DataFrame) -> DataFrame:
 
 
 def release_of_history(spark: SparkSession, t: Tables, out_dir: str, as_of: dt.date) -> DataFrame:
-    """The release over the stored facts of all finished batches."""
-    facts = runs.recorded_facts(history.read_history(spark, f"{out_dir}/history"), runs.read_record(spark, f"{out_dir}/files"))
-    return release.publish(
-        facts.where(in_window("month", as_of)).select(*feeds.FACT_COLUMNS),
+    """The release over the stored counts of all finished batches."""
+    counts = history.retained_counts(spark, f"{out_dir}/history", as_of)
+    return release.publish_counts(
+        runs.recorded_facts(counts, runs.read_record(spark, f"{out_dir}/files")),
         dims.alias_dimension(t.test_codes),
         dims.build_practice_months(t.practices, t.list_sizes),
     )
@@ -119,6 +120,22 @@ def publish(
     files.write_table(ranges.build_ranges_from_sheets(t.range_sheets), f"{run}/bands/from_sheets")
 
 
+def run_arrivals(t: Tables) -> DataFrame:
+    """All delivered files with the day of the monthly run that takes them, as ``as_of``."""
+    checkpoint_dir(t.spark)
+    return runs.arrivals(t).withColumn("as_of", runs.month_end(F.col("arrived"))).checkpoint()
+
+
+def rows_by_run(t: Tables, arrived: DataFrame) -> DataFrame:
+    """Normalised rows of all feeds, every file read with the as-of date of its own run."""
+
+    def dated(lab_id: str, table: str) -> DataFrame:
+        own = arrived.where(F.col("lab_id") == lab_id).select("source_file", "as_of")
+        return feeds.feed_rows(t.with_tables(**{table: t.get(table).join(own, "source_file")}), lab_id, F.col("as_of"))
+
+    return reduce(DataFrame.unionByName, [dated(lab_id, table) for lab_id, table in FEED_OF_LAB.items()])
+
+
 def replay(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Fill a store as the monthly runs so far would have, in one pass over the deliveries.
 
@@ -126,15 +143,9 @@ def replay(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     count again: double loads are not checked.
     """
     t, out_dir = Tables(spark, data_dir), out_dir.rstrip("/")
-    checkpoint_dir(spark)
-    arrived = runs.arrivals(t).withColumn("as_of", runs.month_end(F.col("arrived"))).checkpoint()
+    arrived = run_arrivals(t)
     last = arrived.agg(F.max("as_of")).first()[0] or DEFAULT_AS_OF
-
-    def dated(lab_id: str, table: str) -> DataFrame:
-        own = arrived.where(F.col("lab_id") == lab_id).select("source_file", "as_of")
-        return feeds.feed_rows(t.with_tables(**{table: t.get(table).join(own, "source_file")}), lab_id, F.col("as_of"))
-
-    rows = used_rows(reduce(DataFrame.unionByName, [dated(lab_id, table) for lab_id, table in FEED_OF_LAB.items()]))
+    rows = used_rows(rows_by_run(t, arrived))
     batch_id = f"through-{last:%Y%m%d}"
     store(spark, out_dir, rows, arrived, batch_id, last)
     write_release(release_of_history(spark, t, out_dir, last), f"{out_dir}/batch_id={batch_id}/release")

@@ -16,10 +16,10 @@ def test_report_follows_the_months_of_each_file(spark):
     """Made-up record: January 2021 expires with the run of February 2026, and lab_b starts later."""
     at = dt.datetime(2021, 1, 9)
     rows = [
-        ("f1", at, D(2021, 1, 31), 9, 1, 5, [(D(2021, 1, 1), 3), (D(2020, 12, 1), 2)], "lab_a", "x"),
-        ("f2", at, D(2021, 1, 31), 9, 9, 0, [], "lab_a", "x"),
-        ("f3", at, D(2026, 1, 31), 4, 0, 4, [(D(2021, 1, 1), 1), (D(2025, 12, 1), 3)], "lab_b", "y"),
-        ("f4", at, D(2026, 2, 28), 2, 0, 0, None, "lab_b", "z"),
+        ("f1", at, D(2021, 1, 31), 9, 1, 5, [(D(2021, 1, 1), 3), (D(2020, 12, 1), 2)], "lab_a", None, at, False, "x"),
+        ("f2", at, D(2021, 1, 31), 9, 9, 0, [], "lab_a", None, at, False, "x"),
+        ("f3", at, D(2026, 1, 31), 4, 0, 4, [(D(2021, 1, 1), 1), (D(2025, 12, 1), 3)], "lab_b", None, at, False, "y"),
+        ("f4", at, D(2026, 2, 28), 2, 0, 0, None, "lab_b", None, at, False, "z"),
     ]
     got = {(r.run_date, r.lab_id): tuple(r[2:]) for r in runs.run_report(spark.createDataFrame(rows, runs.RECORD_SCHEMA)).collect()}
     assert got == {

@@ -135,3 +135,25 @@ def test_refused_deliveries_are_set_aside(spark, tiny_dir, tmp_path):
     record = {r.source_file: r for r in runs.read_record(spark, str(tmp_path / "files")).collect()}
     assert record.pop("again").problem == "loads the latest month again" and [r.problem for r in record.values()] == [None]
     assert history.read_history(spark, store).count() == sum(r.facts for r in record.values()) > 0
+
+
+def test_labs_are_streamed_side_by_side(spark, tiny_dir, tmp_path, monkeypatch):
+    lookups, landing, running = Tables(spark, tiny_dir), {}, []
+    for lab, table in (("lab_c", "inline_feed"), ("lab_e", "local_feed")):
+        landing[lab] = str(tmp_path / table)
+        lookups.get(table).write.parquet(landing[lab])
+    start = ingest.start_ingest
+
+    def started(*args, **options):
+        running.append(start(*args, **options))
+        return running[-1]
+
+    monkeypatch.setattr(ingest, "start_ingest", started)
+    wait = ingest.StreamingQuery.awaitTermination
+    begun = []
+    monkeypatch.setattr(ingest.StreamingQuery, "awaitTermination", lambda self, *a: begun.append(len(running)) or wait(self, *a))
+    ingest.ingest_all(spark, landing, lookups, *(str(tmp_path / name) for name in ("history", "rejects", "c")))
+    assert begun == [2, 2]
+    got = history.read_history(spark, str(tmp_path / "history")).select(*feeds.FACT_COLUMNS)
+    expected = feeds.ingest_feed(lookups, "lab_c").unionByName(feeds.ingest_feed(lookups, "lab_e"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -137,6 +137,18 @@ def test_refused_deliveries_are_set_aside(spark, tiny_dir, tmp_path):
     assert history.read_history(spark, store).count() == sum(r.facts for r in record.values()) > 0
 
 
+def test_streams_keep_no_raw_rows(spark, tiny_dir, tmp_path, monkeypatch):
+    """What a micro-batch holds on to is what it stores or counts, not the delivered fields."""
+    lookups, landing, kept = Tables(spark, tiny_dir), str(tmp_path / "landing"), []
+    lookups.local_feed.write.parquet(landing)
+    frame = type(lookups.local_feed)
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(set(self.columns)) or persist(self, *level))
+    folders = (str(tmp_path / name) for name in ("history", "rejects", "c"))
+    ingest.start_ingest(spark, "lab_e", landing, lookups, *folders).awaitTermination()
+    assert kept and not set.union(*kept) & {"patient_number", "dob", "result", "value", "age"}
+
+
 def test_labs_are_streamed_side_by_side(spark, tiny_dir, tmp_path, monkeypatch):
     lookups, landing, running = Tables(spark, tiny_dir), {}, []
     for lab, table in (("lab_c", "inline_feed"), ("lab_e", "local_feed")):

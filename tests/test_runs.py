@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labtally.operators import history, runs
-from labtally.plans.publish import publish, replay
+from labtally.plans.publish import publish, replay, rows_by_run, run_arrivals
 from labtally.sources.tables import FEED_OF_LAB, SCHEMAS, Tables
 
 D = dt.date
@@ -78,3 +78,10 @@ def test_replay_equals_runs_one_by_one(spark, folders, tmp_path):
     history.write_batch(stored.limit(100), f"{each}/history", "broken-off")
     record = runs.read_record(spark, f"{each}/files")
     assert runs.recorded_facts(history.read_history(spark, f"{each}/history"), record).count() == stored.count()
+
+
+def test_rows_are_not_dealt_out_by_file(spark, tiny_dir, capsys):
+    """A few large files would otherwise leave most rows to a few tasks."""
+    t = Tables(spark, tiny_dir)
+    rows_by_run(t, run_arrivals(t)).explain()
+    assert "hashpartitioning(source_file" not in capsys.readouterr().out

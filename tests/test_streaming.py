@@ -137,6 +137,14 @@ def test_refused_deliveries_are_set_aside(spark, tiny_dir, tmp_path):
     assert history.read_history(spark, store).count() == sum(r.facts for r in record.values()) > 0
 
 
+def test_cell_counts_read_each_file_once(spark, tiny_dir, tmp_path):
+    lookups, landing = Tables(spark, tiny_dir), str(tmp_path / "landing")
+    lookups.local_feed.write.parquet(landing)
+    query = ingest.start_cell_counts(spark, {"lab_e": landing}, lookups, str(tmp_path / "counts"), str(tmp_path / "c"))
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == lookups.local_feed.count()
+
+
 def test_streams_keep_no_raw_rows(spark, tiny_dir, tmp_path, monkeypatch):
     """What a micro-batch holds on to is what it stores or counts, not the delivered fields."""
     lookups, landing, kept = Tables(spark, tiny_dir), str(tmp_path / "landing"), []

@@ -31,3 +31,10 @@ def test_publish_writes_release_history_and_lookups(spark, tiny_dir):
     assert set(rejects.columns) == {"source_file", "line_no", "reason", "lab_id", "batch_id"}
     months = spark.read.parquet(os.path.join(out, "batch_id=b1", "practice_months"))
     assert months.count() == jobs.build_practice_months(spark, tiny_dir).count()
+
+
+def test_pseudonyms_do_not_read_the_deliveries_again(spark, tiny_dir):
+    """The release is built once; its rows and the list of practices both come from that."""
+    pseudonymised = jobs.pseudonymise_practices(spark, tiny_dir)
+    assert pseudonymised.inputFiles() == []
+    assert pseudonymised.count() == jobs.publish_release(spark, tiny_dir).count()

@@ -177,3 +177,16 @@ def test_labs_are_streamed_side_by_side(spark, tiny_dir, tmp_path, monkeypatch):
     got = history.read_history(spark, str(tmp_path / "history")).select(*feeds.FACT_COLUMNS)
     expected = feeds.ingest_feed(lookups, "lab_c").unionByName(feeds.ingest_feed(lookups, "lab_e"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_rows_are_judged_without_formatting_dates_and_numbers(spark, tiny_dir):
+    """Writing every date and age as text, only to see whether it is missing, costs far more than looking for null."""
+    for lab in feeds.FEEDS:
+        plan = feeds.feed_rows(Tables(spark, tiny_dir), lab)._jdf.queryExecution().optimizedPlan().toString()
+        assert not [c for c in ("month", "birth", "age") if f"(cast({c}#" in plan and " as string) = )" in plan], lab
+
+
+def test_an_empty_record_needs_no_python_workers(spark, tmp_path):
+    record = runs.read_record(spark, str(tmp_path / "none"))
+    assert record.schema.simpleString() == spark.createDataFrame([], runs.RECORD_SCHEMA).schema.simpleString()
+    assert record.count() == 0 and "RDD" not in record._jdf.queryExecution().optimizedPlan().toString()
